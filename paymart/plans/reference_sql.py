@@ -12,24 +12,28 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-_PREFIX_MARK = "-- uses: staging"
+_USES = "-- uses:"
+# Shared fragments: common table expressions that queries build on, in order.
+FRAGMENTS = ["staging", "model"]
 
 
 def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def compose(body: str) -> str:
+    """Prefix a query with the fragments its first line names."""
+    first, _, rest = body.partition("\n")
+    if not first.startswith(_USES):
+        return body
+    parts = [sql_text(name).rstrip() for name in first[len(_USES):].split()]
+    return ",\n".join([*parts, rest])
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
-    out = {}
-    if not SQL_DIR.exists():
-        return out
-    staging = sql_text("staging") if (SQL_DIR / "staging.sql").exists() else ""
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.stem == "staging":
-            continue
-        body = path.read_text(encoding="utf-8")
-        if body.lstrip().startswith(_PREFIX_MARK):
-            body = f"{staging.rstrip().rstrip(';')},\n{body}"
-        out[path.stem] = body
-    return out
+    return {
+        path.stem: compose(path.read_text(encoding="utf-8"))
+        for path in sorted(SQL_DIR.glob("*.sql"))
+        if path.stem not in FRAGMENTS
+    }

@@ -65,8 +65,17 @@ from paymart.sources.feed import FEED_ORDER, column_mapping as column_mapping_op
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of the folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """An input table of the folder, spread over the cluster's cores.
+
+    A small file may scan as fewer partitions than there are cores; such an input
+    is spread round-robin so the row-wise cleaning uses every core. Large inputs
+    already have more splits than cores and are read as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +260,9 @@ def final_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the five model tables from the whole feed; row counts."""
     wh = Warehouse.for_run(spark, "model")
     version = new_version()
-    model = write_model(wh, feed_model(feed(spark, data_dir)), version)
-    wh.publish(MODEL_TABLES, version)
+    staged = wh.write("staging", staging(spark, data_dir), version)
+    model = write_model(wh, build_model(staged, FEED_STAGING_ORDER), version)
+    wh.publish(["staging", *MODEL_TABLES], version)
     return _counts(model.tables())
 
 
@@ -342,7 +352,8 @@ def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven report datasets of the whole feed's model, check and gate them."""
     wh = Warehouse.for_run(spark, "reports")
     version = new_version()
-    model = write_model(wh, feed_model(feed(spark, data_dir)), version)
+    staged = wh.write("staging", staging(spark, data_dir), version)
+    model = write_model(wh, build_model(staged, FEED_STAGING_ORDER), version)
     paths = publish_reports(wh, model, version)
     quality.gate(quality.collect_report(analysis_report(model, paths)))
     return _counts({name: read_csv_export(spark, paths[name]) for name in REPORT_NAMES}).select(

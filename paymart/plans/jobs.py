@@ -51,6 +51,7 @@ from paymart.plans.payments import (
     STORED_STAGING_ORDER,
     analysis_report,
     append_check_history,
+    append_staging,
     feed_model,
     publish_reports,
     read_audit,
@@ -518,3 +519,22 @@ def raw_landing_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land_raw(f, path)
     return landing.partition_counts(spark, path, landing.layer_schema(f))
 
+
+
+def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into empty staging, then add the later refresh; counts per load."""
+    wh = Warehouse.for_run(spark, "staging-append")
+    loads = [
+        ("payment_feed", append_staging(wh, feed(spark, data_dir))),
+        ("payment_feed_delta", append_staging(wh, table(spark, data_dir, "payment_feed_delta"))),
+    ]
+    staged = wh.read("staging")
+    per_batch = staged.groupBy("_batch").agg(F.count("*").alias("staged_rows"))
+    loads_df = spark.createDataFrame(
+        [
+            (i + 1, name, c["rows_read"], c["offered"], c["skipped"], c["inserted"], c["ignored"])
+            for i, (name, c) in enumerate(loads)
+        ],
+        "_batch long, source string, rows_read long, offered long, skipped long, inserted long, ignored long",
+    )
+    return loads_df.join(per_batch, "_batch", "left").withColumnRenamed("_batch", "batch")

@@ -322,3 +322,38 @@ def read_audit(wh: Warehouse) -> DataFrame:
 
 def read_check_history(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.root}/check_history")
+
+
+def append_staging(
+    wh: Warehouse,
+    feed: DataFrame,
+    loaded_at: Column | None = None,
+) -> dict[str, int]:
+    """Add one load of ``feed`` to the current staging; rows already staged win.
+
+    The load is deduplicated first-wins on ``record_id``, then record ids that
+    staging already holds are left out by an anti join, and the remaining rows are
+    written as a new part of the current staging version and published. Loading
+    the same feed again adds nothing. Returns the load's counts: rows read, offered,
+    skipped, ``inserted`` (rows added) and ``ignored`` (usable rows not added).
+    """
+    current = wh.current_version("staging")
+    existing = wh.read("staging")
+    batch = 1
+    if existing is not None:
+        batch = (existing.agg(F.max("_batch")).first()[0] or 0) + 1
+    counts = load_counts(feed).first()
+    staged = staging_dedup(stage_rows(feed, batch=batch, loaded_at=loaded_at), FEED_STAGING_ORDER)
+    if existing is not None:
+        staged = staged.join(existing.select("record_id"), "record_id", "left_anti")
+    version, part = (current[0], current[1] + 1) if current else (new_version(), 0)
+    added = wh.write("staging", staged.select(*(existing.columns if existing is not None else staged.columns)), version, part)
+    inserted = added.count()
+    wh.publish(["staging"], version, part)
+    return {
+        "rows_read": counts["rows_read"],
+        "offered": counts["offered"],
+        "skipped": counts["skipped"],
+        "inserted": inserted,
+        "ignored": counts["offered"] - inserted,
+    }

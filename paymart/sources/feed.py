@@ -135,6 +135,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     frame = reader.csv(path)
     frame = frame.toDF(*[c.lower() for c in frame.columns])

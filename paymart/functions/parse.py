@@ -22,14 +22,25 @@ MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _TWO_POW_63 = 9.223372036854775808e18
 
 
+def parse_clean_number(text: Column) -> Column:
+    """Already-clean text to the nearest double; NULL outside the grammar or when the
+    value overflows to infinity."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def parse_number(c: str | Column) -> Column:
     """Text to the nearest double; NULL for anything outside the grammar.
 
     Values that overflow to infinity are NULL too.
     """
-    text = clean(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return parse_clean_number(clean(c))
+
+
+def truncate_to_long(value: Column) -> Column:
+    """A double truncated toward zero into a 64-bit integer; NULL when it does not fit."""
+    fits = (value >= F.lit(-_TWO_POW_63)) & (value < F.lit(_TWO_POW_63))
+    return F.when(fits, value.try_cast("long"))
 
 
 def parse_integer(c: str | Column) -> Column:
@@ -38,9 +49,13 @@ def parse_integer(c: str | Column) -> Column:
     ``2.9`` gives 2, ``-2.9`` gives -2, ``1.5e1`` gives 15. NULL when the text does
     not parse or the value does not fit in 64 bits.
     """
-    value = parse_number(c)
-    fits = (value >= F.lit(-_TWO_POW_63)) & (value < F.lit(_TWO_POW_63))
-    return F.when(fits, value.try_cast("long"))
+    return truncate_to_long(parse_number(c))
+
+
+def parse_clean_month_day_year(text: Column) -> Column:
+    """Already-clean ``M/d/yyyy`` text to a date, else NULL."""
+    shaped = text.rlike(MONTH_DAY_YEAR_PATTERN) & ~text.endswith("/0000")
+    return F.when(shaped, F.try_to_date(text, "M/d/yyyy"))
 
 
 def parse_month_day_year(c: str | Column) -> Column:
@@ -49,9 +64,7 @@ def parse_month_day_year(c: str | Column) -> Column:
     Rejects two-digit years, ISO dates, trailing text, impossible calendar dates
     and year 0000.
     """
-    text = clean(c)
-    shaped = text.rlike(MONTH_DAY_YEAR_PATTERN) & ~text.endswith("/0000")
-    return F.when(shaped, F.try_to_date(text, "M/d/yyyy"))
+    return parse_clean_month_day_year(clean(c))
 
 
 def nonblank_but_unparsed(raw: str | Column, parsed: Column) -> Column:

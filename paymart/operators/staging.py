@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.parse import (
-    nonblank_but_unparsed,
+    parse_clean_month_day_year,
+    parse_clean_number,
     parse_integer,
     parse_month_day_year,
     parse_number,
+    truncate_to_long,
 )
 from paymart.functions.text import clean
 from paymart.operators.ordering import first_per_key
@@ -103,41 +105,6 @@ def has_product(feed: DataFrame) -> Column:
     return F.coalesce(*fields).isNotNull()
 
 
-def flag_rules(feed: DataFrame) -> list[tuple[str, Column]]:
-    """Each flag with the predicate that trips it, in output order."""
-    payment_date = parse_month_day_year(_source(feed, "date_of_payment"))
-    indicator = F.lower(clean(_source(feed, "related_product_indicator")))
-    rules = [
-        clean(_source(feed, "manufacturer_id")).isNull(),
-        clean(raw(feed, "covered_recipient_profile_id")).isNull()
-        & clean(raw(feed, "teaching_hospital_id")).isNull(),
-        nonblank_but_unparsed(_source(feed, "date_of_payment"), payment_date),
-        amount(feed) < 0,
-        F.coalesce(indicator == F.lit("yes"), F.lit(False)) & ~has_product(feed),
-    ]
-    return list(zip(FLAG_NAMES, rules))
-
-
-def row_flags(feed: DataFrame) -> Column:
-    """Comma-joined names of the tripped flags, in fixed order; NULL if none trips."""
-    tripped = [F.when(rule, F.lit(name)) for name, rule in flag_rules(feed)]
-    return F.nullif(F.concat_ws(",", *tripped), F.lit(""))
-
-
-def raw_payload(feed: DataFrame, flags: Column, exclude: Sequence[str] = FEED_ORDER) -> Column:
-    """The whole source row as a JSON object, only when ``flags`` is not NULL.
-
-    Every source column except ``exclude`` is a member under its own name, with
-    its text unchanged; NULL fields become the empty string.
-    """
-    members = [
-        F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-        for c in feed.columns
-        if c not in exclude
-    ]
-    return F.when(flags.isNotNull(), F.to_json(F.struct(*members)))
-
-
 def typed_value(feed: DataFrame, staging_name: str) -> Column:
     """One staging column computed from the feed: cleaned text, or a typed value."""
     source = _source(feed, staging_name) if staging_name in SCALAR_SOURCE else None
@@ -165,28 +132,43 @@ def stage_rows(
     load ``_batch``. The feed's order columns and any ``keep`` columns (cleaned)
     ride along for later first-wins steps.
 
-    The work is layered: typed values are computed once as columns, rows are
-    filtered on them, and the flags refer to those columns instead of repeating
-    their expressions. This keeps the optimizer's inferred constraints small on
-    this wide projection.
+    The work is layered so that every expensive expression runs once per row: each
+    mapped column is cleaned once, typed values are parsed from the cleaned
+    columns, rows are filtered on the typed columns, and the flags refer to those
+    columns. Layering also keeps the optimizer's inferred constraints small on this
+    wide projection.
     """
     raw_columns = [c for c in feed.columns if c not in FEED_ORDER]
-    values = [
-        typed_value(feed, name).alias(f"_s_{name}")
-        for name in STAGING_COLUMNS
-        if name not in ("dq_flags", "raw_payload")
-    ]
-    typed = feed.select(
+    sources = {**SCALAR_SOURCE, **slot_columns()}
+    cleaned = feed.select(
         *FEED_ORDER,
-        *raw_columns,
-        *values,
-        clean(_source(feed, "date_of_payment")).alias("_payment_date_text"),
-        has_product(feed).alias("_has_product"),
+        F.to_json(F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw_columns])).alias("_raw_json"),
+        *[clean(raw(feed, source)).alias(f"_c_{name}") for name, source in sources.items()],
         *[clean(raw(feed, c)).alias(f"_keep_{c}") for c in keep],
     )
-    usable_rows = typed.where(
-        F.col("_s_record_id").isNotNull() & F.col(f"_s_{AMOUNT_COLUMN}").isNotNull()
+    product_fields = [
+        F.col(f"_c_{field}_{n}")
+        for n in range(1, PRODUCT_SLOTS + 1)
+        for field in PRODUCT_IDENTIFYING_FIELDS
+    ]
+    parsed = cleaned.select(
+        *FEED_ORDER,
+        "_raw_json",
+        *[F.col(f"_keep_{c}") for c in keep],
+        *[
+            F.col(f"_c_{name}").alias(f"_s_{name}")
+            for name in sources
+            if name not in (AMOUNT_COLUMN, *DATE_COLUMNS, *INTEGER_COLUMNS)
+        ],
+        parse_clean_number(F.col(f"_c_{AMOUNT_COLUMN}")).alias(f"_s_{AMOUNT_COLUMN}"),
+        *[parse_clean_number(F.col(f"_c_{c}")).alias(f"_n_{c}") for c in INTEGER_COLUMNS],
+        *[parse_clean_month_day_year(F.col(f"_c_{c}")).alias(f"_s_{c}") for c in DATE_COLUMNS],
+        F.col("_c_date_of_payment").alias("_payment_date_text"),
+        F.coalesce(*product_fields).isNotNull().alias("_has_product"),
     )
+    usable_rows = parsed.where(
+        F.col("_s_record_id").isNotNull() & F.col(f"_s_{AMOUNT_COLUMN}").isNotNull()
+    ).select("*", *[truncate_to_long(F.col(f"_n_{c}")).alias(f"_s_{c}") for c in INTEGER_COLUMNS])
     rules = [
         F.col("_s_manufacturer_id").isNull(),
         F.col("_s_covered_recipient_profile_id").isNull() & F.col("_s_teaching_hospital_id").isNull(),
@@ -197,10 +179,7 @@ def stage_rows(
     ]
     tripped = [F.when(rule, F.lit(name)) for name, rule in zip(FLAG_NAMES, rules)]
     flagged = usable_rows.select("*", F.nullif(F.concat_ws(",", *tripped), F.lit("")).alias("_s_dq_flags"))
-    payload = F.when(
-        F.col("_s_dq_flags").isNotNull(),
-        F.to_json(F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw_columns])),
-    )
+    payload = F.when(F.col("_s_dq_flags").isNotNull(), F.col("_raw_json"))
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     out = [
         payload.alias(name) if name == "raw_payload" else F.col(f"_s_{name}").alias(name)

@@ -35,9 +35,7 @@ from paymart.operators.slicing import slice_request_counts as request_counts_op
 from paymart.operators.slicing import state_quota as state_quota_op
 from paymart.operators.staging import has_product as has_product_expr
 from paymart.operators.staging import load_counts as load_counts_op
-from paymart.operators.staging import raw_payload as raw_payload_expr
-from paymart.operators.staging import record_id, required_fields, stage_rows, staging_dedup
-from paymart.operators.staging import row_flags as row_flags_expr
+from paymart.operators.staging import stage_rows, staging_dedup
 from paymart.plans import landing
 from paymart.plans.export import export_csv, export_lines, read_csv_export
 from paymart.plans.payments import (
@@ -152,18 +150,12 @@ def has_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality flags each usable feed row trips, in fixed order."""
-    f = feed(spark, data_dir)
-    return required_fields(f).select(
-        *FEED_ORDER, record_id(f).alias("record_id"), row_flags_expr(f).alias("dq_flags")
-    )
+    return stage_rows(feed(spark, data_dir)).select(*FEED_ORDER, "record_id", "dq_flags")
 
 
 def raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source row as JSON, for usable rows that carry a flag."""
-    f = feed(spark, data_dir)
-    return required_fields(f).select(
-        *FEED_ORDER, raw_payload_expr(f, row_flags_expr(f)).alias("raw_payload")
-    )
+    return stage_rows(feed(spark, data_dir)).select(*FEED_ORDER, "raw_payload")
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

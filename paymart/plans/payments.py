@@ -107,7 +107,14 @@ def stage_whole_feed(feed: DataFrame, loaded_at: Column | None = None, keep: Seq
 
 
 def feed_model(feed: DataFrame) -> PaymentModel:
-    """The model built from a whole feed (all states, no quota)."""
+    """The model built from a whole feed (all states, no quota), lazily.
+
+    Staging is not materialized: each model table re-reads the feed, and column
+    pruning reaches through the deduplication, so each branch scans and shuffles
+    only the handful of columns it needs. That moves less data than writing all
+    staging columns once and reading them back; the pipeline, which keeps staging
+    as a product, writes it.
+    """
     return build_model(stage_whole_feed(feed), FEED_STAGING_ORDER)
 
 

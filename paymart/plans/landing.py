@@ -10,7 +10,7 @@ itself, so the check cannot drift from the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,21 +43,22 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def land_raw(feed: DataFrame, path: str) -> int:
-    """Append the rows of source files not yet in the layer; returns rows appended."""
+    """Append the rows of source files not yet in the layer; returns rows appended.
+
+    The rows are counted by an observation during the write, so the feed is read
+    once and nothing is cached.
+    """
     spark = feed.sparkSession
     keyed = with_landing_keys(feed)
     landed = read_layer(spark, path, layer_schema(feed))
     if landed is not None:
         done = landed.select(SOURCE_FILE).distinct()
         keyed = keyed.join(done, SOURCE_FILE, "left_anti")
-    written = keyed.persist()
-    try:
-        rows = written.count()
-        if rows:
-            written.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
-    finally:
-        written.unpersist()
-    return rows
+    observation = Observation("landing")
+    keyed.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(path)
+    return int(observation.get.get("rows", 0))
 
 
 def partition_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -36,10 +36,6 @@ def clean(c: str | Column) -> Column:
     return F.nullif(F.btrim(col_or_lit(c), F.lit(WHITESPACE)), F.lit(""))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True when the value is NULL or white space only. Never NULL."""
-    return clean(c).isNull()
-
 
 def upper_ascii_underscored(c: str | Column) -> Column:
     """Upper-case ASCII letters and turn spaces into underscores.

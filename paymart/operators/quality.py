@@ -23,9 +23,6 @@ CRITICAL = "critical"
 WARNING = "warning"
 INFO = "info"
 
-REPORT_COLUMNS = ["layer", "check_name", "severity", "observed", "expected", "passed"]
-
-
 class QualityGateError(ValueError):
     """A critical check failed; the message names it."""
 
@@ -77,10 +74,6 @@ def report(base: DataFrame, layer: str, checks: Sequence[Check]) -> DataFrame:
     return base.select(F.inline(F.array(*rows)))
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """A one-row frame to hang scalar checks on."""
-    return df.sparkSession.range(1)
-
 
 def count_rows(df: DataFrame, predicate: Column) -> Column:
     """Scalar: rows of ``df`` where ``predicate`` holds."""

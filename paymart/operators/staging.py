@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from paymart.functions.parse import (
     parse_clean_month_day_year,
     parse_clean_number,
-    parse_integer,
-    parse_month_day_year,
     parse_number,
     truncate_to_long,
 )
@@ -87,10 +85,6 @@ def usable(feed: DataFrame) -> Column:
     return record_id(feed).isNotNull() & amount(feed).isNotNull()
 
 
-def required_fields(feed: DataFrame) -> DataFrame:
-    """Keep rows with a record id and a parseable amount (zero and negative stay)."""
-    return feed.where(usable(feed))
-
 
 def has_product(feed: DataFrame) -> Column:
     """True when some slot names a product: a name, category, type, NDC or PDI.
@@ -105,19 +99,6 @@ def has_product(feed: DataFrame) -> Column:
     return F.coalesce(*fields).isNotNull()
 
 
-def typed_value(feed: DataFrame, staging_name: str) -> Column:
-    """One staging column computed from the feed: cleaned text, or a typed value."""
-    source = _source(feed, staging_name) if staging_name in SCALAR_SOURCE else None
-    if staging_name == AMOUNT_COLUMN:
-        return parse_number(source)
-    if staging_name in DATE_COLUMNS:
-        return parse_month_day_year(source)
-    if staging_name in INTEGER_COLUMNS:
-        return parse_integer(source)
-    if source is None:
-        return clean(raw(feed, slot_columns()[staging_name]))
-    return clean(source)
-
 
 def stage_rows(
     feed: DataFrame,

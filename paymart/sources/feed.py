@@ -112,10 +112,6 @@ def column_mapping(feed: DataFrame) -> DataFrame:
     return feed.select(*order, *mapped)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table."""
-    return spark.read.parquet(path)
-
 
 def read_feed_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read landed CSV files into the feed shape, every column as text.

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from paymart.operators.model import build_model, manufacturer_key, recipient_key
 from paymart.operators.staging import stage_feed
 from paymart.plans.payments import FEED_STAGING_ORDER

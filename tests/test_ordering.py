@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from paymart.operators.ordering import first_n_per_group, first_per_key, sequence_numbers
 
 

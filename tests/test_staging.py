@@ -1,7 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
-
 from paymart.operators.staging import load_counts, stage_feed, stage_rows
 from paymart.sources.feed import column_mapping
 from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row

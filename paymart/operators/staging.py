@@ -1,8 +1,8 @@
 """Staging: clean, type, flag and deduplicate landed feed rows.
 
-All of it is one projection over the feed (no shuffle) except the first-wins
-deduplication on ``record_id``, which is one shuffle on that key with a map-side
-limit of one row per key.
+Cleaning, typing and flagging are a few layered projections over the feed (no
+shuffle); the first-wins deduplication on ``record_id`` is one shuffle on that key
+with a map-side limit of one row per key.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 _USES = "-- uses:"
 # Shared fragments: common table expressions that queries build on, in order.
-FRAGMENTS = ["staging", "model"]
+FRAGMENTS = ["feed", "feed_and_refresh", "staging", "model"]
 
 
 def sql_text(name: str) -> str:

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 positive AS (SELECT payment_amount AS x FROM payment WHERE payment_amount > 0),
 bounds AS (SELECT min(x) AS lo, max(x) AS hi FROM positive),
 binned AS (

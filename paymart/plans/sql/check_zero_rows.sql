@@ -1,4 +1,4 @@
--- uses: staging
+-- uses: feed staging
 repeated AS (
     SELECT record_id FROM cleaned WHERE record_id IS NOT NULL GROUP BY record_id HAVING count(*) > 1
 ),

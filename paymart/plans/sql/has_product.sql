@@ -1,4 +1,4 @@
--- uses: staging
+-- uses: feed staging
 q AS (
     SELECT DISTINCT source_file, feed_line, has_product FROM numbers
 )

@@ -1,4 +1,4 @@
--- uses: staging
+-- uses: feed staging
 q AS (
     SELECT
         (SELECT count(*) FROM payment_feed) AS rows_read,

@@ -1,3 +1,3 @@
--- uses: staging model
+-- uses: feed staging model
 q AS (SELECT * FROM manufacturer_dim)
 SELECT * FROM q

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 q AS (
     SELECT nature_of_payment,
            CAST(count(*) AS BIGINT) AS payment_count,

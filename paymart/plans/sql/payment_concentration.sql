@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 ranked AS (
     SELECT payment_amount,
            NTILE(100) OVER (ORDER BY payment_amount DESC) AS tile,

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 firsts AS (
     SELECT recipient_key, covered_recipient_specialty_1, covered_recipient_specialty_2
     FROM keyed WHERE recipient_key IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: staging
+-- uses: feed staging
 q AS (
     SELECT source_file, feed_line, record_id, dq_flags FROM usable
 )

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 q AS (
     SELECT r.primary_specialty, CAST(round(sum(CAST(p.payment_amount AS DECIMAL(38,6))), 2) AS DOUBLE) AS total_payment_amount
     FROM payment p JOIN recipient_dim r ON r.recipient_id = p.recipient_id

@@ -1,14 +1,15 @@
--- Staging of one load of the whole payment_feed, in definitional form.
+-- Staging of one load of each feed in feed_input, in definitional form.
 -- ws: the 29 white-space characters that cleaning strips (Python's str.isspace set).
 -- cleaned: every mapped column stripped, blank as NULL.
 -- typed: numbers, integers and dates parsed by their strict grammars.
 -- usable: rows with a record id and a parseable amount, with their quality flags.
 -- staged: the first usable row per record id in feed order (source_file, feed_line).
-WITH ws AS (
+ws AS (
     SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) AS w
 ),
 cleaned AS (
     SELECT
+        f.src,
         f.source_file,
         f.feed_line,
         nullif(trim(f.record_id, ws.w), '') AS record_id,
@@ -70,7 +71,7 @@ cleaned AS (
         nullif(trim(f.indicate_product_type_5, ws.w), '') AS product_type_5,
         nullif(trim(f.associated_ndc_5, ws.w), '') AS ndc_5,
         nullif(trim(f.associated_pdi_5, ws.w), '') AS pdi_5
-    FROM payment_feed f, ws
+    FROM feed_input f, ws
 ),
 numbers AS (
     SELECT
@@ -119,5 +120,5 @@ usable AS (
 staged AS (
     SELECT *
     FROM usable
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY source_file, feed_line) = 1
+    QUALIFY row_number() OVER (PARTITION BY src, record_id ORDER BY source_file, feed_line) = 1
 )

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 q AS (
     SELECT (SELECT count(*) FROM staged) AS s, (SELECT count(*) FROM payment) AS f
 )

@@ -1,4 +1,4 @@
--- uses: staging model
+-- uses: feed staging model
 q AS (
     SELECT pp.product_name, pp.product_type,
            CAST(count(DISTINCT pp.record_id) AS BIGINT) AS payment_count,

@@ -1,4 +1,4 @@
--- uses: staging
+-- uses: feed staging
 q AS (
     SELECT f.source_file, f.feed_line, f.total_amount_of_payment_usdollars, n.amount
     FROM payment_feed f

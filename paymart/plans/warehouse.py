@@ -37,7 +37,8 @@ def warehouse_root(spark: SparkSession) -> str:
     Raises when it is unset: jobs must write where every executor and a restarted
     driver can read, never to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder for warehouse tables")
     return root.rstrip("/")

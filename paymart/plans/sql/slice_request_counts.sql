@@ -3,14 +3,14 @@ WITH req AS (
            list_distinct(list_transform(list_filter(states, lambda s: s IS NOT NULL), lambda s: upper(s))) AS wanted
     FROM slice_requests
 ),
-judged AS (
+assessed AS (
     SELECT *, coalesce(len(wanted), 0) AS n,
            coalesce(len(wanted), 0) > 0 AND max_records IS NOT NULL AND max_records >= 0 AS accepted
     FROM req
 ),
 accepted_states AS (
     SELECT request_id, greatest(1, max_records // n) AS quota, unnest(wanted) AS state
-    FROM judged WHERE accepted
+    FROM assessed WHERE accepted
 ),
 numbered AS (
     SELECT upper(recipient_state) AS state,
@@ -22,4 +22,4 @@ SELECT a.request_id, a.state,
        true AS accepted
 FROM accepted_states a
 UNION ALL
-SELECT request_id, NULL AS state, NULL AS rows_matched, false AS accepted FROM judged WHERE NOT accepted
+SELECT request_id, NULL AS state, NULL AS rows_matched, false AS accepted FROM assessed WHERE NOT accepted

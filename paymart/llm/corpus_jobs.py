@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.llm.byte_pairs import decode_bytes, encode_bytes, read_ranks
+from paymart.llm.line_templates import drop_repeated_lines
 from paymart.llm.packing import pack_documents
 from paymart.llm.sharding import assign_shards
 from paymart.llm.token_files import read_token_files, write_token_files
@@ -68,3 +70,20 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
     return read_token_files(blocks).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def text_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents encoded to byte-level token ids and decoded again, with digests of both."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    encoded = encode_bytes(table(spark, folder, "documents"), ranks)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    slim = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
+    return decode_bytes(slim, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that earlier documents already had."""
+    cleaned = drop_repeated_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from paymart.plans.warehouse import new_version, warehouse_root
 
@@ -29,3 +30,14 @@ def without(columns: Iterable[str], made: Iterable[str]) -> list[str]:
     """
     taken = {name.lower() for name in made}
     return [c for c in columns if c.lower() not in taken]
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, spread: Column, lanes: int = 8) -> DataFrame:
+    """Left join on ``key`` where one key may hold a large share of ``left``'s rows.
+
+    ``right`` has one row per key and is repeated for every lane; ``spread``, any value that
+    differs between rows of a key, deals the left rows to the lanes.
+    """
+    lane = F.pmod(F.xxhash64(spread), F.lit(lanes)).cast("int")
+    copies = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return left.withColumn("_lane", lane).join(copies, [key, "_lane"], "left").drop("_lane")

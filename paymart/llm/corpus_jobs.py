@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm.byte_pairs import decode_bytes, encode_bytes, read_ranks
+from paymart.llm.cover_tree import near_vectors
 from paymart.llm.line_templates import drop_repeated_lines
+from paymart.llm.near_copies import near_copy_classes
 from paymart.llm.packing import pack_documents
 from paymart.llm.sharding import assign_shards
 from paymart.llm.token_files import read_token_files, write_token_files
+from paymart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from paymart.llm.vector_search import nearest_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,11 +50,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
     )
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1,024 ids, one row per piece."""
-    pieces = pack_documents(
-        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers)
-    )
+def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 1,024 ids, one row per piece with a checksum of its ids."""
+    pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizers))
     return pieces.select(
         "doc_id",
         "start",
@@ -62,6 +64,11 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents of a folder packed into sequences of 1,024 ids."""
+    return packed(table(spark, folder, "documents"), tokenizers)
+
+
 def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents written as compressed token files and read back, one row per document."""
     blocks = write_token_files(
@@ -87,3 +94,39 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that earlier documents already had."""
     cleaned = drop_repeated_lines(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near-copies; one document of each class is marked kept."""
+    return near_copy_classes(table(spark, folder, "documents")).drop("text_md5")
+
+
+def held_out(key: str) -> Column:
+    """True for the fifth of all keys that no model learns from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity model of a folder's labelled documents, the held-out fifth aside."""
+    labels = table(spark, folder, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
+    return fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether the model could have seen its label."""
+    docs = table(spark, folder, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, folder), keep=["doc_id"])
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.95 or more and its component."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    rows = table(spark, folder, "embeddings")
+    return nearest_vectors(rows, rows.where("vec_id % 20 = 0"))

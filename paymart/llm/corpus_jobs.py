@@ -17,6 +17,7 @@ from paymart.llm.cover_tree import near_vectors
 from paymart.llm.line_templates import drop_repeated_lines
 from paymart.llm.near_copies import near_copy_classes
 from paymart.llm.packing import pack_documents
+from paymart.llm.page_text import extract_text, train_page_model
 from paymart.llm.sharding import assign_shards
 from paymart.llm.token_files import read_token_files, write_token_files
 from paymart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -130,3 +131,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     rows = table(spark, folder, "embeddings")
     return nearest_vectors(rows, rows.where("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(table(spark, folder, "pages"), train_page_model())
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

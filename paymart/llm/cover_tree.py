@@ -26,8 +26,8 @@ from paymart.llm.vectors import common_length, matrix, usable
 
 BLOCK_ROWS = 8192
 RADII = (1.0, 0.5, 0.25, 0.125)
-# Pairs of nodes that are held at once.
-CHUNK = 1 << 21
+# Pairs of children that are held at once; more are multiplied as matrices.
+WIDE = 1 << 16
 MARGIN = 1e-9
 
 
@@ -43,39 +43,46 @@ class CoverTree:
     for each vector.
     """
 
-    def __init__(self, unit: np.ndarray):
-        order, starts = np.arange(len(unit)), np.array([0])
-        levels = [starts]
-        for radius in RADII:
-            order, starts = self._refine(unit, order, starts, radius)
-            levels.append(starts)
-        levels.append(np.arange(len(unit)))
-        self.order, self.unit, self.starts = order, unit[order], levels
-        self.ends = [np.append(s[1:], len(unit)) for s in levels]
+    def __init__(self, unit: np.ndarray, starts: list[np.ndarray]):
+        self.unit, self.starts = unit, starts
+        self.ends = [np.append(s[1:], len(unit)) for s in starts]
         self.radii = []
         for start, end in zip(self.starts, self.ends):
             centre = np.repeat(start, end - start)
-            self.radii.append(np.maximum.reduceat(distances(self.unit, self.unit[centre]), start))
+            self.radii.append(np.maximum.reduceat(distances(unit, unit[centre]), start))
+            # Rounding gives a vector a small distance to itself.
+            self.radii[-1][end - start == 1] = 0
+
+    @classmethod
+    def build(cls, unit: np.ndarray) -> tuple[np.ndarray, CoverTree]:
+        """The tree of any unit vectors, and their order in it."""
+        order, levels = np.arange(len(unit)), [np.array([0])]
+        for radius in RADII:
+            order, starts = cls._refine(unit, order, levels[-1], 1 - radius**2 / 2)
+            levels.append(starts)
+        levels.append(np.arange(len(unit)))
+        return order, cls(unit[order], levels)
 
     @staticmethod
-    def _refine(unit: np.ndarray, order: np.ndarray, starts: np.ndarray, radius: float):
+    def _refine(unit: np.ndarray, order: np.ndarray, starts: np.ndarray, least: float):
         """Cut every node into nodes of a smaller radius; its centre stays the centre of the first."""
-        least, out, new = 1 - radius**2 / 2, [], []
-        place = 0
+        out, sizes = [], []
         for node in np.split(order, starts[1:]):
-            rest = node
-            while len(rest) > 1:
+            alone, own = np.zeros(len(node), bool), unit[node]
+            for low in range(0, len(node) if len(node) > 2 else 0, 1024):
+                # Vectors with no other one in reach are nodes of their own.
+                alone[low : low + 1024] = (own[low : low + 1024] @ own.T >= least).sum(axis=1) <= 1
+            alone[0] = False
+            rest = node[~alone]
+            while len(rest):
                 near = unit[rest] @ unit[rest[0]] >= least
                 near[0] = True
-                new.append(place)
                 out.append(rest[near])
-                place += len(out[-1])
+                sizes.append(int(near.sum()))
                 rest = rest[~near]
-            if len(rest):
-                new.append(place)
-                out.append(rest)
-                place += 1
-        return np.concatenate(out), np.array(new)
+            out.append(node[alone])
+            sizes += [1] * int(alone.sum())
+        return np.concatenate(out), np.cumsum(sizes) - sizes
 
     def children(self, level: int, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first child on the next level of each node, and how many it has."""
@@ -84,45 +91,58 @@ class CoverTree:
 
 
 def _child_pairs(a: CoverTree, b: CoverTree, level: int, i: np.ndarray, j: np.ndarray):
-    """All pairs of children of the node pairs, in portions of bounded size."""
+    """All pairs of children of the node pairs, in portions of bounded size, with their dot products."""
     (fa, na), (fb, nb) = a.children(level, i), b.children(level, j)
-    # Cut wide pairs into rows of the first node's children, so that one row fits a portion.
-    row, partner = ragged(fa, na), np.repeat(np.arange(len(i)), na)
-    sizes = np.cumsum(nb[partner])
-    low = 0
-    while low < len(row):
-        high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + CHUNK, "right")))
-        own = partner[low:high]
-        yield np.repeat(row[low:high], nb[own]), ragged(fb[own], nb[own])
+    wide = na * nb > WIDE
+    for one in np.flatnonzero(wide):
+        yield from _wide_pairs(a, b, level + 1, np.arange(fa[one], fa[one] + na[one]), np.arange(fb[one], fb[one] + nb[one]))
+    fa, na, fb, nb = (x[~wide] for x in (fa, na, fb, nb))
+    sizes, low = np.cumsum(na * nb), 0
+    while low < len(fa):
+        high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + WIDE, "right")))
+        part = slice(low, high)
+        row, partner = ragged(fa[part], na[part]), np.repeat(np.arange(low, high), na[part])
+        x, y = np.repeat(row, nb[partner]), ragged(fb[partner], nb[partner])
+        yield x, y, np.einsum("ij,ij->i", a.unit[a.starts[level + 1][x]], b.unit[b.starts[level + 1][y]])
         low = high
 
 
+def _wide_pairs(a: CoverTree, b: CoverTree, level: int, x: np.ndarray, y: np.ndarray):
+    """Every node of x with every node of y, by matrix products; pairs surely out of reach are left out.
+
+    Single vectors, mostly the bulk, have no radius, so their products alone decide.
+    """
+    limit = np.sqrt(2 - 2 * a.cosine)
+    for own in (x[a.radii[level][x] == 0], x[a.radii[level][x] > 0]):
+        for other in (y[b.radii[level][y] == 0], y[b.radii[level][y] > 0]):
+            if not len(own) or not len(other):
+                continue
+            reach = limit + MARGIN + a.radii[level][own].max() + b.radii[level][other].max()
+            least = min(a.cosine, 1 - reach**2 / 2)
+            columns = b.unit[b.starts[level][other]].T
+            for low in range(0, len(own), 512):
+                dot = a.unit[a.starts[level][own[low : low + 512]]] @ columns
+                row, column = np.nonzero(dot >= least)
+                yield own[low + row], other[column], dot[row, column]
+
+
 def linked_ranges(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Ranges of vectors (start and end in a, start and end in b) that are linked as a whole."""
-    limit, last = np.sqrt(2 - 2 * cosine), len(a.starts) - 1
+    limit, last, a.cosine = np.sqrt(2 - 2 * cosine), len(a.starts) - 1, cosine
     stack = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while stack:
         level, i, j = stack.pop()
-        for x, y in _child_pairs(a, b, level, i, j):
-            sa, sb = a.starts[level + 1][x], b.starts[level + 1][y]
-            if len(x) > 4096 and len(np.unique(x)) * len(np.unique(y)) == len(x):
-                # Every child of one node with every child of another: one matrix product.
-                rows, columns = a.unit[np.unique(sa)], b.unit[np.unique(sb)]
-                dot = (rows @ columns.T).ravel()
-            else:
-                dot = np.einsum("ij,ij->i", a.unit[sa], b.unit[sb])
-            if level + 1 == last:
-                full = dot >= cosine
-            else:
-                gap = np.sqrt(np.maximum(2 - 2 * dot, 0))
-                reach = a.radii[level + 1][x] + b.radii[level + 1][y]
-                full = gap + reach <= limit - MARGIN
-                open_ = ~full & (gap - reach <= limit + MARGIN)
-                if open_.any():
-                    stack.append((level + 1, x[open_], y[open_]))
+        level += 1
+        for x, y, dot in _child_pairs(a, b, level - 1, i, j):
+            gap = np.sqrt(np.maximum(2 - 2 * dot, 0))
+            reach = a.radii[level][x] + b.radii[level][y]
+            # Where a node is more than one vector, a pair must be clear of the threshold's rounding.
+            full = np.where(reach == 0, dot >= cosine, gap + reach <= limit - MARGIN)
+            open_ = ~full & (reach > 0) & (gap - reach <= limit + MARGIN)
+            if open_.any() and level < last:
+                stack.append((level, x[open_], y[open_]))
             if full.any():
-                ea, eb = a.ends[level + 1][x[full]], b.ends[level + 1][y[full]]
-                yield sa[full], ea, sb[full], eb
+                yield a.starts[level][x[full]], a.ends[level][x[full]], b.starts[level][y[full]], b.ends[level][y[full]]
 
 
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -189,17 +209,19 @@ def _blocks(vectors: DataFrame, length: int) -> DataFrame:
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         centre = unit.mean(axis=0)
         radius = float(np.sqrt(((unit - centre) ** 2).sum(axis=1)).max())
-        columns = {k: [rows[k].to_numpy().astype(np.int64).tobytes()] for k in ("id", "copies")}
-        return pa.table({"centre": [centre], "radius": [radius], "ids": columns["id"], "copies": columns["copies"], "units": [unit.tobytes()]})
+        order, tree = CoverTree.build(unit)
+        made = {k: [rows[k].to_numpy()[order].astype(np.int64).tobytes()] for k in ("id", "copies")}
+        made |= {"units": [tree.unit.tobytes()], "starts": [[s.tolist() for s in tree.starts]]}
+        return pa.table({"centre": [centre], "radius": [radius], **made})
 
     built = dealt.groupBy("pivot", "part").applyInArrow(
-        build, "centre array<double>, radius double, ids binary, copies binary, units binary"
+        build, "centre array<double>, radius double, id binary, copies binary, units binary, starts array<array<bigint>>"
     )
     built = stored(built, "vector-blocks")
     # One row of a few numbers for each block: small enough to number in one task.
-    keys = built.select("ids", F.xxhash64("ids").alias("key")).select("key")
+    keys = built.select("id", F.xxhash64("id").alias("key")).select("key")
     numbers = keys.withColumn("block", F.row_number().over(Window.orderBy("key")) - 1)
-    return stored(built.withColumn("key", F.xxhash64("ids")).join(numbers, "key").drop("key"), "numbered-blocks")
+    return stored(built.withColumn("key", F.xxhash64("id")).join(numbers, "key").drop("key"), "numbered-blocks")
 
 
 def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -232,21 +254,22 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
         .where(apart - F.col("radius") - F.col("other_radius") <= limit)
         .select("block", "other_block")
     )
-    body = blocks.select("block", "ids", "copies", "units")
+    body = blocks.select("block", "id", "copies", "units", "starts")
     other = body.select(*[F.col(c).alias(f"other_{c}") for c in body.columns])
     tasks = pairs.join(body, "block").join(other, "other_block")
     tasks = tasks.repartition(min(last * (last + 1) // 2 + last + 1, 4096), F.xxhash64("block", "other_block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
-                a = CoverTree(read("units", np.float64).reshape(-1, length))
-                ids, copies = read("ids", np.int64)[a.order], read("copies", np.int64)[a.order]
-                same = batch.column("block")[row] == batch.column("other_block")[row]
-                b = a if same else CoverTree(read("other_units", np.float64).reshape(-1, length))
-                ids = np.append(ids, read("other_ids", np.int64)[b.order])
-                copies = np.append(copies, read("other_copies", np.int64)[b.order])
+            for row in batch.to_pylist():
+                sides = []
+                for side in ("", "other_"):
+                    unit = np.frombuffer(row[f"{side}units"]).reshape(-1, length)
+                    starts = [np.array(level) for level in row[f"{side}starts"]]
+                    sides.append(CoverTree(unit, starts))
+                a, b = sides
+                ids, copies = (np.frombuffer(row[k] + row[f"other_{k}"], np.int64) for k in ("id", "copies"))
+                same = row["block"] == row["other_block"]
                 found, root = compare_blocks(a, b, copies, cosine)
                 if same:  # both halves are the same vectors
                     found[len(a.unit) :] = 0

@@ -29,7 +29,8 @@ BLOCK_IDS = 1 << 20
 # A pair is replaced while it occurs at least so often: a rule costs two symbols and a length.
 LEAST_COUNT = 8
 MOST_SYMBOLS = 1 << 16
-ROUNDS = 12
+# Rounds end when one shortens the sequence by less than this share.
+LEAST_GAIN = 0.02
 
 
 def _cell(pairs: np.ndarray) -> np.ndarray:
@@ -90,12 +91,10 @@ def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
     if len(alphabet) >= MOST_SYMBOLS:
         return {"alphabet": none, "rules": none, "lengths": none, "sequence": ids}
     seq, rules, lengths = seq.astype(np.uint16), [none], np.ones(len(alphabet), np.uint32)
-    for _ in range(ROUNDS):
-        if len(seq) < 2 or len(lengths) >= MOST_SYMBOLS:
-            break
+    before = np.inf
+    while 2 <= len(seq) < (1 - LEAST_GAIN) * before and len(lengths) < MOST_SYMBOLS:
+        before = len(seq)
         seq, new = replace_pairs(seq, len(lengths))
-        if not len(new):
-            break
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new >> 16] + lengths[new & 0xFFFF]])
     rules = np.concatenate(rules)

@@ -23,8 +23,8 @@ PARTS = 8
 
 def _words(line: Column) -> Column:
     """The words of a line, each run of digits as one 0."""
-    plain = F.regexp_replace(F.translate(line, "\t\r", "  "), "[0-9]+", "0")
-    return F.array_remove(F.split(plain, " "), "")
+    digits = F.when(line.rlike("[0-9\\t\\r]"), F.regexp_replace(F.regexp_replace(line, "[\\t\\r]", " "), "[0-9]+", "0"))
+    return F.array_remove(F.split(F.coalesce(digits, line), " "), "")
 
 
 def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int) -> DataFrame:
@@ -58,7 +58,13 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")
     )
     distinct = stored(distinct, "lines")
-    leaders = distinct.groupBy("leaf").agg(F.max(F.struct("n", "parts", "line")).alias("top"))
+    # Most leaves hold one line, which is its own template.
+    leaders = (
+        distinct.groupBy("leaf")
+        .agg(F.max(F.struct("n", "parts", "line")).alias("top"), F.count("*").alias("lines"))
+        .where("lines > 1")
+        .drop("lines")
+    )
     agree = F.size(
         F.filter(F.arrays_zip("parts", F.col("top.parts").alias("others")), lambda p: p["parts"] == p["others"])
     ) - (PARTS - F.col("used"))

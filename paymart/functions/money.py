@@ -48,4 +48,4 @@ def percent_of(part: Column, whole: Column) -> Column:
 
 def percent_of_unrounded(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as a double; NULL when ``whole`` is 0 or NULL."""
-    return F.try_divide(part.cast(MEAN_SCALE) * 100, whole).cast("double")
+    return F.try_divide(part.cast("double") * 100, whole.cast("double"))

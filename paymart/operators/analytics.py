@@ -103,18 +103,19 @@ def payment_by_nature(payment: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def top_products(payment_product: DataFrame, payment: DataFrame, limit: int = 10) -> DataFrame:
-    """Top named (product, type) pairs by associated payment value.
+    """Top named (product, type) pairs of stored model tables by associated payment value."""
+    amounts = payment.select("record_id", "payment_amount")
+    return top_products_of(payment_product.join(amounts, "record_id"), limit)
+
+
+def top_products_of(products: DataFrame, limit: int = 10) -> DataFrame:
+    """Top named (product, type) pairs of product rows that carry their ``payment_amount``.
 
     A payment counts once per pair, but its full amount is added once per slot that
-    names the pair. The join on ``record_id`` leaves rows partitioned by it, so the
-    per-payment step needs no further shuffle.
+    names the pair.
     """
-    named = payment_product.where(F.col("product_name").isNotNull()).select(
-        "record_id", "product_name", "product_type"
-    )
-    amounts = payment.select("record_id", "payment_amount")
     per_payment = (
-        named.join(amounts, "record_id")
+        products.where(F.col("product_name").isNotNull())
         .groupBy("record_id", "product_name", "product_type")
         .agg(F.count("*").alias("_slots"), F.first("payment_amount").alias("_amount"))
     )

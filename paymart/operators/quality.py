@@ -92,13 +92,17 @@ def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Column:
-    """Scalar: child rows whose non-NULL key has no parent row."""
+    """Scalar: child rows whose non-NULL key has no parent row.
+
+    Rows are counted per key first, so a key with a large share of them joins as one row.
+    """
     keys = parent.select(F.col(pk).alias(fk))
     return (
         child.where(F.col(fk).isNotNull())
-        .select(fk)
+        .groupBy(fk)
+        .agg(F.count("*").alias("_rows"))
         .join(keys, fk, "left_anti")
-        .agg(F.count("*"))
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)))
         .scalar()
     )
 

@@ -17,7 +17,15 @@ from pyspark.sql.types import DecimalType
 
 MONEY_TEXT = DecimalType(38, 2)
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def money_as_text(df: DataFrame, money_columns: Sequence[str]) -> DataFrame:

@@ -17,12 +17,14 @@ from paymart.operators import analytics, quality
 from paymart.operators.model import (
     MANUFACTURER_COLUMNS,
     RECIPIENT_COLUMNS,
+    admitted,
     build_model,
     latest_manufacturers,
     latest_recipients,
     manufacturer_dim,
     manufacturer_key,
     payment_fact,
+    product_rows,
     product_unpivot,
     recipient_dim,
     recipient_key,
@@ -48,7 +50,6 @@ from paymart.plans.payments import (
     REPORT_ORDER,
     STORED_STAGING_ORDER,
     analysis_report,
-    append_check_history,
     append_staging,
     feed_model,
     publish_reports,
@@ -64,17 +65,8 @@ from paymart.sources.feed import FEED_ORDER, column_mapping as column_mapping_op
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of the folder, spread over the cluster's cores.
-
-    A small file may scan as fewer partitions than there are cores; such an input
-    is spread round-robin so the row-wise cleaning uses every core. Large inputs
-    already have more splits than cores and are read as they are.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """An input table of the folder."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,8 +307,10 @@ def event_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = feed_model(feed(spark, data_dir))
-    return analytics.top_products(m.payment_product, m.payment)
+    """Top products straight from staging: amounts ride along with the product slots."""
+    amount = "total_amount_of_payment_usdollars"
+    products = product_rows(admitted(staging(spark, data_dir)), keep=[amount])
+    return analytics.top_products_of(products.withColumnRenamed(amount, "payment_amount"))
 
 
 def top_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,18 +472,15 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the model and reports from stored staging; row counts of the written tables."""
     wh = Warehouse.for_run(spark, "rebuild")
-    result = rebuild_op(stored_staging(spark, data_dir), wh, raise_on_failure=False)
-    return _counts(
-        {name: spark.read.parquet(wh.path(name, result.version)) for name in MODEL_TABLES}
-    )
+    rebuild_op(stored_staging(spark, data_dir), wh)
+    return _counts({name: wh.read(name) for name in MODEL_TABLES})
 
 
 def check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check reports of a default run and a rebuild, kept side by side over time."""
     wh = Warehouse.for_run(spark, "check-history")
     _run_default(spark, data_dir, wh)
-    rebuilt = rebuild_op(stored_staging(spark, data_dir), wh, raise_on_failure=False)
-    append_check_history(wh, rebuilt, label="rebuild_from_staging")
+    rebuild_op(stored_staging(spark, data_dir), wh, raise_on_failure=False)
     history = read_check_history(wh)
     return history.select(
         F.dense_rank().over(Window.orderBy("version")).alias("run_number"),

@@ -272,7 +272,8 @@ def rebuild_from_staging(
     """Rebuild the model and reports from stored staging; refuse empty staging.
 
     The staging gate is skipped. Tables are written as a new version and published
-    only after the final gate passes.
+    only after the final gate passes. The check report joins the warehouse's history
+    before a failed gate raises.
     """
     if staging.isEmpty():
         raise ValueError("staging is empty; nothing to rebuild")
@@ -280,6 +281,7 @@ def rebuild_from_staging(
     result = RunResult(version=version)
     result.counts["staged"] = staging.count()
     model_and_gates(wh, staging, order, version, result)
+    append_check_history(wh, result, label="rebuild_from_staging")
     if raise_on_failure and result.failed():
         failed = result.checks[-1]
         raise quality.QualityGateError(failed["layer"], failed["check_name"], failed["observed"])

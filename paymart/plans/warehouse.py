@@ -1,11 +1,11 @@
 """A versioned Parquet warehouse: write new versions, publish them, read current ones.
 
 Nothing is overwritten or deleted in place. Every write goes to a new directory
-``<root>/<table>/v=<version>/part=<n>``; a table changes only when a row naming the
-new version is appended to the small ``<root>/_published`` table. Publishing
+``<root>/<table>/v=<version>/part=<n>-<attempt>``; a table changes only when a row naming
+that directory is appended to the small ``<root>/_published`` table. Publishing
 several tables is one append, so they change together, and a run that stops
-before publishing leaves the current tables untouched. A rerun writes a new
-version from the same inputs and so publishes the same tables.
+before publishing leaves the current tables untouched. A rerun writes to new
+directories from the same inputs and so publishes the same tables.
 
 Reading a table back from its files also cuts the lineage of the plan that wrote
 it, so later stages start from the stored table instead of recomputing it.
@@ -17,6 +17,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -26,6 +27,7 @@ PUBLISHED_SCHEMA = StructType(
         StructField("table_name", StringType(), False),
         StructField("version", StringType(), False),
         StructField("part", LongType(), False),
+        StructField("folder", StringType(), False),
         StructField("published_at", TimestampType(), False),
     ]
 )
@@ -44,12 +46,23 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A Parquet table, or None if its path does not exist; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Warehouse:
     """Versioned tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[tuple[str, str, int], str] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> Warehouse:
@@ -57,9 +70,6 @@ class Warehouse:
         return cls(spark, f"{warehouse_root(spark)}/paymart/{name}-{new_version()}")
 
     # -- paths -------------------------------------------------------------
-    def path(self, table: str, version: str, part: int = 0) -> str:
-        return f"{self.root}/{table}/v={version}/part={part}"
-
     @property
     def published_path(self) -> str:
         return f"{self.root}/_published"
@@ -73,8 +83,13 @@ class Warehouse:
         part: int = 0,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as a new part of ``table`` and return it read back."""
-        target = self.path(table, version, part)
+        """Write ``df`` as a new part of ``table`` and return it read back.
+
+        Every attempt has a directory of its own, so what a stopped one left is never in the way.
+        """
+        folder = f"{table}/v={version}/part={part}-{uuid.uuid4().hex[:8]}"
+        self._written[table, version, part] = folder
+        target = f"{self.root}/{folder}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -84,42 +99,33 @@ class Warehouse:
         )
 
     def publish(self, tables: Iterable[str], version: str, part: int = 0) -> None:
-        """Make ``version`` (with parts up to ``part``) current for every table at once."""
+        """Make what this object wrote as ``part`` of ``version`` current for every table at once."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, version, part, now) for t in tables]
+        rows = [(t, version, part, self._written[t, version, part], now) for t in tables]
         self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.published_path
         )
 
     # -- reading -----------------------------------------------------------
     def _published(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.published_path)
-        except Exception:  # the table does not exist before the first publish
-            return None
+        return read_if_exists(self.spark, self.published_path, PUBLISHED_SCHEMA)
 
-    def current_parts(self, table: str) -> list[str]:
-        """Paths of the current version's parts of ``table`` (empty if unpublished)."""
+    def _current(self, table: str) -> list[tuple[str, int, str]]:
+        """Version, part and folder of each part of the current version (empty if unpublished)."""
         published = self._published()
         if published is None:
             return []
-        latest = (
-            published.where(F.col("table_name") == table)
-            .orderBy(F.col("published_at").desc(), F.col("part").desc())
-            .limit(1)
-            .collect()
-        )
-        if not latest:
-            return []
-        version, last_part = latest[0]["version"], latest[0]["part"]
-        return [self.path(table, version, p) for p in range(last_part + 1)]
+        rows = published.where(F.col("table_name") == table).orderBy("published_at", "part").collect()
+        return [(r["version"], r["part"], r["folder"]) for r in rows if r["version"] == rows[-1]["version"]]
+
+    def current_parts(self, table: str) -> list[str]:
+        """Paths of the current version's parts of ``table`` (empty if unpublished)."""
+        return [f"{self.root}/{folder}" for _, _, folder in self._current(table)]
 
     def current_version(self, table: str) -> tuple[str, int] | None:
-        parts = self.current_parts(table)
-        if not parts:
-            return None
-        version = parts[0].split("/v=")[1].split("/")[0]
-        return version, len(parts) - 1
+        """The current version of ``table`` and its last part."""
+        parts = self._current(table)
+        return parts[-1][:2] if parts else None
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of ``table``, or None if it was never published."""

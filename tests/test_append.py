@@ -17,5 +17,5 @@ def test_append_is_idempotent_and_existing_rows_win(spark, scratch):
     assert (counts["inserted"], counts["ignored"]) == (1, 1)
     staged = {r["record_id"]: r for r in wh.read("staging").collect()}
     assert len(staged) == 3
-    assert staged["1000000001"]["recipient_city"] == "Columbus"
+    assert staged[CLINICIAN["record_id"]]["recipient_city"] == CLINICIAN["recipient_city"]
     assert staged["1000000009"]["_batch"] == 2

@@ -1,4 +1,4 @@
-from paymart.plans.landing import land_raw, layer_schema, partition_counts
+from paymart.plans.landing import land_raw, layer_schema, partition_counts, read_layer
 from paymart.streaming.landing import land_new_files, read_landed
 from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
 
@@ -21,7 +21,7 @@ def test_landing_is_append_only_and_skips_landed_files(spark, scratch):
     counts = {(r["program_year_key"], r["state_key"]): r["row_count"]
               for r in partition_counts(spark, path, layer_schema(f)).collect()}
     assert counts == {("2025", "TX"): 1, (None, None): 2, ("2025.0", "NY"): 1}
-    layer = spark.read.schema(layer_schema(f)).parquet(path).drop("program_year_key", "state_key")
+    layer = read_layer(spark, path, layer_schema(f)).drop("program_year_key", "state_key")
     assert sorted(map(tuple, layer.collect()), key=repr) == sorted(map(tuple, f.collect()), key=repr)
 
 

@@ -15,11 +15,11 @@ def test_clinician_and_hospital_build(spark):
     assert m.recipient.count() == 2
     assert m.payment_product.count() == 1
     keys = {r["recipient_id"] for r in m.recipient.collect()}
-    assert keys == {"CR-100001", "TH-7001"}
-    hospital = m.recipient.where("recipient_id = 'TH-7001'").first()
-    assert hospital["teaching_hospital_ccn"] == "050001"
-    assert hospital["recipient_name"] == "Example General Hospital"
-    assert hospital["recipient_type"] == "Covered Recipient Teaching Hospital"
+    assert keys == {"CR-4417", "TH-31"}
+    hospital = m.recipient.where("recipient_id = 'TH-31'").first()
+    assert hospital["teaching_hospital_ccn"] == "009901"
+    assert hospital["recipient_name"] == HOSPITAL["teaching_hospital_name"]
+    assert hospital["recipient_type"] == HOSPITAL["covered_recipient_type"]
 
 
 def test_missing_manufacturer_keys(spark):
@@ -33,11 +33,11 @@ def test_missing_manufacturer_keys(spark):
 
 
 def test_profile_id_wins_over_hospital_id(spark):
-    both = dict(CLINICIAN, teaching_hospital_id="7001", teaching_hospital_name="Example General")
+    both = dict(CLINICIAN, teaching_hospital_id="31", teaching_hospital_name="Example General")
     m = model_of(spark, [row(2, both)])
     r = m.recipient.first()
-    assert r["recipient_id"] == "CR-100001"
-    assert r["recipient_name"] == "Ada Example"
+    assert r["recipient_id"] == "CR-4417"
+    assert r["recipient_name"] == "Imre Testperson"
 
 
 def test_recipient_name_parts(spark):
@@ -47,7 +47,7 @@ def test_recipient_name_parts(spark):
                     covered_recipient_first_name=None, covered_recipient_last_name=None)),
     ]
     names = {r["recipient_id"]: r["recipient_name"] for r in model_of(spark, rows).recipient.collect()}
-    assert names == {"CR-1": "Example", "CR-2": None}
+    assert names == {"CR-1": "Testperson", "CR-2": None}
 
 
 def test_constraints_split_rows(spark):
@@ -71,7 +71,7 @@ def test_constraints_split_rows(spark):
 
 def test_slots_keep_their_gaps(spark):
     values = dict(CLINICIAN)
-    for field in ("name_of_product_1", "product_category_or_area_1", "indicate_product_type_1", "associated_pdi_1"):
+    for field in ("name_of_product_1", "product_category_or_area_1", "indicate_product_type_1", "associated_ndc_1"):
         values[field] = None
     values["covered_or_noncovered_indicator_1"] = "Covered"
     values["name_of_product_2"] = "Second"

@@ -11,14 +11,14 @@ def staged_by_id(df):
 
 def test_clinician_is_typed_and_clean(spark):
     rows = staged_by_id(stage_rows(feed(spark, [row(2, CLINICIAN)])))
-    r = rows["1000000001"]
-    assert r["total_amount_of_payment_usdollars"] == 119.0
-    assert str(r["date_of_payment"]) == "2025-05-01"
+    r = rows[CLINICIAN["record_id"]]
+    assert r["total_amount_of_payment_usdollars"] == 640.25
+    assert str(r["date_of_payment"]) == "2025-11-18"
     assert str(r["payment_publication_date"]) == "2026-06-30"
-    assert r["number_of_payments"] == 1 and r["program_year"] == 2025
-    assert r["manufacturer_id"] == "900000000001"
-    assert r["manufacturer_name"] == "Sample Devices Inc"
-    assert r["product_name_1"] == "WidgetScope"
+    assert r["number_of_payments"] == 3 and r["program_year"] == 2025
+    assert r["manufacturer_id"] == CLINICIAN["payer_id"]
+    assert r["manufacturer_name"] == CLINICIAN["payer_name"]
+    assert r["product_name_1"] == "Nullazol"
     assert r["dq_flags"] is None and r["raw_payload"] is None
 
 
@@ -27,9 +27,9 @@ def test_missing_payer_is_flagged_with_payload(spark):
     r = stage_rows(feed(spark, [row(2, values)])).first()
     assert r["dq_flags"] == "missing_manufacturer_id"
     payload = json.loads(r["raw_payload"])
-    assert payload["record_id"] == "1000000001"
+    assert payload["record_id"] == CLINICIAN["record_id"]
     assert payload["payer_id"] == "  "
-    assert payload["associated_ndc_1"] == ""
+    assert payload["associated_pdi_1"] == ""
     assert "source_file" not in payload and "feed_line" not in payload
 
 
@@ -44,7 +44,7 @@ def test_all_five_flags_in_order(spark):
         name_of_product_1=None,
         product_category_or_area_1=None,
         indicate_product_type_1=None,
-        associated_pdi_1=None,
+        associated_ndc_1=None,
     )
     r = stage_rows(feed(spark, [row(2, values)])).first()
     assert r["dq_flags"] == (
@@ -91,7 +91,7 @@ def test_column_mapping_copies_values_unchanged(spark):
     f = feed(spark, [row(2, dict(CLINICIAN, payer_name="  Sample  "))])
     r = column_mapping(f).first()
     assert r["manufacturer_name"] == "  Sample  "
-    assert r["product_type_1"] == "Device"
+    assert r["product_type_1"] == "Drug"
     assert len(column_mapping(f).columns) == 60
 
 

@@ -15,16 +15,16 @@ def test_refresh_replaces_whole_rows_and_adds_new_keys(spark):
     ])
     stored = latest_recipients(stage_whole_feed(base), FEED_STAGING_ORDER)
     stored_rows = {r["recipient_id"]: r for r in stored.collect()}
-    assert stored_rows["CR-100001"]["recipient_city"] == "Later"
-    assert stored_rows["CR-100001"]["primary_specialty"] is None
+    assert stored_rows["CR-4417"]["recipient_city"] == "Later"
+    assert stored_rows["CR-4417"]["primary_specialty"] is None
     updated = upsert_dimension(
         stored, latest_recipients(stage_whole_feed(refresh), FEED_STAGING_ORDER), "recipient_id"
     )
     rows = {r["recipient_id"]: r for r in updated.collect()}
-    assert set(rows) == {"CR-100001", "TH-7001", "CR-200002"}
-    assert rows["CR-100001"]["recipient_city"] == "Refreshed"
-    assert rows["CR-100001"]["primary_specialty"] == "Allopathic|Internal Medicine"
-    assert rows["TH-7001"]["recipient_name"] == "Example General Hospital"
+    assert set(rows) == {"CR-4417", "TH-31", "CR-200002"}
+    assert rows["CR-4417"]["recipient_city"] == "Refreshed"
+    assert rows["CR-4417"]["primary_specialty"] == CLINICIAN["covered_recipient_specialty_1"]
+    assert rows["TH-31"]["recipient_name"] == HOSPITAL["teaching_hospital_name"]
 
 
 def test_latest_manufacturer_takes_last_row_whole(spark):
@@ -33,5 +33,5 @@ def test_latest_manufacturer_takes_last_row_whole(spark):
         row(3, dict(CLINICIAN, record_id="2", payer_name="  New Name ", payer_state=None)),
     ])
     dim = {r["manufacturer_id"]: r for r in latest_manufacturers(stage_whole_feed(rows), FEED_STAGING_ORDER).collect()}
-    assert dim["900000000001"]["manufacturer_name"] == "New Name"
-    assert dim["900000000001"]["manufacturer_state"] is None
+    assert dim[CLINICIAN["payer_id"]]["manufacturer_name"] == "New Name"
+    assert dim[CLINICIAN["payer_id"]]["manufacturer_state"] is None

@@ -25,7 +25,8 @@ from paymart.llm.tokens import ragged
 from paymart.llm.vectors import common_length, matrix, usable
 
 BLOCK_ROWS = 8192
-RADII = (1.0, 0.5, 0.25, 0.125)
+# Radii below the root. In many dimensions wider nodes lie within reach of nearly all others.
+RADII = (0.5, 0.25, 0.125)
 # Pairs of children that are held at once; more are multiplied as matrices.
 WIDE = 1 << 16
 MARGIN = 1e-9

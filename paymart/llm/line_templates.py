@@ -13,12 +13,16 @@ moves texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.tables import join_spread, stored, without
 
 PARTS = 8
+# Parts are kept as hashes of 16 bits, four to a long.
+LANES, LANE_BITS = 4, 16
 
 
 def _words(line: Column) -> Column:
@@ -27,47 +31,58 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(digits, line), " "), "")
 
 
+def _packed(first: int) -> Column:
+    """Hashes of four of a line's parts, from part ``first`` on, 16 bits each in one long."""
+    width = F.greatest("width", F.lit(1))
+    hashes = [F.hash(F.slice("words", i * F.col("width") + 1, width)) for i in range(first, first + LANES)]
+    cells = [F.shiftleft(h.bitwiseAND(0xFFFF).cast("long"), LANE_BITS * i) for i, h in enumerate(hashes)]
+    return reduce(Column.bitwiseOR, cells)
+
+
+def _agreeing(one: str, other: str) -> Column:
+    """How many of the four parts packed in two longs are equal."""
+    differing = F.col(one).bitwiseXOR(F.col(other))
+    lanes = [F.shiftrightunsigned(differing, LANE_BITS * i).bitwiseAND(0xFFFF) for i in range(LANES)]
+    return reduce(Column.__add__, [(lane == 0).cast("int") for lane in lanes])
+
+
 def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int) -> DataFrame:
-    """One slim row per line: doc (key and text hash), pos, leaf, parts, used parts and exact template."""
+    """One slim row per line of ``min_words`` words or more.
+
+    It holds doc (key and text hash), pos, the line's own hash, its leaf, the packed hashes
+    of its parts and how many of them are in use.
+    """
     lines = docs.select(
         F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("doc"),
         F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"),
     )
     words = lines.select("doc", "pos", _words(F.col("line")).alias("words"))
-    n, width = F.size("words"), F.ceil(F.size("words") / PARTS).cast("int")
-    parts = F.transform(
-        F.sequence(F.lit(0), F.lit(PARTS - 1)),
-        lambda i: F.hash(F.slice("words", i * F.col("width") + 1, F.greatest("width", F.lit(1)))),
-    )
-    hashed = words.withColumn("width", width).select(
+    n = F.size("words")
+    return words.where(n >= min_words).withColumn("width", F.ceil(n / PARTS).cast("int")).select(
         "doc",
         "pos",
-        (n >= min_words).alias("counts"),
+        F.xxhash64("words").alias("line"),
         F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
         F.ceil(n / F.greatest("width", F.lit(1))).cast("int").alias("used"),
-        parts.alias("parts"),
+        _packed(0).alias("head"),
+        _packed(LANES).alias("tail"),
     )
-    # A short line is its own template: it never repeats.
-    alone = F.xxhash64("doc", "pos")
-    return hashed.withColumn("line", F.when(F.col("counts"), F.xxhash64("leaf", "parts")).otherwise(alone))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines whose template occurs in more than one document: ``line``, ``first`` (document)."""
-    distinct = lines.where("counts").groupBy("line", "leaf", "used", "parts").agg(
+    distinct = lines.groupBy("line", "leaf", "used", "head", "tail").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")
     )
     distinct = stored(distinct, "lines")
     # Most leaves hold one line, which is its own template.
     leaders = (
         distinct.groupBy("leaf")
-        .agg(F.max(F.struct("n", "parts", "line")).alias("top"), F.count("*").alias("lines"))
+        .agg(F.max(F.struct("n", "head", "tail", "line")).alias("top"), F.count("*").alias("lines"))
         .where("lines > 1")
         .drop("lines")
     )
-    agree = F.size(
-        F.filter(F.arrays_zip("parts", F.col("top.parts").alias("others")), lambda p: p["parts"] == p["others"])
-    ) - (PARTS - F.col("used"))
+    agree = _agreeing("head", "top.head") + _agreeing("tail", "top.tail") - (PARTS - F.col("used"))
     followed = join_spread(distinct, leaders, "leaf", F.col("line")).select(
         "line", "first", "last",
         F.when(agree >= 0.75 * F.col("used"), F.col("top.line")).otherwise(F.col("line")).alias("template"),
@@ -93,22 +108,20 @@ def drop_repeated_lines(
     kept = without(docs.columns, ["n_lines", "n_dropped"])
     lines = stored(line_hashes(docs, key, text, lead, min_words), "line-hashes")
     found = join_spread(lines.select("doc", "pos", "line"), repeated_lines(lines), "line", F.col("doc"))
-    dropped = F.coalesce(F.col("first") != F.col("doc"), F.lit(False))
-    # Flags in line order; the set takes equal rows of a repeated document as one.
-    flags = found.groupBy("doc").agg(
-        F.sort_array(F.collect_set(F.struct("pos", dropped.alias("dropped")))).alias("flags")
-    ).select(
-        F.col("doc.key").alias("_key"), F.col("doc.digest").alias("_digest"), F.col("flags.dropped").alias("_flags")
+    # Equal rows of a repeated document are one in the set.
+    dropped = found.where("first != doc").groupBy("doc").agg(F.collect_set("pos").alias("_dropped")).select(
+        F.col("doc.key").alias("_key"), F.col("doc.digest").alias("_digest"), "_dropped"
     )
     rows = docs.select(*kept, F.xxhash64(text).alias("_text_digest"))
     joined = rows.join(
-        flags, rows[key].eqNullSafe(flags["_key"]) & (F.col("_text_digest") == F.col("_digest")), "left"
-    )
-    remaining = F.array_join(
-        F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.get("_flags", i)), "\n"
+        dropped, rows[key].eqNullSafe(dropped["_key"]) & (F.col("_text_digest") == F.col("_digest")), "left"
+    ).withColumn("_lines", F.split(F.col(text), "\n"))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
+    remaining = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(
+        F.array_join(F.transform(staying, lambda i: F.get("_lines", i)), "\n")
     )
     return joined.select(
         *[remaining.alias(c) if c.lower() == text.lower() else F.col(c) for c in kept],
-        F.coalesce(F.size("_flags"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(F.filter("_flags", lambda f: f)), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.array_size("_lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.array_size("_dropped"), F.lit(0)).alias("n_dropped"),
     )

@@ -105,13 +105,15 @@ def stage_rows(
     batch: int = 1,
     loaded_at: Column | None = None,
     keep: Sequence[str] = (),
+    source_record: str | None = None,
 ) -> DataFrame:
     """Usable feed rows as staging rows, not yet deduplicated.
 
     Values are cleaned and typed, ``dq_flags`` and ``raw_payload`` are added, and
     every row is stamped with ``loaded_at`` (default: the current time) and the
     load ``_batch``. The feed's order columns and any ``keep`` columns (cleaned)
-    ride along for later first-wins steps.
+    ride along for later first-wins steps. ``source_record`` names a column that already
+    holds the whole source row as JSON; without it, the feed's columns make it.
 
     The work is layered so that every expensive expression runs once per row: each
     mapped column is cleaned once, typed values are parsed from the cleaned
@@ -121,9 +123,10 @@ def stage_rows(
     """
     raw_columns = [c for c in feed.columns if c not in FEED_ORDER]
     sources = {**SCALAR_SOURCE, **slot_columns()}
+    whole = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw_columns])
     cleaned = feed.select(
         *FEED_ORDER,
-        F.to_json(F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw_columns])).alias("_raw_json"),
+        (F.col(source_record) if source_record else F.to_json(whole)).alias("_raw_json"),
         *[clean(raw(feed, source)).alias(f"_c_{name}") for name, source in sources.items()],
         *[clean(raw(feed, c)).alias(f"_keep_{c}") for c in keep],
     )
@@ -190,6 +193,12 @@ def stage_feed(
     return staging_dedup(stage_rows(feed, batch, loaded_at, keep), FEED_ORDER)
 
 
+def required_fields(feed: DataFrame) -> DataFrame:
+    """The rows a load can use, every one of them, with their record id and amount typed."""
+    typed = feed.select(*FEED_ORDER, record_id(feed).alias("record_id"), amount(feed).alias(AMOUNT_COLUMN))
+    return typed.where(F.col("record_id").isNotNull() & F.col(AMOUNT_COLUMN).isNotNull())
+
+
 def load_counts(feed: DataFrame) -> DataFrame:
     """One row: rows read, rows offered (usable), rows skipped and rows inserted.
 

@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of input tables.
 
 Each job takes a ``SparkSession`` and the folder holding the input Parquet tables
-(``payment_feed``, ``payment_feed_delta``, ``staged_payments``, ``slice_requests``,
-``events``) and returns a DataFrame. Jobs that write take a new warehouse folder
+(``payment_feed``, ``payment_feed_delta``, ``staged_payments``, ``landed_files``,
+``slice_requests``, ``events``) and returns a DataFrame. Jobs that write take a new warehouse folder
 under the session's ``spark.checkpoint.dir`` on every call.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.parse import parse_integer, parse_month_day_year, parse_number
 from paymart.functions.text import clean
-from paymart.operators import analytics, quality
+from paymart.operators import analytics, comparison, quality
 from paymart.operators.model import (
     MANUFACTURER_COLUMNS,
     RECIPIENT_COLUMNS,
@@ -37,6 +37,8 @@ from paymart.operators.slicing import slice_request_counts as request_counts_op
 from paymart.operators.slicing import state_quota as state_quota_op
 from paymart.operators.staging import has_product as has_product_expr
 from paymart.operators.staging import load_counts as load_counts_op
+from paymart.operators.staging import STAGING_COLUMNS
+from paymart.operators.staging import required_fields as required_fields_op
 from paymart.operators.staging import stage_rows, staging_dedup
 from paymart.plans import landing
 from paymart.plans.export import export_csv, export_lines, read_csv_export
@@ -60,8 +62,10 @@ from paymart.plans.payments import (
     stage_whole_feed,
     write_model,
 )
+from paymart.plans.refresh import apply_refresh
 from paymart.plans.warehouse import Warehouse, new_version
 from paymart.sources.feed import FEED_ORDER, column_mapping as column_mapping_op
+from paymart.sources.publication import SOURCE_RECORD, check_landed_files, feed_records, read_landed_files
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -521,3 +525,71 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
         "_batch long, source string, rows_read long, offered long, skipped long, inserted long, ignored long",
     )
     return loads_df.join(per_batch, "_batch", "left").withColumnRenamed("_batch", "batch")
+
+
+# --- landed files, refreshes and comparisons ---------------------------------------
+
+
+def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows a load can use: those with a record id and a readable amount."""
+    return required_fields_op(feed(spark, data_dir))
+
+
+def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging replaced by exactly the default slice of the feed."""
+    wh = Warehouse.for_run(spark, "staging-refresh")
+    _default_slice_staging(spark, data_dir, wh)
+    return wh.read("staging").select(*STAGING_COLUMNS)
+
+
+def _publication_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable records of the landed files as staging rows."""
+    records = feed_records(read_landed_files(table(spark, data_dir, "landed_files")))
+    return stage_rows(records, source_record=SOURCE_RECORD)
+
+
+def publication_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publication's landed CSV files loaded into staging."""
+    wh = Warehouse.for_run(spark, "publication-load")
+    version = new_version()
+    wh.write("staging", staging_dedup(_publication_rows(spark, data_dir), FEED_STAGING_ORDER), version)
+    wh.publish(["staging"], version)
+    return wh.read("staging").select(*[c for c in STAGING_COLUMNS if c != "raw_payload"])
+
+
+def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file checked against the source's columns; files that can't be loaded are set aside."""
+    wh = Warehouse.for_run(spark, "source-contract")
+    version = new_version()
+    files = table(spark, data_dir, "landed_files")
+    checks = wh.write("file_checks", check_landed_files(read_landed_files(files)), version)
+    wh.write("rejected_files", files.join(checks.where("NOT accepted"), "file_name", "left_semi"), version)
+    wh.publish(["file_checks", "rejected_files"], version)
+    return checks
+
+
+def program_year_comparison(
+    spark: SparkSession, data_dir: str, earlier: int = 2024, later: int = 2025
+) -> DataFrame:
+    """What every payer paid in two program years, the earlier publication's rows counting first."""
+    rows = _publication_rows(spark, data_dir).unionByName(stage_rows(feed(spark, data_dir), batch=2))
+    payments = payment_fact(staging_dedup(rows, ["_batch", *FEED_STAGING_ORDER]))
+    return comparison.program_year_comparison(payments, earlier, later)
+
+
+def change_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the refresh's declared change types are true."""
+    return comparison.change_type_audit(
+        staging(spark, data_dir), _refresh_staging(spark, data_dir, "payment_feed_delta")
+    )
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's stored payments after the later refresh was applied to them."""
+    wh = Warehouse.for_run(spark, "incremental-refresh")
+    version = new_version()
+    staged = wh.write("staging", staging(spark, data_dir), version)
+    write_model(wh, build_model(staged, FEED_STAGING_ORDER), version)
+    wh.publish(["staging", *MODEL_TABLES], version)
+    apply_refresh(wh, table(spark, data_dir, "payment_feed_delta"))
+    return wh.read("payment")

@@ -4,7 +4,7 @@ A line's words lead it down a tree of fixed depth: the number of words, then the
 few words. Digits count as a variable field. In a leaf, lines are compared by parts: the
 words are cut into eight parts with a hash each, and a line that agrees with the leaf's
 commonest line in three quarters of its parts follows that line's template. So lines that
-differ in a name, a number or a date are one template.
+differ in a name, a number or a date are one template. Lines of a few words are compared whole.
 
 A template that occurs in more than one document is dropped from all but the first.
 Everything is built from DataFrame functions. Lines travel as hashes; only the last join
@@ -47,10 +47,11 @@ def _agreeing(one: str, other: str) -> Column:
 
 
 def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int) -> DataFrame:
-    """One slim row per line of ``min_words`` words or more.
+    """One slim row per line that isn't blank.
 
     It holds doc (key and text hash), pos, the line's own hash, its leaf, the packed hashes
-    of its parts and how many of them are in use.
+    of its parts and how many of them are in use. A line of fewer than ``min_words`` words has
+    a leaf of its own: one word says too much in it to be taken for a variable field.
     """
     lines = docs.select(
         F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("doc"),
@@ -58,11 +59,12 @@ def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int)
     )
     words = lines.select("doc", "pos", _words(F.col("line")).alias("words"))
     n = F.size("words")
-    return words.where(n >= min_words).withColumn("width", F.ceil(n / PARTS).cast("int")).select(
+    path = F.when(n >= min_words, F.slice("words", 1, lead)).otherwise(F.col("words"))
+    return words.where(n > 0).withColumn("width", F.ceil(n / PARTS).cast("int")).select(
         "doc",
         "pos",
         F.xxhash64("words").alias("line"),
-        F.xxhash64(n, F.slice("words", 1, lead)).alias("leaf"),
+        F.xxhash64(n, path).alias("leaf"),
         F.ceil(n / F.greatest("width", F.lit(1))).cast("int").alias("used"),
         _packed(0).alias("head"),
         _packed(LANES).alias("tail"),
@@ -101,7 +103,8 @@ def drop_repeated_lines(
     """Remove lines whose template occurred in an earlier document, the order being that of ``key``.
 
     All columns stay; ``n_lines`` and ``n_dropped`` are added, replacing columns so named.
-    Lines of fewer than ``min_words`` words always stay, as do repeats within one document.
+    Lines of fewer than ``min_words`` words go only if all their words are equal, digits aside.
+    Blank lines always stay, as do repeats within one document.
     A document may end up empty; it isn't removed. Null texts stay null. Rows with equal key
     and text are one document and get the same text. A null key comes first.
     """

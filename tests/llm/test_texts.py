@@ -35,6 +35,12 @@ def test_lines_of_earlier_documents_go_with_their_variable_fields(spark):
     assert texts == [(0, "x\nx", 0), (1, docs[0][1], 0), (2, "a line that only two has", 1), (3, "", 0), (4, "", 0), (4, "", 0)]
 
 
+def test_short_lines_of_earlier_documents_go_only_if_equal(spark):
+    docs = [(1, "All rights reserved.\n\nPage 3"), (2, "own\n\nAll rights reserved."), (3, "All rights waived.\nPage 12\nread all rights reserved.")]
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: docs[0][1], 2: "own\n", 3: "All rights waived.\nread all rights reserved."}
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(4)
     texts = [" ".join(words(rng, 200)) for _ in range(6)]

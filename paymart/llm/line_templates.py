@@ -2,11 +2,14 @@
 
 A line's words lead it down a tree of fixed depth: the number of words, then the first
 few words. Digits count as a variable field. In a leaf, lines are compared by parts: the
-words are cut into eight parts with a hash each, and a line that agrees with the leaf's
-commonest line in three quarters of its parts follows that line's template. So lines that
-differ in a name, a number or a date are one template. Lines of a few words are compared whole.
-
-A template that occurs in more than one document is dropped from all but the first.
+words are cut into eight parts with a hash each, and a line follows the commonest line that
+agrees with it in three quarters of its parts. Lines that follow the same one are a template,
+so lines that differ in a name, a number or a date go together. Lines of a few words are
+compared whole.
+
+A line is dropped when an earlier document has a line of its template, or one that agrees
+with it in three quarters of its parts. Such lines are found without comparing pairs: at most
+two parts differ, so both lines look the same once the right two are blanked out.
 Everything is built from DataFrame functions. Lines travel as hashes; only the last join
 moves texts.
 """
@@ -14,6 +17,7 @@ moves texts.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +43,21 @@ def _packed(first: int) -> Column:
     return reduce(Column.bitwiseOR, cells)
 
 
-def _agreeing(one: str, other: str) -> Column:
-    """How many of the four parts packed in two longs are equal."""
-    differing = F.col(one).bitwiseXOR(F.col(other))
-    lanes = [F.shiftrightunsigned(differing, LANE_BITS * i).bitwiseAND(0xFFFF) for i in range(LANES)]
-    return reduce(Column.__add__, [(lane == 0).cast("int") for lane in lanes])
+def _without(*parts: int) -> Column:
+    """Masks for the two longs of a line that blank out some of its parts."""
+    masks = [b"\xff" * 8, b"\xff" * 8]
+    for part in parts:
+        long, lane = divmod(part, LANES)
+        masks[long] = masks[long][: 2 * lane] + b"\0\0" + masks[long][2 * lane + 2 :]
+    head, tail = (F.lit(int.from_bytes(m, "little", signed=True)).cast("long") for m in masks)
+    return F.struct(head.alias("head"), tail.alias("tail"))
+
+
+def _views() -> Column:
+    """Masks under which two lines look the same just if three quarters of their parts agree."""
+    one = F.array(*[_without(i) for i in range(PARTS)])
+    two = F.array(*[_without(*pair) for pair in combinations(range(PARTS), 2)])
+    return F.when(F.col("used") == PARTS, two).when(F.col("used") >= 4, F.slice(one, 1, F.col("used"))).otherwise(F.array(_without()))
 
 
 def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int) -> DataFrame:
@@ -72,29 +86,44 @@ def line_hashes(docs: DataFrame, key: str, text: str, lead: int, min_words: int)
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines whose template occurs in more than one document: ``line``, ``first`` (document)."""
+    """The distinct lines that a document after ``first`` has: ``line``, ``first`` (document of the template)."""
     distinct = lines.groupBy("line", "leaf", "used", "head", "tail").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")
     )
     distinct = stored(distinct, "lines")
     # Most leaves hold one line, which is its own template.
-    leaders = (
-        distinct.groupBy("leaf")
-        .agg(F.max(F.struct("n", "head", "tail", "line")).alias("top"), F.count("*").alias("lines"))
+    crowded = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1")
+    views = (
+        join_spread(distinct.drop("last"), crowded, "leaf", F.col("line"))
+        .where("lines IS NOT NULL")
+        .select("line", "first", "n", "leaf", "head", "tail", F.explode(_views()).alias("mask"))
+        .select(
+            "line", "first", "n",
+            F.xxhash64("leaf", "mask", F.expr("head & mask.head"), F.expr("tail & mask.tail")).alias("view"),
+        )
+    )
+    shared = (
+        views.groupBy("view")
+        .agg(F.min("first").alias("near_first"), F.max(F.struct("n", "line")).alias("top"), F.count("*").alias("lines"))
         .where("lines > 1")
-        .drop("lines")
     )
-    agree = _agreeing("head", "top.head") + _agreeing("tail", "top.tail") - (PARTS - F.col("used"))
-    followed = join_spread(distinct, leaders, "leaf", F.col("line")).select(
-        "line", "first", "last",
-        F.when(agree >= 0.75 * F.col("used"), F.col("top.line")).otherwise(F.col("line")).alias("template"),
+    followed = (
+        join_spread(views, shared, "view", F.col("line"))
+        .where("lines IS NOT NULL")
+        .groupBy("line")
+        .agg(F.min("first").alias("first"), F.min("near_first").alias("near_first"), F.max("top").alias("top"))
+        .select("line", "first", "near_first", F.col("top.line").alias("template"))
+    )
+    followed = stored(followed, "followed-lines")
+    templates = followed.groupBy("template").agg(F.min("first").alias("template_first"))
+    earlier = join_spread(followed, templates, "template", F.col("line")).select(
+        "line", F.least("near_first", "template_first").alias("first"), F.col("first").alias("last")
+    )
+    return (
+        distinct.select("line", "first", "last").union(earlier)
+        .groupBy("line").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .where("first != last").select("line", "first")
     )
-    templates = followed.groupBy("template").agg(
-        F.min("first").alias("template_first"), F.max("last").alias("template_last")
-    ).where("template_first != template_last")
-    return join_spread(followed, templates, "template", F.col("line")).where(
-        "template_first IS NOT NULL"
-    ).select("line", F.col("template_first").alias("first"))
 
 
 def drop_repeated_lines(

@@ -41,6 +41,13 @@ def test_short_lines_of_earlier_documents_go_only_if_equal(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: docs[0][1], 2: "own\n", 3: "All rights waived.\nread all rights reserved."}
 
 
+def test_lines_follow_any_template_of_their_leaf(spark):
+    common, other = "the shop is closed on monday morning again", "the shop is proud to present {} tonight"
+    texts = [common, common, common, other.format("alice"), other.format("bob"), "the shop is proud of its new red door"]
+    got = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["n_dropped"] for r in sorted(got)] == [0, 1, 1, 0, 1, 0]
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(4)
     texts = [" ".join(words(rng, 200)) for _ in range(6)]

@@ -110,7 +110,7 @@ def held_out(key: str) -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The toxicity model of a folder's labelled documents, the held-out fifth aside."""
     labels = table(spark, folder, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from paymart.llm.tables import without
+from paymart.llm.tables import stored, without
 from paymart.llm.tokens import groups, ragged
 
 SIZES = (3, 4, 5, 6)
@@ -194,21 +194,27 @@ def _words(text: bytes) -> list[bytes]:
 _LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Train on at most ``sample`` texts of each label, chosen by a hash of the text.
+def fit_toxicity(
+    docs: DataFrame, marks: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE
+) -> ToxicityModel:
+    """Train on at most ``sample`` distinct texts of each label, chosen by a hash of the text.
 
-    Rows with a null text or a label other than 0 and 1 aren't used; no rows give even odds.
+    ``marks`` has the labels of documents by ``key``. Null texts and labels other than 0 and 1
+    aren't used; no rows give even odds.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text IS NOT NULL").withColumn("order", F.xxhash64("text"))
-    texts, labels = [], []
-    for value in (0, 1):
-        found = rows.where(F.col("label") == value).orderBy("order").limit(sample).select("text").toArrow()
-        texts += found["text"].to_pylist()
-        labels += [value] * found.num_rows
-    labels = np.array(labels, np.int64)
+    rows = docs.where(F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.xxhash64(text).alias("order"), F.col(text).alias("text")
+    )
+    marks = marks.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    # Copies of a text count once. Only hashes meet the labels, so that texts aren't shuffled.
+    hashes = rows.select("key", "order").join(marks, "key").groupBy("label", "order").agg(F.count("*").alias("n"))
+    hashes = stored(hashes, "labelled-hashes")
+    clean, toxic = (hashes.where(F.col("label") == v).orderBy("order").limit(sample).drop("n") for v in (0, 1))
+    found = rows.join(F.broadcast(clean.union(toxic)), "order").select("label", "order", "text").distinct().toArrow()
+    found = found.sort_by([(name, "ascending") for name in ("label", "order", "text")])
+    texts, labels = found["text"].to_pylist(), found["label"].to_numpy().astype(np.int64)
     # All rows tell how common either label is, the sample has as many as it can of both.
-    among_all = dict(rows.groupBy("label").count().where("label IN (0, 1)").collect())
+    among_all = dict(hashes.groupBy("label").agg(F.sum("n")).collect())
     all_odds = (among_all.get(1, 0) + 1) / (among_all.get(0, 0) + 1)
     return train(texts, labels, float(np.log(all_odds * ((labels == 0).sum() + 1) / (labels.sum() + 1))))
 

@@ -6,12 +6,13 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from paymart.llm import toxicity
 from paymart.llm.line_templates import drop_repeated_lines
 from paymart.llm.near_copies import keep_one_of_each_class, near_copy_classes
 from paymart.llm.page_samples import PageMaker
 from paymart.llm.page_text import train_page_model
 from paymart.llm.sharding import assign_shards
-from paymart.llm.toxicity import train
+from paymart.llm.toxicity import fit_toxicity, train
 
 
 def words(rng, n):
@@ -80,6 +81,18 @@ def test_toxicity_finds_unseen_spellings():
     assert np.isfinite(model.scores(pa.array(["", None, "!"]))).all()
 
 
+def test_toxicity_sample_has_one_of_each_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, shift: seen.append((texts, labels.tolist(), shift)))
+    rows = [(f"clean text {i % 40}", 0) for i in range(400)] + [("made-up insult", 1)] * 9 + [(None, 1), ("unsure", None)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    fit_toxicity(table.drop("toxic"), table.drop("text"), sample=20)
+    fit_toxicity(table.drop("toxic"), table.drop("text").where("toxic > 1"))
+    (texts, labels, shift), none = seen
+    assert len(set(texts)) == len(texts) == 21 and labels == [0] * 20 + [1]
+    assert np.isclose(shift, np.log(10 / 401 * 21 / 2)) and none == ([], [], 0)
+
+
 def test_page_text_of_unseen_pages():
     maker, model = PageMaker(99), train_page_model()
     pages = [maker.page() for _ in range(200)]

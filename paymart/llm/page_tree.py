@@ -14,12 +14,18 @@ TAG = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
-# Elements whose contents are no text of the page.
-UNSEEN = frozenset("script style noscript template title svg iframe object canvas select textarea math".split())
+# Elements whose contents are no text of the page: those that hold no tags, and those that hold other elements.
+RAW = frozenset("script style title iframe textarea".split())
+HIDDEN = frozenset("noscript template svg object canvas select annotation annotation-xml".split())
+# The end of a tag such as <svg/>, but not of <object data=/a/>, where the slash belongs to the value.
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])[^\s"'=]*/$""")
 # Elements that stand within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    # Formulas
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+    "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that begins ends these open ones, as their end tags may be left out.
@@ -50,10 +56,41 @@ class Page:
     lines: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _raw_end(html: str, tag: str, place: int) -> int:
+    """Where an element without tags in it ends. Without an end tag, all that follows is code, but not a title."""
+    end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(html, place)
+    return end.end() if end else len(html) if tag in ("script", "style") else place
+
+
+def _hidden_ends(html: str) -> dict[int, int]:
+    """Where hidden elements end, by where their start tags end.
+
+    One that isn't closed before the element around it has no entry: it would hide what isn't its own.
+    """
+    ends, open_, place = {}, [], 0
+    while found := TAG.search(html, place):
+        place = found.end()
+        tag = (found[2] or found[5] or "").lower()
+        if not tag or tag in INLINE or tag in VOID:
+            continue
+        if found[1] or found[4]:
+            depth = next((d for d in range(len(open_) - 1, -1, -1) if open_[d][0] == tag), None)
+            if depth is not None:
+                if tag in HIDDEN:
+                    ends[open_[depth][1]] = place
+                del open_[depth:]
+        elif not SELF_CLOSED.search(found[3] or found[6] or ""):
+            if tag in RAW:
+                place = _raw_end(html, tag, place)
+            else:
+                open_.append((tag, place))
+    return ends
+
+
 def parse(html: str) -> Page:
     """The blocks and lines of a page; broken markup closes what it can."""
     page = Page([Block("html", [], -1, 0, 0)])
-    open_, text, link, place = [0], [], [0, 0], 0
+    open_, text, link, place, hidden = [0], [], [0, 0], 0, None
 
     def end_line() -> None:
         line = " ".join("".join(text).split()) if text else ""
@@ -79,10 +116,14 @@ def parse(html: str) -> Page:
         if not name:
             continue
         tag, closing = name.lower(), bool(found[1] or found[4])
-        if tag in UNSEEN:
-            if not closing:
-                end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(html, place)
-                place = end.end() if end else len(html)
+        if tag in RAW or tag in HIDDEN:
+            if closing or SELF_CLOSED.search(found[3] or found[6] or ""):
+                continue
+            if tag in RAW:
+                place = _raw_end(html, tag, place)
+            else:
+                hidden = _hidden_ends(html) if hidden is None else hidden
+                place = hidden.get(place, place)
             continue
         if tag in INLINE:
             if tag == "a":

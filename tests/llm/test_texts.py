@@ -11,6 +11,7 @@ from paymart.llm.line_templates import drop_repeated_lines
 from paymart.llm.near_copies import keep_one_of_each_class, near_copy_classes
 from paymart.llm.page_samples import PageMaker
 from paymart.llm.page_text import train_page_model
+from paymart.llm.page_tree import parse
 from paymart.llm.sharding import assign_shards
 from paymart.llm.toxicity import fit_toxicity, train
 
@@ -99,3 +100,11 @@ def test_page_text_of_unseen_pages():
     got = model.texts([html for html, _ in pages])
     assert np.mean([text == " ".join(lines) for text, (_, lines) in zip(got, pages)]) > 0.75
     assert model.texts(["", "a &lt; b"]) == ["", "a < b"]
+
+
+def test_hidden_elements_hide_only_their_own_contents():
+    lines = lambda html: [line for _, line in parse(html).lines]
+    unclosed = "<div><select></div><article><p>one <svg/>two</p><object data=/a/><p>three</p><canvas><p>four</p></article>"
+    assert lines(unclosed + "<p>five<title>six") == ["one two", "three", "four", "fivesix"]
+    assert lines("<p>a<svg><svg><text>no</text></svg>no</svg> b<select><option>no</select><script>'<p>no'</script>") == ["a b"]
+    assert lines("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds") == ["so x=2 holds"]

@@ -19,9 +19,11 @@ from paymart.llm.near_copies import near_copy_classes
 from paymart.llm.packing import pack_documents
 from paymart.llm.page_text import extract_text, train_page_model
 from paymart.llm.sharding import assign_shards
+from paymart.llm.source_audit import source_divergence
 from paymart.llm.token_files import read_token_files, write_token_files
 from paymart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from paymart.llm.vector_search import nearest_vectors
+from paymart.llm.web_archives import read_archives, resolve_revisits, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +139,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_text(table(spark, folder, "pages"), train_page_model())
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's own words."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to archives that store equal pages once, and read back from them."""
+    records = read_archives(spark, write_archives(table(spark, folder, "pages")))
+    return resolve_revisits(records).select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )

@@ -41,3 +41,23 @@ def join_spread(left: DataFrame, right: DataFrame, key: str, spread: Column, lan
     lane = F.pmod(F.xxhash64(spread), F.lit(lanes)).cast("int")
     copies = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return left.withColumn("_lane", lane).join(copies, [key, "_lane"], "left").drop("_lane")
+
+
+def join_counted(left: DataFrame, right: DataFrame, keys: list[str], count: str, spread: Column) -> DataFrame:
+    """Left join with one row per key on the right, whose ``count`` tells how many left rows have that key.
+
+    Keys that hold over a thousandth of the counted rows can't be more than a thousand. They
+    are broadcast, and their left rows are dealt out by ``spread``, any value that differs
+    between rows of a key. So no task gets all rows of one key, however common it is.
+    """
+    total = right.agg(F.sum(count)).first()[0] or 0
+    found = [c for c in right.columns if c not in keys]
+    packed = right.select(*keys, (F.col(count) * 1000 > total).alias("_common"), F.struct(*found).alias("_found"))
+    common = packed.where("_common").drop("_common").withColumnRenamed("_found", "_at_once")
+    rare = packed.where("NOT _common").drop("_common").withColumn("_lane", F.lit(0).cast("bigint"))
+    # A lane other than 0 matches nothing: these rows have found their key already.
+    lane = F.when(F.col("_at_once").isNull(), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(spread), F.lit(1 << 16)))
+    joined = left.join(F.broadcast(common), keys, "left").withColumn("_lane", lane.cast("bigint"))
+    joined = joined.join(rare, [*keys, "_lane"], "left")
+    row = F.coalesce("_at_once", "_found")
+    return joined.select(*left.columns, *[row.getField(c).alias(c) for c in found])

@@ -3,7 +3,7 @@
 Totals are exact decimals rounded once (see ``functions.money``). Aggregations run
 partially on the map side, so a hot group costs one partial row per task. The
 concentration measure never sorts the payments: it finds the boundary of the top
-tile from a histogram of amount buckets and resolves only the boundary bucket.
+tile from a histogram of amount buckets and refines only the boundary bucket.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.money import (
-    as_money,
+    MONEY,
+    amount_sums,
+    join_parts,
     mean_money,
-    money_sum,
+    money_parts,
     percent_of,
     percent_of_unrounded,
     round_money,
+    sum_parts,
 )
 from paymart.functions.text import first_chars
 
@@ -28,6 +31,8 @@ from paymart.functions.text import first_chars
 BUCKETS_PER_OCTAVE = 4096
 # Keeps bucket ids of positive and negative values apart from zero's bucket 0.
 _BUCKET_OFFSET = 1 << 23
+# Equal cells that a bucket is cut into.
+CELLS = 1 << 15
 HISTOGRAM_BINS = 49
 
 
@@ -44,28 +49,13 @@ def rank_groups(
 
 
 def group_totals(
-    df: DataFrame,
+    sums: DataFrame,
     group_cols: Sequence[str],
-    amount_col: str,
     count_name: str = "payment_count",
     total_name: str = "total_payment_amount",
     mean_name: str | None = "avg_payment_amount",
 ) -> DataFrame:
-    """Per group: row count, exact total and mean, both rounded to cents."""
-    agg = df.groupBy(*group_cols).agg(
-        F.count("*").alias("_n"), money_sum(amount_col).alias("_total")
-    )
-    return finish_totals(agg, group_cols, count_name, total_name, mean_name)
-
-
-def finish_totals(
-    agg: DataFrame,
-    group_cols: Sequence[str],
-    count_name: str,
-    total_name: str,
-    mean_name: str | None,
-) -> DataFrame:
-    """Round the exact ``_total`` and ``_n`` of an aggregate into report columns."""
+    """Report columns of exact sums (see ``functions.money``): rows, total and mean per group, in cents."""
     cols = [
         *group_cols,
         F.col("_n").cast("long").alias(count_name),
@@ -73,32 +63,24 @@ def finish_totals(
     ]
     if mean_name:
         cols.append(mean_money(F.col("_total"), F.col("_n")).alias(mean_name))
-    return agg.select(*cols)
+    return join_parts(sums, group_cols).select(*cols)
 
 
 def top_manufacturers(payment: DataFrame, manufacturer: DataFrame, limit: int = 10) -> DataFrame:
     """Top payer names by total: ids that share a name merge into one group.
 
-    Payments are reduced to one row per payer id before the join, so only the
+    Payments are reduced to a row per payer id before the join, so only the
     small per-payer aggregate meets the dimension.
     """
-    per_id = payment.groupBy("manufacturer_id").agg(
-        F.count("*").alias("_n"), money_sum("payment_amount").alias("_total")
-    )
-    per_name = (
-        per_id.join(manufacturer.select("manufacturer_id", "manufacturer_name"), "manufacturer_id")
-        .groupBy("manufacturer_name")
-        .agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
-    )
-    totals = finish_totals(
-        per_name, ["manufacturer_name"], "payment_count", "total_payment_amount", "avg_payment_amount"
-    )
+    per_id = amount_sums(payment, ["manufacturer_id"], "payment_amount")
+    names = manufacturer.select("manufacturer_id", "manufacturer_name")
+    totals = group_totals(per_id.join(names, "manufacturer_id"), ["manufacturer_name"])
     return rank_groups(totals, ["manufacturer_name"], "total_payment_amount", limit)
 
 
 def payment_by_nature(payment: DataFrame, limit: int = 15) -> DataFrame:
     """Top payment natures by total; NULL is a group of its own."""
-    totals = group_totals(payment, ["nature_of_payment"], "payment_amount")
+    totals = group_totals(amount_sums(payment, ["nature_of_payment"], "payment_amount"), ["nature_of_payment"])
     return rank_groups(totals, ["nature_of_payment"], "total_payment_amount", limit)
 
 
@@ -114,40 +96,30 @@ def top_products_of(products: DataFrame, limit: int = 10) -> DataFrame:
     A payment counts once per pair, but its full amount is added once per slot that
     names the pair.
     """
+    pair = ["product_name", "product_type"]
     per_payment = (
         products.where(F.col("product_name").isNotNull())
-        .groupBy("record_id", "product_name", "product_type")
+        .groupBy("record_id", *pair)
         .agg(F.count("*").alias("_slots"), F.first("payment_amount").alias("_amount"))
     )
-    agg = per_payment.groupBy("product_name", "product_type").agg(
-        F.count("*").alias("_n"), F.sum(as_money("_amount") * F.col("_slots")).alias("_total")
-    )
-    totals = finish_totals(
-        agg, ["product_name", "product_type"], "payment_count", "total_associated_amount", None
-    )
-    return rank_groups(totals, ["product_name", "product_type"], "total_associated_amount", limit)
+    parts = per_payment.select(*pair, "_slots", F.lit(1).alias("_n"), *money_parts("_amount"))
+    sums = sum_parts(parts.withColumn("_part", F.col("_part") * F.col("_slots")), pair)
+    totals = group_totals(sums, pair, "payment_count", "total_associated_amount", None)
+    return rank_groups(totals, pair, "total_associated_amount", limit)
 
 
 def top_specialties(payment: DataFrame, recipient: DataFrame, limit: int = 10) -> DataFrame:
     """Top non-NULL primary specialties by total received.
 
-    Payments are reduced to one row per recipient before the join with the
+    Payments are reduced to a row per recipient before the join with the
     dimension; payments without a recipient drop out.
     """
-    per_recipient = (
-        payment.where(F.col("recipient_id").isNotNull())
-        .groupBy("recipient_id")
-        .agg(F.count("*").alias("_n"), money_sum("payment_amount").alias("_total"))
-    )
+    known = payment.where(F.col("recipient_id").isNotNull())
+    per_recipient = amount_sums(known, ["recipient_id"], "payment_amount")
     specialties = recipient.where(F.col("primary_specialty").isNotNull()).select(
         "recipient_id", "primary_specialty"
     )
-    agg = (
-        per_recipient.join(specialties, "recipient_id")
-        .groupBy("primary_specialty")
-        .agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
-    )
-    totals = finish_totals(agg, ["primary_specialty"], "payment_count", "total_payment_amount", None)
+    totals = group_totals(per_recipient.join(specialties, "recipient_id"), ["primary_specialty"], mean_name=None)
     return rank_groups(totals, ["primary_specialty"], "total_payment_amount", limit)
 
 
@@ -184,13 +156,27 @@ def _bucket(value: Column) -> Column:
     )
 
 
-def _bucket_histogram(values: DataFrame) -> DataFrame:
-    """Per bucket: rows, exact sum, and the rows in all higher buckets."""
-    hist = values.groupBy("_bucket").agg(
-        F.count("*").alias("_rows"), F.sum(as_money("_v")).alias("_sum")
-    )
-    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return hist.withColumn("_above", F.coalesce(F.sum("_rows").over(higher), F.lit(0)))
+def _kth_largest(values: DataFrame, k: int, exact: bool) -> tuple[float, float, int, int]:
+    """The range that holds the k-th largest of ``_v``: low, high, its values, and those of them among the k.
+
+    Values are counted by cell, and a running count finds the cell of the k-th largest. The
+    first cells are ``_bucket``s. With ``exact`` the cell found is cut into ``CELLS`` equal
+    ones, until all its values are equal. Each round reads one row back.
+    """
+    inside, cell = values, _bucket(F.col("_v"))
+    while True:
+        counts = inside.groupBy(cell.alias("_cell")).agg(
+            F.count("*").alias("_rows"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
+        )
+        higher = Window.orderBy(F.col("_cell").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        placed = counts.withColumn("_above", F.coalesce(F.sum("_rows").over(higher), F.lit(0)))
+        found = placed.where((F.col("_above") < k) & (F.col("_above") + F.col("_rows") >= k)).first()
+        low, high, k = found["_low"], found["_high"], k - found["_above"]
+        if low == high or not exact:
+            return low, high, found["_rows"], k
+        inside = values.where(F.col("_v").between(low, high))
+        # The largest value has a cell of its own, so every round leaves something out.
+        cell = F.floor((F.col("_v") / 2 - low / 2) / (high / 2 - low / 2) * CELLS)
 
 
 def top_share(df: DataFrame, value_col: str, exact: bool = True) -> DataFrame:
@@ -202,54 +188,34 @@ def top_share(df: DataFrame, value_col: str, exact: bool = True) -> DataFrame:
     both rounded to two places, plus the unrounded percent as ``_percent_exact``.
     No values give (0, NULL, NULL); a zero total gives a NULL percent.
 
-    Values are grouped into fine buckets; the bucket histogram (one row per bucket,
-    not per value) locates the bucket holding the k-th largest value. With
-    ``exact`` the rows of that bucket alone are grouped by value to finish the sum
-    exactly. Without it the boundary bucket is estimated by its mean, which is
-    within the bucket's relative width (about 0.017%) of the exact sum.
+    Nothing sorts the values, however many differ: the edge of the tile is found by counting
+    in ever finer cells. ``df`` is read a few times, so pass a stored table. Without
+    ``exact``, counting ends after one round, and the values around the edge count with their
+    mean, which is within their relative width (about 0.017%) of the exact sum.
     """
     values = df.select(F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    values = values.withColumn("_bucket", _bucket(F.col("_v")))
-    hist = _bucket_histogram(values)
-
-    n_rows = hist.agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
-    total = hist.agg(F.sum("_sum")).scalar()
-    k = F.ceil(n_rows / F.lit(100)).cast("long")
-    boundary = hist.where((F.col("_above") < k) & (F.col("_above") + F.col("_rows") >= k))
-    boundary_bucket = boundary.select("_bucket").scalar()
-    boundary_above = boundary.select("_above").scalar()
-    above_sum = hist.where(F.col("_bucket") > boundary_bucket).agg(F.sum("_sum")).scalar()
-
-    if exact:
-        per_value = (
-            values.where(F.col("_bucket") == boundary_bucket)
-            .groupBy("_v")
-            .agg(F.count("*").alias("_c"))
-        )
-        higher = Window.orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        taken = per_value.select(
-            "_v",
-            F.least(
-                F.col("_c"),
-                F.greatest(
-                    F.lit(0),
-                    k - boundary_above - F.coalesce(F.sum("_c").over(higher), F.lit(0)),
-                ),
-            ).alias("_take"),
-        )
-        boundary_sum = taken.agg(F.sum(as_money("_v") * F.col("_take"))).scalar()
-    else:
-        boundary_sum = boundary.select(
-            (F.col("_sum") / F.col("_rows")) * (k - F.col("_above"))
-        ).scalar()
-
-    top_sum = F.coalesce(above_sum, F.lit(0)) + F.coalesce(boundary_sum, F.lit(0))
-    top_sum = F.when(n_rows > 0, top_sum)
-    return values.sparkSession.range(1).select(
-        k.alias("payments_in_top_1pct"),
-        round_money(top_sum).alias("top_1pct_amount"),
-        percent_of(top_sum, total).alias("percent_of_total_amount"),
-        percent_of_unrounded(top_sum, total).alias("_percent_exact"),
+    n_rows = values.count()
+    k = -(-n_rows // 100)
+    low, high, rows, taken = _kth_largest(values, k, exact) if n_rows else (0.0, 0.0, 1, 0)
+    parts = values.select(F.lit(1).alias("_n"), "_v", *money_parts("_v"))
+    at_edge = F.when(F.col("_v").between(low, high), F.col("_part"))
+    sums = parts.groupBy("_power").agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_part").alias("_all"),
+        F.sum(F.when(F.col("_v") > high, F.col("_part"))).alias("_higher"),
+        F.sum(at_edge).alias("_edge"),
+    )
+    # Equal values have an exact mean.
+    edge = (F.col("_edge") / rows).cast(MONEY) * taken
+    top = F.when(F.coalesce("_higher", "_edge").isNotNull(), F.coalesce("_higher", F.lit(0)) + F.coalesce(edge, F.lit(0)))
+    total = join_parts(sums.select("_n", "_power", F.col("_all").alias("_part")), []).select(F.col("_total").alias("_whole"))
+    first = join_parts(sums.select("_n", "_power", top.alias("_part")).where("_part IS NOT NULL"), []).select("_total")
+    both = first.join(F.broadcast(total))  # one row each
+    return both.select(
+        F.lit(k).cast("long").alias("payments_in_top_1pct"),
+        round_money(F.col("_total")).alias("top_1pct_amount"),
+        percent_of(F.col("_total"), F.col("_whole")).alias("percent_of_total_amount"),
+        percent_of_unrounded(F.col("_total"), F.col("_whole")).alias("_percent_exact"),
     )
 
 

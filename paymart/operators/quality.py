@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.money import money_sum
+from paymart.functions.money import amount_sums, join_parts, round_money
 from paymart.functions.text import clean
 
 CRITICAL = "critical"
@@ -232,7 +232,8 @@ def analysis_checks(payment: DataFrame, missing_outputs: Column, concentration_p
     ``missing_outputs`` counts report datasets that are absent or unreadable;
     ``concentration_percent`` is the unrounded top-1% share.
     """
-    fused = payment.agg(F.coalesce(money_sum("payment_amount"), F.lit(0)).alias("total"))
+    sums = join_parts(amount_sums(payment, [], "payment_amount"), [])
+    fused = sums.select(F.coalesce(round_money(F.col("_total")), F.lit(0.0)).alias("total"))
     checks = [
         Check("analysis.outputs present", CRITICAL, missing_outputs),
         Check(

@@ -1,6 +1,6 @@
 """Writing report results as CSV datasets that read back unchanged.
 
-Money columns are written as ``DECIMAL(38, 2)``, whose text is plain two-place
+Money columns are written as the text of a ``DECIMAL(38, 2)``, plain two-place
 decimal (``11248775.07``, ``5000.00``) instead of a double's ``1.124877507E7``.
 Fields with a comma, quote or line break are quoted, quotes doubled; NULL is an
 empty field. Report results are at most a few dozen rows, so each is written as
@@ -29,10 +29,12 @@ _CSV_OPTIONS = {
 
 
 def money_as_text(df: DataFrame, money_columns: Sequence[str]) -> DataFrame:
-    """Cast money columns to two-place decimals so they print as plain text."""
-    return df.select(
-        *[F.col(c).cast(MONEY_TEXT).alias(c) if c in money_columns else F.col(c) for c in df.columns]
-    )
+    """Money columns as plain text with two decimal places.
+
+    An amount too large for the decimal type keeps a double's own text.
+    """
+    text = {c: F.coalesce(F.col(c).try_cast(MONEY_TEXT).cast("string"), F.col(c).cast("string")) for c in money_columns}
+    return df.select(*[text[c].alias(c) if c in text else F.col(c) for c in df.columns])
 
 
 def export_csv(
@@ -45,12 +47,12 @@ def export_csv(
 
     ``order`` lists (column, descending) pairs; NULLs sort last.
     """
-    out = money_as_text(df, money_columns).coalesce(1)
+    out = df.coalesce(1)
     if order:
         out = out.sortWithinPartitions(
             *[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
         )
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    money_as_text(out, money_columns).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:

@@ -296,13 +296,19 @@ def payment_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payment_by_nature(feed_model(feed(spark, data_dir)).payment)
 
 
+def _stored_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts of the feed's payments, written once for measures that read them several times."""
+    amounts = feed_model(feed(spark, data_dir)).payment.select("payment_amount")
+    return Warehouse.for_run(spark, "amounts").write("amounts", amounts, new_version())
+
+
 def payment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.payment_concentration(feed_model(feed(spark, data_dir)).payment)
+    return analytics.payment_concentration(_stored_amounts(spark, data_dir))
 
 
 def payment_concentration_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1% concentration from one bucket histogram, within 0.02% of exact."""
-    return analytics.payment_concentration(feed_model(feed(spark, data_dir)).payment, exact=False)
+    return analytics.payment_concentration(_stored_amounts(spark, data_dir), exact=False)
 
 
 def event_value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

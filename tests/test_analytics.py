@@ -2,8 +2,9 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from paymart.operators import analytics
+from paymart.operators import analytics, quality
 
 
 def payments(spark, amounts):
@@ -42,6 +43,38 @@ def test_top_tile_with_ties_and_zero_total(spark):
     assert (r["payments_in_top_1pct"], r["top_1pct_amount"]) == (4, 20.0)
 
 
+@pytest.mark.parametrize("cells", [2, 1 << 15])
+def test_top_tile_of_continuous_values(spark, monkeypatch, cells):
+    monkeypatch.setattr(analytics, "CELLS", cells)
+    # All in one bucket or two: the tile's edge is found by cutting them.
+    amounts = [1000 + (i * 7919 % 10007) / 70000 for i in range(3000)] + [1000.01] * 40
+    r = analytics.payment_concentration(payments(spark, amounts)).first()
+    got = (r["payments_in_top_1pct"], r["top_1pct_amount"], r["percent_of_total_amount"])
+    assert got[0] == 31 and got == pytest.approx(brute_force_share(amounts), abs=0.01)
+
+
+def test_an_amount_of_any_size_ends_no_report_and_blurs_no_cents(spark):
+    amounts = [1e33, 3e33, 1.7e308, 1e15, 123456789012345.67, 0.1, 0.2, 0.005, None]
+    natures = ["huge", "huge", "most", "large", "large", "small", "small", "small", "none"]
+    rows = [(n, a, n, n, str(i)) for i, (n, a) in enumerate(zip(natures, amounts))]
+    payment = spark.createDataFrame(
+        rows, "nature_of_payment string, payment_amount double, manufacturer_id string, recipient_id string, record_id string"
+    )
+    got = {r[0]: r[1:] for r in analytics.payment_by_nature(payment).collect()}
+    assert got == {
+        "most": (1, 1.7e308, 1.7e308), "huge": (2, 4e33, 2e33), "large": (2, 1123456789012345.67, 561728394506172.83),
+        "small": (3, 0.31, 0.1), "none": (1, None, None),
+    }
+    names = spark.createDataFrame([(n, "x") for n in set(natures)], "manufacturer_id string, manufacturer_name string")
+    assert analytics.top_manufacturers(payment.where("payment_amount < 1e34"), names).first()[1:3] == (7, 4e33)
+    share = analytics.top_share(payment, "payment_amount").first()
+    assert tuple(share) == (1, 1.7e308, 100.0, 100.0)
+    products = payment.selectExpr("record_id", "1 product_number", "nature_of_payment product_name", "'Drug' product_type")
+    assert analytics.top_products(products, payment).first()["total_associated_amount"] == 1.7e308
+    checks = quality.analysis_checks(payment, F.lit(0), F.lit(50.0)).collect()
+    assert checks[1]["observed"] == pytest.approx(1.7e308) and all(r["passed"] for r in checks)
+
+
 def test_bounded_share_is_within_its_error(spark):
     amounts = [((i * 7919) % 10007) / 3.0 + 0.01 for i in range(5000)]
     exact = brute_force_share(amounts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.text import prefixed, upper_ascii_underscored
 from paymart.operators.ordering import first_per_key, sequence_numbers
-from paymart.sources.feed import PRODUCT_IDENTIFYING_FIELDS, PRODUCT_SLOTS, PRODUCT_SOURCE
+from paymart.sources.columns import NAMING_A_PRODUCT, PRODUCT_SLOTS, SLOT
 
 MISSING_MANUFACTURER = "MISSING-MANUFACTURER"
 MISSING_PREFIX = "MISSING-"
@@ -60,7 +60,7 @@ PAYMENT_COLUMNS = [
     "dispute_status",
     "related_product_indicator",
 ]
-PRODUCT_FIELDS = list(PRODUCT_SOURCE)
+PRODUCT_FIELDS = [f.name for f in SLOT]
 PRODUCT_COLUMNS = ["record_id", "product_number", *PRODUCT_FIELDS]
 REJECTED_COLUMNS = ["record_id", "amount_invalid", "count_invalid", "year_invalid"]
 
@@ -217,7 +217,7 @@ def product_rows(admitted_staging: DataFrame, keep: Sequence[str] = ()) -> DataF
         ]
     )
     named = F.filter(
-        slots, lambda s: F.coalesce(*[s[f] for f in PRODUCT_IDENTIFYING_FIELDS]).isNotNull()
+        slots, lambda s: F.coalesce(*[s[f] for f in NAMING_A_PRODUCT]).isNotNull()
     )
     return admitted_staging.select("record_id", *keep, F.inline(named))
 

@@ -20,43 +20,13 @@ from paymart.functions.parse import (
 )
 from paymart.functions.text import clean
 from paymart.operators.ordering import first_per_key
-from paymart.sources.feed import (
-    FEED_ORDER,
-    PRODUCT_IDENTIFYING_FIELDS,
-    PRODUCT_SLOTS,
-    PRODUCT_SOURCE,
-    RECIPIENT_COLUMNS,
-    SCALAR_SOURCE,
-    raw,
-    slot_columns,
-)
+from paymart.sources.columns import DATE, FIELDS, INTEGER, NAMING_A_PRODUCT, SLOTS, TEXT, Field, names_of
+from paymart.sources.feed import FEED_ORDER, raw
 
-DATE_COLUMNS = ["date_of_payment", "payment_publication_date"]
 AMOUNT_COLUMN = "total_amount_of_payment_usdollars"
-INTEGER_COLUMNS = ["number_of_payments", "program_year"]
 
 # Staging columns in stored order, before the load stamp and order columns.
-STAGING_COLUMNS = [
-    "record_id",
-    "dq_flags",
-    "raw_payload",
-    "change_type",
-    *RECIPIENT_COLUMNS,
-    "manufacturer_id",
-    "manufacturer_name",
-    "manufacturer_state",
-    "manufacturer_country",
-    AMOUNT_COLUMN,
-    "date_of_payment",
-    "number_of_payments",
-    "form_of_payment",
-    "nature_of_payment",
-    "dispute_status",
-    "related_product_indicator",
-    "program_year",
-    "payment_publication_date",
-    *slot_columns().keys(),
-]
+STAGING_COLUMNS = ["record_id", "dq_flags", "raw_payload", *[f.name for f in FIELDS if f.name != "record_id"]]
 
 # Row-level quality flags, in the order they are joined into ``dq_flags``.
 FLAG_NAMES = [
@@ -68,16 +38,12 @@ FLAG_NAMES = [
 ]
 
 
-def _source(feed: DataFrame, staging_name: str) -> Column:
-    return raw(feed, SCALAR_SOURCE[staging_name])
-
-
 def record_id(feed: DataFrame) -> Column:
-    return clean(_source(feed, "record_id"))
+    return clean(raw(feed, "record_id"))
 
 
 def amount(feed: DataFrame) -> Column:
-    return parse_number(_source(feed, AMOUNT_COLUMN))
+    return parse_number(raw(feed, AMOUNT_COLUMN))
 
 
 def usable(feed: DataFrame) -> Column:
@@ -85,18 +51,16 @@ def usable(feed: DataFrame) -> Column:
     return record_id(feed).isNotNull() & amount(feed).isNotNull()
 
 
+def _names_a_product(field: Field) -> bool:
+    return field.name.rpartition("_")[0] in NAMING_A_PRODUCT
+
 
 def has_product(feed: DataFrame) -> Column:
     """True when some slot names a product: a name, category, type, NDC or PDI.
 
     A slot holding only the covered indicator is not a product. Never NULL.
     """
-    fields = [
-        clean(raw(feed, PRODUCT_SOURCE[field].format(n=n)))
-        for n in range(1, PRODUCT_SLOTS + 1)
-        for field in PRODUCT_IDENTIFYING_FIELDS
-    ]
-    return F.coalesce(*fields).isNotNull()
+    return F.coalesce(*[clean(raw(feed, f.feed)) for f in SLOTS if _names_a_product(f)]).isNotNull()
 
 
 
@@ -122,37 +86,28 @@ def stage_rows(
     wide projection.
     """
     raw_columns = [c for c in feed.columns if c not in FEED_ORDER]
-    sources = {**SCALAR_SOURCE, **slot_columns()}
     whole = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw_columns])
     cleaned = feed.select(
         *FEED_ORDER,
         (F.col(source_record) if source_record else F.to_json(whole)).alias("_raw_json"),
-        *[clean(raw(feed, source)).alias(f"_c_{name}") for name, source in sources.items()],
+        *[clean(raw(feed, f.feed)).alias(f"_c_{f.name}") for f in FIELDS],
         *[clean(raw(feed, c)).alias(f"_keep_{c}") for c in keep],
     )
-    product_fields = [
-        F.col(f"_c_{field}_{n}")
-        for n in range(1, PRODUCT_SLOTS + 1)
-        for field in PRODUCT_IDENTIFYING_FIELDS
-    ]
+    product_fields = [F.col(f"_c_{f.name}") for f in SLOTS if _names_a_product(f)]
     parsed = cleaned.select(
         *FEED_ORDER,
         "_raw_json",
         *[F.col(f"_keep_{c}") for c in keep],
-        *[
-            F.col(f"_c_{name}").alias(f"_s_{name}")
-            for name in sources
-            if name not in (AMOUNT_COLUMN, *DATE_COLUMNS, *INTEGER_COLUMNS)
-        ],
+        *[F.col(f"_c_{c}").alias(f"_s_{c}") for c in names_of(TEXT)],
         parse_clean_number(F.col(f"_c_{AMOUNT_COLUMN}")).alias(f"_s_{AMOUNT_COLUMN}"),
-        *[parse_clean_number(F.col(f"_c_{c}")).alias(f"_n_{c}") for c in INTEGER_COLUMNS],
-        *[parse_clean_month_day_year(F.col(f"_c_{c}")).alias(f"_s_{c}") for c in DATE_COLUMNS],
+        *[parse_clean_number(F.col(f"_c_{c}")).alias(f"_n_{c}") for c in names_of(INTEGER)],
+        *[parse_clean_month_day_year(F.col(f"_c_{c}")).alias(f"_s_{c}") for c in names_of(DATE)],
         F.col("_c_date_of_payment").alias("_payment_date_text"),
         F.coalesce(*product_fields).isNotNull().alias("_has_product"),
     )
     usable_rows = parsed.where(
         F.col("_s_record_id").isNotNull() & F.col(f"_s_{AMOUNT_COLUMN}").isNotNull()
-    ).select("*", *[truncate_to_long(F.col(f"_n_{c}")).alias(f"_s_{c}") for c in INTEGER_COLUMNS])
+    ).select("*", *[truncate_to_long(F.col(f"_n_{c}")).alias(f"_s_{c}") for c in names_of(INTEGER)])
     rules = [
         F.col("_s_manufacturer_id").isNull(),
         F.col("_s_covered_recipient_profile_id").isNull() & F.col("_s_teaching_hospital_id").isNull(),

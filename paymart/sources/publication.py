@@ -19,36 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paymart.operators.staging import usable
-from paymart.sources.feed import FEED_LINE, PRODUCT_SLOTS, SOURCE_FILE, staging_source_columns
-
-# Headers the publication words differently from the feed; {n} is the number of a product slot.
-PAYER_HEADER = "applicable_manufacturer_or_applicable_gpo_making_payment_{field}"
-LONG_HEADERS = {
-    "number_of_payments_included": "number_of_payments_included_in_total_amount",
-    "form_of_payment_or_transfer": "form_of_payment_or_transfer_of_value",
-    "nature_of_payment_or_transfer": "nature_of_payment_or_transfer_of_value",
-}
-SLOT_HEADERS = {
-    "name_of_product_{n}": "name_of_drug_or_biological_or_device_or_medical_supply_{n}",
-    "product_category_or_area_{n}": "product_category_or_therapeutic_area_{n}",
-    "indicate_product_type_{n}": "indicate_drug_or_biological_or_device_or_medical_supply_{n}",
-    "associated_ndc_{n}": "associated_drug_or_biological_ndc_{n}",
-    "associated_pdi_{n}": "associated_device_or_medical_supply_pdi_{n}",
-}
+from paymart.sources.columns import FIELDS
+from paymart.sources.feed import FEED_LINE, SOURCE_FILE
+
 NEEDED_HEADERS = ["record_id", "total_amount_of_payment_usdollars"]
 # The whole source record as JSON, as staging keeps it for flagged rows.
 SOURCE_RECORD = "source_record"
 RECORDS_AT_ONCE = 1024
 
 
-def publication_headers() -> dict[str, str]:
-    """The publication's header, in lower case, of every feed column that staging uses."""
-    longer = LONG_HEADERS | {f"payer_{f}": PAYER_HEADER.format(field=f) for f in ("id", "name", "state", "country")}
-    for n in range(1, PRODUCT_SLOTS + 1):
-        longer |= {short.format(n=n): long.format(n=n) for short, long in SLOT_HEADERS.items()}
-    return {column: longer.get(column, column) for column in staging_source_columns().values()}
-
-
 def read_landed_files(files: DataFrame) -> DataFrame:
     """All records of ``files`` (file_name, content) in the feed's shape, with their headers.
 
@@ -57,7 +36,7 @@ def read_landed_files(files: DataFrame) -> DataFrame:
     ones occur in ``source_record`` or not at all, ``ragged`` marks another number of fields
     than the header has. Blank lines outside quotes are no records.
     """
-    columns = publication_headers()
+    columns = {f.feed: f.header for f in FIELDS}
     schema = pa.schema(
         [(SOURCE_FILE, pa.string()), (FEED_LINE, pa.int64()), ("header", pa.list_(pa.string()))]
         + [("ragged", pa.bool_()), (SOURCE_RECORD, pa.string())]
@@ -109,7 +88,7 @@ def check_landed_files(lines: DataFrame) -> DataFrame:
         F.count_if("ragged").alias("ragged_count"),
         F.max("header").alias("header"),
     )
-    expected = F.array(*[F.lit(h) for h in sorted(publication_headers().values())])
+    expected = F.array(*[F.lit(h) for h in sorted(f.header for f in FIELDS)])
     needed = F.array(*[F.lit(h) for h in NEEDED_HEADERS])
     return per_file.select(
         "file_name", "record_count", "usable_count", "ragged_count",

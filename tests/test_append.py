@@ -1,21 +1,15 @@
 from paymart.plans.payments import append_staging
 from paymart.plans.warehouse import Warehouse
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, paid
 
 
 def test_append_is_idempotent_and_existing_rows_win(spark, scratch):
     wh = Warehouse(spark, scratch)
-    first = feed(spark, [row(2, CLINICIAN), row(3, HOSPITAL)])
+    first = feed(spark, [paid(2, recipient_city="Kept"), paid(3)])
     counts = append_staging(wh, first)
     assert (counts["offered"], counts["inserted"], counts["ignored"]) == (2, 2, 0)
     assert append_staging(wh, first)["inserted"] == 0
-    later = feed(spark, [
-        row(2, dict(CLINICIAN, recipient_city="Changed"), source_file="feed_b.csv"),
-        row(3, dict(CLINICIAN, record_id="1000000009"), source_file="feed_b.csv"),
-    ])
-    counts = append_staging(wh, later)
+    counts = append_staging(wh, feed(spark, [paid(2, "b.csv", recipient_city="Changed"), paid(4, "b.csv")]))
     assert (counts["inserted"], counts["ignored"]) == (1, 1)
-    staged = {r["record_id"]: r for r in wh.read("staging").collect()}
-    assert len(staged) == 3
-    assert staged[CLINICIAN["record_id"]]["recipient_city"] == CLINICIAN["recipient_city"]
-    assert staged["1000000009"]["_batch"] == 2
+    staged = {r["record_id"]: (r["recipient_city"], r["_batch"]) for r in wh.read("staging").collect()}
+    assert staged == {"2": ("Kept", 1), "3": (None, 1), "4": (None, 2)}

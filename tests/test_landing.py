@@ -1,21 +1,21 @@
 from paymart.plans.landing import land_raw, layer_schema, partition_counts, read_layer
 from paymart.streaming.landing import land_new_files, read_landed
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, paid
 
 
 def two_files(spark):
     return feed(spark, [
-        row(2, dict(CLINICIAN, recipient_state=" tx ", program_year="2025")),
-        row(3, dict(HOSPITAL, recipient_state=None, program_year=None)),
-        row(3, dict(HOSPITAL, recipient_state=None, program_year=None)),
-        row(2, dict(CLINICIAN, recipient_state="NY", program_year="2025.0"), source_file="feed_b.csv"),
+        paid(2, recipient_state=" tx ", program_year="2025"),
+        paid(3),
+        paid(3),
+        paid(2, "b.csv", recipient_state="NY", program_year="2025.0"),
     ])
 
 
 def test_landing_is_append_only_and_skips_landed_files(spark, scratch):
     f = two_files(spark)
     path = f"{scratch}/raw"
-    assert land_raw(f.where("source_file = 'feed_a.csv'"), path) == 3
+    assert land_raw(f.where("source_file = 'a.csv'"), path) == 3
     assert land_raw(f, path) == 1
     assert land_raw(f, path) == 0
     counts = {(r["program_year_key"], r["state_key"]): r["row_count"]
@@ -28,11 +28,11 @@ def test_landing_is_append_only_and_skips_landed_files(spark, scratch):
 def test_streaming_landing_takes_each_file_once(spark, scratch):
     f = two_files(spark)
     source = f"{scratch}/incoming"
-    f.where("source_file = 'feed_a.csv'").coalesce(1).write.parquet(f"{source}/a")
+    f.where("source_file = 'a.csv'").coalesce(1).write.parquet(f"{source}/a")
     layer, checkpoint = f"{scratch}/layer", f"{scratch}/checkpoint"
     land_new_files(spark, f"{source}/*", layer, checkpoint, f.schema)
     land_new_files(spark, f"{source}/*", layer, checkpoint, f.schema)
     assert read_landed(spark, layer, layer_schema(f)).count() == 3
-    f.where("source_file = 'feed_b.csv'").coalesce(1).write.parquet(f"{source}/b")
+    f.where("source_file = 'b.csv'").coalesce(1).write.parquet(f"{source}/b")
     land_new_files(spark, f"{source}/*", layer, checkpoint, f.schema)
     assert read_landed(spark, layer, layer_schema(f)).count() == 4

@@ -1,97 +1,61 @@
 from paymart.operators.model import build_model, manufacturer_key, recipient_key
 from paymart.operators.staging import stage_feed
 from paymart.plans.payments import FEED_STAGING_ORDER
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, paid, to_clinician
 
 
 def model_of(spark, rows):
     return build_model(stage_feed(feed(spark, rows)), FEED_STAGING_ORDER)
 
 
-def test_clinician_and_hospital_build(spark):
-    m = model_of(spark, [row(2, CLINICIAN), row(3, HOSPITAL)])
-    assert m.payment.count() == 2
-    assert m.manufacturer.count() == 2
-    assert m.recipient.count() == 2
-    assert m.payment_product.count() == 1
-    keys = {r["recipient_id"] for r in m.recipient.collect()}
-    assert keys == {"CR-4417", "TH-31"}
-    hospital = m.recipient.where("recipient_id = 'TH-31'").first()
-    assert hospital["teaching_hospital_ccn"] == "009901"
-    assert hospital["recipient_name"] == HOSPITAL["teaching_hospital_name"]
-    assert hospital["recipient_type"] == HOSPITAL["covered_recipient_type"]
-
-
-def test_missing_manufacturer_keys(spark):
+def test_hospitals_and_clinicians_are_recipients_of_their_own_kind(spark):
     rows = [
-        row(2, dict(CLINICIAN, record_id="1", payer_id=None, payer_name="Café  Labs")),
-        row(3, dict(CLINICIAN, record_id="2", payer_id=None, payer_name=None)),
+        to_clinician(2, teaching_hospital_id="7", covered_recipient_first_name="Ada", covered_recipient_last_name="Bly"),
+        to_clinician(3, covered_recipient_profile_id="8", covered_recipient_last_name="Cox"),
+        to_clinician(4, covered_recipient_profile_id="9"),
+        paid(5, teaching_hospital_id="7", teaching_hospital_name="City Ward", teaching_hospital_ccn="001"),
     ]
-    m = model_of(spark, rows)
-    keys = {r["manufacturer_id"]: r["manufacturer_name"] for r in m.manufacturer.collect()}
-    assert keys == {"MISSING-CAFé__LABS": "Café  Labs", "MISSING-MANUFACTURER": "MISSING-MANUFACTURER"}
-
-
-def test_profile_id_wins_over_hospital_id(spark):
-    both = dict(CLINICIAN, teaching_hospital_id="31", teaching_hospital_name="Example General")
-    m = model_of(spark, [row(2, both)])
-    r = m.recipient.first()
-    assert r["recipient_id"] == "CR-4417"
-    assert r["recipient_name"] == "Imre Testperson"
+    found = model_of(spark, rows).recipient.collect()
+    assert {r["recipient_id"]: (r["recipient_name"], r["teaching_hospital_ccn"]) for r in found} == {
+        "CR-7": ("Ada Bly", None), "CR-8": ("Cox", None), "CR-9": (None, None), "TH-7": ("City Ward", "001")
+    }
 
 
-def test_recipient_name_parts(spark):
-    rows = [
-        row(2, dict(CLINICIAN, record_id="1", covered_recipient_profile_id="1", covered_recipient_first_name=None)),
-        row(3, dict(CLINICIAN, record_id="2", covered_recipient_profile_id="2",
-                    covered_recipient_first_name=None, covered_recipient_last_name=None)),
-    ]
-    names = {r["recipient_id"]: r["recipient_name"] for r in model_of(spark, rows).recipient.collect()}
-    assert names == {"CR-1": "Testperson", "CR-2": None}
+def test_payers_without_an_id_are_told_apart_by_name(spark):
+    payers = model_of(spark, [paid(2, payer_name="Café  Labs"), paid(3), to_clinician(4)]).manufacturer.collect()
+    assert {r["manufacturer_id"]: r["manufacturer_name"] for r in payers} == {
+        "MISSING-CAFé__LABS": "Café  Labs", "MISSING-MANUFACTURER": "MISSING-MANUFACTURER", "m1": "m1"
+    }
 
 
 def test_constraints_split_rows(spark):
     years = ["2012", "2013", "2030", "2031", None]
-    rows = [row(i + 2, dict(CLINICIAN, record_id=str(i), program_year=y)) for i, y in enumerate(years)]
-    rows.append(row(20, dict(CLINICIAN, record_id="neg-count", number_of_payments_included="-1")))
-    rows.append(row(21, dict(CLINICIAN, record_id="neg-amount", total_amount_of_payment_usdollars="-5")))
+    rows = [to_clinician(i, program_year=year, name_of_product_1="Gel") for i, year in enumerate(years)]
+    rows += [to_clinician(5, number_of_payments_included="-1"), to_clinician(6, total_amount_of_payment_usdollars="-5")]
     m = model_of(spark, rows)
-    rejected = {r["record_id"]: (r["amount_invalid"], r["count_invalid"], r["year_invalid"])
-                for r in m.payment_rejected.collect()}
+    rejected = {r["record_id"]: (r["amount_invalid"], r["count_invalid"], r["year_invalid"]) for r in m.payment_rejected.collect()}
     assert rejected == {
-        "0": (False, False, True),
-        "3": (False, False, True),
-        "neg-count": (False, True, False),
-        "neg-amount": (True, False, False),
+        "0": (False, False, True), "3": (False, False, True), "5": (False, True, False), "6": (True, False, False)
     }
     assert {r["record_id"] for r in m.payment.collect()} == {"1", "2", "4"}
-    assert m.payment.count() + m.payment_rejected.count() == len(rows)
     assert m.payment_product.count() == 3
 
 
 def test_slots_keep_their_gaps(spark):
-    values = dict(CLINICIAN)
-    for field in ("name_of_product_1", "product_category_or_area_1", "indicate_product_type_1", "associated_ndc_1"):
-        values[field] = None
-    values["covered_or_noncovered_indicator_1"] = "Covered"
-    values["name_of_product_2"] = "Second"
-    values["associated_ndc_5"] = "0000-0000-05"
-    m = model_of(spark, [row(2, values)])
-    assert sorted(r["product_number"] for r in m.payment_product.collect()) == [2, 5]
+    record = paid(2, covered_or_noncovered_indicator_1="Covered", name_of_product_2="Gel", associated_ndc_5="0-1")
+    assert sorted(r["product_number"] for r in model_of(spark, [record]).payment_product.collect()) == [2, 5]
 
 
 def test_product_ids_slot_by_slot_in_staging_order(spark):
-    rows = []
-    for i in range(6):
-        values = dict(CLINICIAN, record_id=f"r{i}", name_of_product_2="B" if i % 2 else None)
-        rows.append(row(10 - i, values, source_file="feed_b.csv" if i < 3 else "feed_a.csv"))
-    m = model_of(spark, rows)
-    got = [(r["payment_product_id"], r["record_id"], r["product_number"])
-           for r in m.payment_product.orderBy("payment_product_id").collect()]
-    staging_order = ["r5", "r4", "r3", "r2", "r1", "r0"]
-    expected = [(r, 1) for r in staging_order] + [(r, 2) for r in staging_order if int(r[1]) % 2]
-    assert [(g[1], g[2]) for g in got] == expected
-    assert [g[0] for g in got] == list(range(1, len(expected) + 1))
+    # Files come in name order, then lines; the second slot follows after all first ones.
+    rows = [
+        paid(9, "b.csv", name_of_product_1="x"), paid(3, "b.csv", name_of_product_1="x", name_of_product_2="y"),
+        paid(8, "a.csv", name_of_product_2="y"), paid(5, "a.csv", name_of_product_1="x"),
+    ]
+    products = model_of(spark, rows).payment_product.orderBy("payment_product_id").collect()
+    assert [tuple(r[c] for c in ("payment_product_id", "record_id", "product_number")) for r in products] == [
+        (1, "5", 1), (2, "3", 1), (3, "9", 1), (4, "8", 2), (5, "3", 2)
+    ]
 
 
 def test_key_expressions_are_null_safe(spark):

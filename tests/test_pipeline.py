@@ -5,14 +5,14 @@ from paymart.operators.quality import QualityGateError
 from paymart.plans.export import export_csv, export_lines, read_csv_export
 from paymart.plans.payments import rebuild_from_staging, run_payments
 from paymart.plans.warehouse import Warehouse
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, to_clinician
 
 
 def clean_feed(spark):
     return feed(spark, [
-        row(2, dict(CLINICIAN, recipient_state="TX")),
-        row(3, dict(HOSPITAL, recipient_state="NY")),
-        row(4, dict(CLINICIAN, record_id="1000000003", recipient_state="CA")),
+        to_clinician(2, recipient_state="TX"),
+        to_clinician(3, recipient_state="NY"),
+        to_clinician(4, recipient_state="CA"),
     ])
 
 
@@ -30,7 +30,7 @@ def test_clean_run_passes_every_gate_and_publishes(spark, scratch):
 
 def test_negative_amount_stops_at_the_staging_gate(spark, scratch):
     wh = Warehouse(spark, scratch)
-    bad = feed(spark, [row(2, dict(CLINICIAN, recipient_state="TX", total_amount_of_payment_usdollars="-5.00"))])
+    bad = feed(spark, [to_clinician(2, recipient_state="TX", total_amount_of_payment_usdollars="-5.00")])
     with pytest.raises(QualityGateError, match="amount"):
         run_payments(bad, wh, ["TX"], 10)
     assert wh.read("payment") is None

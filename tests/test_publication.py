@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from paymart.functions.money import percent_of_unrounded
+from paymart.functions.money import amount_sums, join_parts, percent_of_unrounded
 from paymart.operators.analytics import top_products_of
 from paymart.plans.export import export_csv, read_csv_export
 from paymart.plans.payments import run_payments
@@ -20,7 +20,7 @@ def test_clean_publication_with_other_headers_passes_all_gates(spark, scratch):
     (Path(scratch) / "year.csv").write_text(
         "Record_ID,Paying_Company_Id,Paying_Company,Kind_Of_Payment,Product_A,Recipient_State,source_file,"
         "Covered_Recipient_Profile_Id,Total_Amount_Of_Payment_USDollars,Date_Of_Payment,Program_Year\n"
-        '1,77,"Invented, Inc",Grant,Nullazol,TX,x,501,10.50,01/31/2025,2025\n'
+        '1,77,"Invented, Inc",Grant,Gel,TX,x,501,10.50,01/31/2025,2025\n'
         "2,77,Invented,Gift,,NY,x,502,20,02/01/2025,2025\n"
     )
     landed = read_feed_csv(spark, f"{scratch}/year.csv", headers=HEADERS)
@@ -30,7 +30,7 @@ def test_clean_publication_with_other_headers_passes_all_gates(spark, scratch):
     assert {c["layer"] for c in result.checks} >= {"staging", "final", "analysis"}
     payments = {r["record_id"]: r for r in wh.read("payment").collect()}
     assert payments["1"]["manufacturer_id"] == "77" and payments["2"]["nature_of_payment"] == "Gift"
-    assert wh.read("payment_product").first()["product_name"] == "Nullazol"
+    assert wh.read("payment_product").first()["product_name"] == "Gel"
 
 
 def test_export_keeps_outer_spaces(spark, scratch):
@@ -39,13 +39,13 @@ def test_export_keeps_outer_spaces(spark, scratch):
 
 
 def test_share_is_not_rounded(spark):
-    money = "decimal(38,6)"
-    share = spark.range(1).select(percent_of_unrounded(F.lit(1).cast(money), F.lit(3).cast(money))).first()[0]
+    one, three = (join_parts(amount_sums(spark.range(n), [], F.lit(1.0)), []).select("_total").scalar() for n in (1, 3))
+    share = spark.range(1).select(percent_of_unrounded(one, three)).first()[0]
     assert share == pytest.approx(100 / 3, abs=1e-12)
 
 
 def test_product_in_two_slots_counts_once_and_adds_twice(spark):
-    rows = [("1", "Nullazol", "Drug", 10.0), ("1", "Nullazol", "Drug", 10.0), ("2", "Nullazol", "Drug", 5.0), ("3", None, "Drug", 9.0)]
+    rows = [("1", "Gel", "Drug", 10.0), ("1", "Gel", "Drug", 10.0), ("2", "Gel", "Drug", 5.0), ("3", None, "Drug", 9.0)]
     frame = spark.createDataFrame(rows, "record_id string, product_name string, product_type string, payment_amount double")
     top = top_products_of(frame).collect()
     assert [(r["payment_count"], r["total_associated_amount"]) for r in top] == [(2, 25.0)]

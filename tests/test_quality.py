@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from paymart.operators import quality
 from paymart.operators.staging import stage_feed
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, to_clinician
 
 
 def report_dict(df):
@@ -11,8 +11,7 @@ def report_dict(df):
 
 
 def test_clean_staging_passes_every_check(spark):
-    staging = stage_feed(feed(spark, [row(2, dict(CLINICIAN, recipient_state="TX")),
-                                      row(3, dict(HOSPITAL, recipient_state="NY"))]))
+    staging = stage_feed(feed(spark, [to_clinician(2, recipient_state="TX"), to_clinician(3, recipient_state="NY")]))
     rep = report_dict(quality.staging_checks(staging, ["tx", "NY"]))
     assert len(rep) == 7
     assert all(r["passed"] for r in rep.values())
@@ -21,8 +20,8 @@ def test_clean_staging_passes_every_check(spark):
 
 def test_staging_checks_fail_on_corrupted_rows(spark):
     staging = stage_feed(feed(spark, [
-        row(2, dict(CLINICIAN, recipient_state="tx", total_amount_of_payment_usdollars="-5.00")),
-        row(3, dict(HOSPITAL, recipient_state="TX", payer_id=None)),
+        to_clinician(2, recipient_state="tx", total_amount_of_payment_usdollars="-5.00"),
+        to_clinician(3, recipient_state="TX", payer_id=None),
     ]))
     duplicated = staging.unionByName(staging.limit(1))
     rep = report_dict(quality.staging_checks(duplicated, ["TX"]))

@@ -5,13 +5,11 @@ from paymart.operators.model import build_model
 from paymart.plans.payments import FEED_STAGING_ORDER, MODEL_TABLES, stage_whole_feed
 from paymart.plans.refresh import apply_refresh
 from paymart.plans.warehouse import Warehouse, new_version
-from tests.feed_rows import CLINICIAN, feed, row
-
-AMOUNT = "total_amount_of_payment_usdollars"
+from tests.feed_rows import AMOUNT, feed, to_clinician
 
 
 def payment(line, record_id, amount, change="NEW", **other):
-    return row(line, CLINICIAN | {"record_id": record_id, AMOUNT: amount, "change_type": change} | other)
+    return to_clinician(line, record_id=record_id, change_type=change, **{AMOUNT: amount, "name_of_product_1": "Gel"} | other)
 
 
 def stored_and_refresh(spark):

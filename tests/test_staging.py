@@ -1,100 +1,66 @@
 import json
+from datetime import date
 
 from paymart.operators.staging import load_counts, stage_feed, stage_rows
 from paymart.sources.feed import column_mapping
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import AMOUNT, feed, paid, to_clinician
 
 
-def staged_by_id(df):
-    return {r["record_id"]: r for r in df.collect()}
-
-
-def test_clinician_is_typed_and_clean(spark):
-    rows = staged_by_id(stage_rows(feed(spark, [row(2, CLINICIAN)])))
-    r = rows[CLINICIAN["record_id"]]
-    assert r["total_amount_of_payment_usdollars"] == 640.25
-    assert str(r["date_of_payment"]) == "2025-11-18"
-    assert str(r["payment_publication_date"]) == "2026-06-30"
-    assert r["number_of_payments"] == 3 and r["program_year"] == 2025
-    assert r["manufacturer_id"] == CLINICIAN["payer_id"]
-    assert r["manufacturer_name"] == CLINICIAN["payer_name"]
-    assert r["product_name_1"] == "Nullazol"
-    assert r["dq_flags"] is None and r["raw_payload"] is None
+def test_values_are_typed_and_clean(spark):
+    record = to_clinician(
+        2, total_amount_of_payment_usdollars=" 1.5e2 ", date_of_payment="3/9/2025", number_of_payments_included="4.0",
+        payer_name="\tAcme ", recipient_city=" ", name_of_product_5="Gel",
+    )
+    got = stage_rows(feed(spark, [record])).first().asDict()
+    want = {
+        AMOUNT: 150.0, "date_of_payment": date(2025, 3, 9), "number_of_payments": 4, "program_year": 2025,
+        "manufacturer_name": "Acme", "recipient_city": None, "product_name_5": "Gel", "dq_flags": None, "raw_payload": None,
+    }
+    assert {c: got[c] for c in want} == want
 
 
-def test_missing_payer_is_flagged_with_payload(spark):
-    values = dict(CLINICIAN, payer_id="  ")
-    r = stage_rows(feed(spark, [row(2, values)])).first()
-    assert r["dq_flags"] == "missing_manufacturer_id"
-    payload = json.loads(r["raw_payload"])
-    assert payload["record_id"] == CLINICIAN["record_id"]
-    assert payload["payer_id"] == "  "
-    assert payload["associated_pdi_1"] == ""
-    assert "source_file" not in payload and "feed_line" not in payload
+def test_a_flagged_row_keeps_its_source_record(spark):
+    staged = stage_rows(feed(spark, [to_clinician(2, payer_id="  ")])).first()
+    assert staged["dq_flags"] == "missing_manufacturer_id"
+    payload = json.loads(staged["raw_payload"])
+    assert (payload["record_id"], payload["payer_id"], payload["associated_pdi_1"]) == ("2", "  ", "")
+    assert not {"source_file", "feed_line"} & set(payload)
 
 
 def test_all_five_flags_in_order(spark):
-    values = dict(
-        CLINICIAN,
-        payer_id=None,
-        covered_recipient_profile_id=None,
-        date_of_payment="2025-05-01",
-        total_amount_of_payment_usdollars="-5.00",
-        related_product_indicator="YES",
-        name_of_product_1=None,
-        product_category_or_area_1=None,
-        indicate_product_type_1=None,
-        associated_ndc_1=None,
-    )
-    r = stage_rows(feed(spark, [row(2, values)])).first()
-    assert r["dq_flags"] == (
+    record = paid(2, total_amount_of_payment_usdollars="-1", date_of_payment="soon", related_product_indicator="YES")
+    assert stage_rows(feed(spark, [record])).first()["dq_flags"] == (
         "missing_manufacturer_id,unbuildable_recipient,unparsed_payment_date,"
         "negative_amount,product_indicator_without_product"
     )
 
 
 def test_blank_id_or_amount_drops_the_row(spark):
-    rows = [
-        row(2, {"record_id": " ", "total_amount_of_payment_usdollars": "10"}),
-        row(3, {"record_id": "55", "total_amount_of_payment_usdollars": "n/a"}),
-        row(4, {"record_id": "56", "total_amount_of_payment_usdollars": "0.00"}),
-    ]
-    staged = stage_rows(feed(spark, rows)).collect()
-    assert [r["record_id"] for r in staged] == ["56"]
+    rows = [paid(2, record_id=" "), paid(3, total_amount_of_payment_usdollars="n/a"), paid(4, total_amount_of_payment_usdollars="0.00")]
+    assert [r["record_id"] for r in stage_rows(feed(spark, rows)).collect()] == ["4"]
 
 
 def test_first_usable_copy_wins_whole(spark):
     rows = [
-        row(2, dict(CLINICIAN, total_amount_of_payment_usdollars="")),
-        row(3, dict(CLINICIAN, recipient_city="Second", covered_recipient_specialty_1=None)),
-        row(4, dict(CLINICIAN, recipient_city="Third")),
-        row(5, dict(CLINICIAN, recipient_city="Third")),
+        paid(2, record_id="r", total_amount_of_payment_usdollars="", recipient_city="unusable"),
+        paid(3, record_id="r", recipient_city="first"),
+        paid(4, record_id="r", recipient_city="later", change_type="NEW"),
+        paid(4, record_id="r", recipient_city="later", change_type="NEW"),
     ]
     staged = stage_feed(feed(spark, rows).repartition(3)).collect()
-    assert len(staged) == 1
-    assert staged[0]["recipient_city"] == "Second"
-    assert staged[0]["covered_recipient_specialty_1"] is None
+    assert [(r["recipient_city"], r["change_type"]) for r in staged] == [("first", None)]
 
 
 def test_load_counts(spark):
-    rows = [
-        row(2, CLINICIAN),
-        row(3, CLINICIAN),
-        row(4, HOSPITAL),
-        row(5, {"record_id": "", "total_amount_of_payment_usdollars": "1"}),
-    ]
-    r = load_counts(feed(spark, rows)).first()
-    assert (r["rows_read"], r["offered"], r["skipped"], r["inserted"]) == (4, 3, 1, 2)
+    counts = load_counts(feed(spark, [paid(2), paid(2), paid(3), paid(4, record_id="")])).first()
+    assert (counts["rows_read"], counts["offered"], counts["skipped"], counts["inserted"]) == (4, 3, 1, 2)
 
 
 def test_column_mapping_copies_values_unchanged(spark):
-    f = feed(spark, [row(2, dict(CLINICIAN, payer_name="  Sample  "))])
-    r = column_mapping(f).first()
-    assert r["manufacturer_name"] == "  Sample  "
-    assert r["product_type_1"] == "Drug"
-    assert len(column_mapping(f).columns) == 60
+    mapped = column_mapping(feed(spark, [paid(2, payer_name="  Acme  ", indicate_product_type_1="Drug")]))
+    assert mapped.select("manufacturer_name", "product_type_1").first()[:] == ("  Acme  ", "Drug")
+    assert len(mapped.columns) == 60
 
 
 def test_absent_mapped_column_reads_as_null(spark):
-    f = feed(spark, [row(2, CLINICIAN)]).drop("payer_state")
-    assert stage_rows(f).first()["manufacturer_state"] is None
+    assert stage_rows(feed(spark, [paid(2)]).drop("payer_state")).first()["manufacturer_state"] is None

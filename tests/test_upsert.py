@@ -1,37 +1,30 @@
 from paymart.operators.model import latest_manufacturers, latest_recipients, upsert_dimension
 from paymart.plans.payments import FEED_STAGING_ORDER, stage_whole_feed
-from tests.feed_rows import CLINICIAN, HOSPITAL, feed, row
+from tests.feed_rows import feed, paid, to_clinician
+
+
+def latest(spark, rows):
+    return latest_recipients(stage_whole_feed(feed(spark, rows)), FEED_STAGING_ORDER)
 
 
 def test_refresh_replaces_whole_rows_and_adds_new_keys(spark):
-    base = feed(spark, [
-        row(2, dict(CLINICIAN, record_id="1", recipient_city="First")),
-        row(3, dict(CLINICIAN, record_id="2", recipient_city="Later", covered_recipient_specialty_1=None)),
-        row(4, dict(HOSPITAL, record_id="3")),
-    ])
-    refresh = feed(spark, [
-        row(9, dict(CLINICIAN, record_id="4", recipient_city="Refreshed", payer_name=None)),
-        row(5, dict(CLINICIAN, record_id="5", covered_recipient_profile_id="200002")),
+    stored = latest(spark, [
+        to_clinician(2, recipient_city="Old", covered_recipient_specialty_1="Dentist"),
+        to_clinician(3, recipient_city="Later"),
+        paid(4, teaching_hospital_id="1", recipient_city="Kept"),
     ])
-    stored = latest_recipients(stage_whole_feed(base), FEED_STAGING_ORDER)
-    stored_rows = {r["recipient_id"]: r for r in stored.collect()}
-    assert stored_rows["CR-4417"]["recipient_city"] == "Later"
-    assert stored_rows["CR-4417"]["primary_specialty"] is None
-    updated = upsert_dimension(
-        stored, latest_recipients(stage_whole_feed(refresh), FEED_STAGING_ORDER), "recipient_id"
-    )
-    rows = {r["recipient_id"]: r for r in updated.collect()}
-    assert set(rows) == {"CR-4417", "TH-31", "CR-200002"}
-    assert rows["CR-4417"]["recipient_city"] == "Refreshed"
-    assert rows["CR-4417"]["primary_specialty"] == CLINICIAN["covered_recipient_specialty_1"]
-    assert rows["TH-31"]["recipient_name"] == HOSPITAL["teaching_hospital_name"]
+    refresh = latest(spark, [to_clinician(9, covered_recipient_specialty_1="Surgeon"), to_clinician(5, covered_recipient_profile_id="8")])
+
+    def rows(df):
+        return {r["recipient_id"]: (r["recipient_city"], r["primary_specialty"]) for r in df.collect()}
+
+    assert rows(stored) == {"CR-7": ("Later", None), "TH-1": ("Kept", None)}
+    assert rows(upsert_dimension(stored, refresh, "recipient_id")) == {
+        "CR-7": (None, "Surgeon"), "CR-8": (None, None), "TH-1": ("Kept", None)
+    }
 
 
 def test_latest_manufacturer_takes_last_row_whole(spark):
-    rows = feed(spark, [
-        row(2, dict(CLINICIAN, record_id="1", payer_name="Old Name", payer_state="MN")),
-        row(3, dict(CLINICIAN, record_id="2", payer_name="  New Name ", payer_state=None)),
-    ])
-    dim = {r["manufacturer_id"]: r for r in latest_manufacturers(stage_whole_feed(rows), FEED_STAGING_ORDER).collect()}
-    assert dim[CLINICIAN["payer_id"]]["manufacturer_name"] == "New Name"
-    assert dim[CLINICIAN["payer_id"]]["manufacturer_state"] is None
+    rows = feed(spark, [to_clinician(2, payer_name="Old", payer_state="MN"), to_clinician(3, payer_name="  New ")])
+    payers = latest_manufacturers(stage_whole_feed(rows), FEED_STAGING_ORDER).collect()
+    assert [(r["manufacturer_id"], r["manufacturer_name"], r["manufacturer_state"]) for r in payers] == [("m1", "New", None)]

@@ -32,6 +32,14 @@ def without(columns: Iterable[str], made: Iterable[str]) -> list[str]:
     return [c for c in columns if c.lower() not in taken]
 
 
+def unused(columns: Iterable[str], name: str) -> str:
+    """``name``, or a longer one if a column has it: for a column that an operator adds for itself."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name = f"{name}_"
+    return name
+
+
 def join_spread(left: DataFrame, right: DataFrame, key: str, spread: Column, lanes: int = 8) -> DataFrame:
     """Left join on ``key`` where one key may hold a large share of ``left``'s rows.
 

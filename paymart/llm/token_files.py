@@ -29,8 +29,6 @@ BLOCK_IDS = 1 << 20
 # A pair is replaced while it occurs at least so often: a rule costs two symbols and a length.
 LEAST_COUNT = 8
 MOST_SYMBOLS = 1 << 16
-# Rounds end when one shortens the sequence by less than this share.
-LEAST_GAIN = 0.02
 
 
 def _cell(pairs: np.ndarray) -> np.ndarray:
@@ -84,6 +82,7 @@ def alphabet_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
     """The grammar of one block of ids: alphabet, rules (pairs), lengths, sequence.
 
+    Rounds go on until no pair occurs ``LEAST_COUNT`` times or symbols run out.
     With 65,536 distinct ids or more, the block keeps them plain, without rules.
     """
     alphabet, seq = alphabet_of(ids)
@@ -92,7 +91,7 @@ def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
         return {"alphabet": none, "rules": none, "lengths": none, "sequence": ids}
     seq, rules, lengths = seq.astype(np.uint16), [none], np.ones(len(alphabet), np.uint32)
     before = np.inf
-    while 2 <= len(seq) < (1 - LEAST_GAIN) * before and len(lengths) < MOST_SYMBOLS:
+    while 2 <= len(seq) < before and len(lengths) < MOST_SYMBOLS:
         before = len(seq)
         seq, new = replace_pairs(seq, len(lengths))
         rules.append(new)

@@ -100,7 +100,7 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class ChunkEncoder:
-    """Token ids of whole texts by a ``tokenizers`` JSON definition, without special tokens.
+    """Token ids of whole texts by a ``tokenizers`` JSON definition; no special tokens are added.
 
     The library's own normalizer, pre-tokenizer and model do the work. For the commonest
     chunks, whose normal form and split are plain, only its model is called.
@@ -110,7 +110,9 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # A special token's string in a text is that token, as the library has it.
+        self.special = "|".join(re.escape(t.content) for t in added) or "\\x00{2}"
         self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.lowers = self.tokenizer.normalizer is not None
         # A tokenizer that drops white space has no token for it.
@@ -161,9 +163,15 @@ class ChunkEncoder:
     def _chunks(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Texts cut at white space wherever no token can cross the cut, and the rows left whole."""
         if self.drops_space:
-            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), np.zeros(0, int)
+            # Combining marks can depend on the letter's case.
+            whole = pc.match_substring_regex(texts, rf"\pM|(?i:{self.special})")
+            texts = pc.if_else(whole, "", texts)
+            # Fewer distinct chunks: case doesn't count, and a sign after a letter is a piece of its own.
+            texts = pc.replace_substring(pc.ascii_lower(texts) if self.lowers else texts, "\n", " ")
+            texts = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2")
+            return pc.split_pattern(texts, " "), np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         # Runs of white space are tokens of their own: such texts are encoded whole.
-        runs = pc.match_substring_regex(texts, f"{SPACE}{SPACE}|{SPACE}$|\\x00")
+        runs = pc.match_substring_regex(texts, f"{SPACE}{SPACE}|{SPACE}$|\\x00|(?i:{self.special})")
         marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n")
         rows = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
         return pc.split_pattern(pc.if_else(runs, "", marked), "\x00"), rows

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from paymart.llm.tables import stored, without
+from paymart.llm.tables import stored, unused, without
 from paymart.llm.tokens import groups, ragged
 
 SIZES = (3, 4, 5, 6)
@@ -91,45 +91,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
+def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-gram buckets of each text, the share of each in the text's average, and how many a text has."""
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    sizes = pc.binary_length(lower).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    buckets, per_word, starts = subwords(np.frombuffer(("\n".join(lower.to_pylist()) + "\n").encode(), np.uint8))
+    word_text = np.searchsorted(np.cumsum(sizes), starts, "right")
+    words = np.bincount(word_text, minlength=len(sizes))
+    share = 1 / (np.maximum(per_word, 1) * np.maximum(words, LEAST_WORDS)[word_text])
+    places, where = np.unique(np.repeat(word_text, per_word) * BUCKETS + buckets, return_inverse=True)
+    shares = np.bincount(where, np.repeat(share, per_word), len(places)).astype(np.float32)
+    return (places % BUCKETS).astype(np.int32), shares, np.bincount(places // BUCKETS, minlength=len(sizes))
+
+
 def train(
-    texts: list[str],
+    grams: np.ndarray,
+    shares: np.ndarray,
+    counts: np.ndarray,
     labels: np.ndarray,
     odds_shift: float = 0.0,
     epochs: int = 12,
     batch: int = 128,
     seed: int = 7,
 ) -> ToxicityModel:
-    """Train n-gram vectors and the softmax together on whole texts, with Adam.
+    """Train n-gram vectors and the softmax together, with Adam.
 
-    ``odds_shift`` is added to the bias: the log odds of label 1 among all texts less those
-    in the sample. Labels that all agree give a model that knows only their share.
+    Text i has ``counts[i]`` of the ``grams`` and their ``shares`` in its average, as
+    ``text_grams`` gives them. ``odds_shift`` is added to the bias: the log odds of label 1
+    among all texts less those in the sample. Labels that all agree give a model that knows
+    only their share.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
+    weights = np.zeros(BUCKETS, np.float32)
     if len(set(labels.tolist())) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    # Distinct words of the sample with their n-grams, and each text as counts of words.
-    split = [pc.utf8_lower(pa.array([t]))[0].as_py().encode() for t in texts]
-    vocabulary: dict[bytes, int] = {}
-    rows = []
-    for text in split:
-        found = [vocabulary.setdefault(w, len(vocabulary)) for w in _words(text)]
-        word, times = np.unique(np.array(found, np.int64), return_counts=True)
-        rows.append((word, (times / max(len(found), LEAST_WORDS)).astype(np.float32)))
-    grams, per_word, _ = subwords(np.frombuffer(b"\n".join(vocabulary) + b"\n", np.uint8))
-    begin = np.cumsum(per_word) - per_word
-    present = np.zeros((2, BUCKETS))
-    for (word, _), label in zip(rows, labels):
-        present[label, np.unique(grams[ragged(begin[word], per_word[word])])] += 1
-    telling = _chi_square(present, np.bincount(labels, minlength=2)) >= LEAST_CHI
-    active = telling[grams]
-    inverse_size = (1 / np.maximum(per_word, 1)).astype(np.float32)
-    per_word = np.diff(np.append(0, np.cumsum(active))[np.append(begin, len(grams))])
-    grams, begin = grams[active], np.cumsum(per_word) - per_word
-    # Words without such n-grams only count in the average.
-    rows = [(word[has], part[has]) for word, part in rows for has in [per_word[word] > 0]]
+        return ToxicityModel(weights, float(np.log(share / (1 - share))))
+    known, grams = np.unique(grams, return_inverse=True)
+    begin = np.cumsum(counts) - counts
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    vectors[~telling] = 0
+    vectors = rng.normal(0, 0.01, (len(known), DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.log(np.array([1 - share, share], np.float32))
     state = {name: [np.zeros_like(p), np.zeros_like(p)] for name, p in (("v", vectors), ("s", softmax), ("b", bias))}
@@ -143,42 +142,26 @@ def train(
         parameter[at] -= rate * hat[0] / (np.sqrt(hat[1]) + 1e-8)
 
     for epoch in range(epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(len(labels))
         rate = 0.02 * (1 - epoch / epochs)
         for low in range(0, len(order), batch):
             step += 1
             chosen = order[low : low + batch]
-            size = np.array([len(rows[i][0]) for i in chosen])
-            word = np.concatenate([rows[i][0] for i in chosen])
-            part = np.concatenate([rows[i][1] for i in chosen])
-            text = np.repeat(np.arange(len(chosen)), size)
-            used, where = np.unique(word, return_inverse=True)
-            own = per_word[used]
-            gram = grams[ragged(begin[used], own)]
-            gram_word = np.repeat(np.arange(len(used)), own)
-            inverse = inverse_size[used]
-            means = _sum(vectors[gram], gram_word, len(used)) * inverse[:, None]
-            average = _sum(means[where] * part[:, None], text, len(chosen)) * SCALE
+            own = ragged(begin[chosen], counts[chosen])
+            text = np.repeat(np.arange(len(chosen)), counts[chosen])
+            average = _sum(vectors[grams[own]] * shares[own][:, None], text, len(chosen)) * SCALE
             logits = average @ softmax + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = odds / odds.sum(axis=1, keepdims=True)
             error[np.arange(len(chosen)), labels[chosen]] -= 1
             error /= len(chosen)
             back = (error @ softmax.T) * SCALE
-            word_back = _sum(back[text] * part[:, None], where, len(used)) * inverse[:, None]
-            touched, place = np.unique(gram, return_inverse=True)
-            adam("v", vectors, touched, _sum(word_back[gram_word], place, len(touched)), rate)
+            touched, place = np.unique(grams[own], return_inverse=True)
+            adam("v", vectors, touched, _sum(back[text] * shares[own][:, None], place, len(touched)), rate)
             adam("s", softmax, slice(None), average.T @ error, rate)
             adam("b", bias, slice(None), error.sum(axis=0), rate)
-    weights = vectors @ (softmax[:, 1] - softmax[:, 0]) * SCALE
-    return ToxicityModel(weights.astype(np.float32), float(bias[1] - bias[0] + odds_shift))
-
-
-def _chi_square(present: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """How far presence and label depend on each other, for the texts of either label that have an n-gram."""
-    total, n = present.sum(axis=0), texts.sum()
-    gap = present[1] * texts[0] - present[0] * texts[1]
-    return n * gap**2 / np.maximum(total * (n - total) * texts[0] * texts[1], 1)
+    weights[known] = vectors @ (softmax[:, 1] - softmax[:, 0]) * SCALE
+    return ToxicityModel(weights, float(bias[1] - bias[0] + odds_shift))
 
 
 def _sum(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
@@ -186,12 +169,31 @@ def _sum(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(group, column, n) for column in values.T], axis=1).astype(np.float32)
 
 
-def _words(text: bytes) -> list[bytes]:
-    """The words that ``subwords`` finds."""
-    return text.translate(_LETTERS).split()
-
+def _telling_grams(texts: DataFrame) -> np.ndarray:
+    """N-gram buckets whose presence in a text goes with its label, by chi-square."""
+    schema = pa.schema([("gram", pa.int32()), ("clean", pa.int64()), ("toxic", pa.int64())])
 
-_LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for start, stop in groups(batch.column("text"), 1 << 20):
+                rows = batch.slice(start, stop - start)
+                grams, _, counts = text_grams(rows.column("text"))
+                np.add.at(found, (np.repeat(rows.column("label").to_numpy(), counts), grams), 1)
+        at = np.flatnonzero(found.any(axis=0))
+        for start in range(0, len(at), 1 << 16):
+            part = at[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, found[:, part])], schema=schema)
+
+    sizes = dict(texts.groupBy("label").count().collect())
+    clean, toxic = float(sizes.get(0, 0)), float(sizes.get(1, 0))
+    n = clean + toxic
+    total = F.col("clean") + F.col("toxic")
+    gap = F.col("toxic") * clean - F.col("clean") * toxic
+    chi = F.lit(n) * gap * gap / F.greatest(total * (F.lit(n) - total) * clean * toxic, F.lit(1.0))
+    sums = texts.mapInArrow(present, from_arrow_schema(schema)).groupBy("gram")
+    sums = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return np.sort(sums.where(chi >= LEAST_CHI).select("gram").toArrow()["gram"].to_numpy())
 
 
 def fit_toxicity(
@@ -200,7 +202,8 @@ def fit_toxicity(
     """Train on at most ``sample`` distinct texts of each label, chosen by a hash of the text.
 
     ``marks`` has the labels of documents by ``key``. Null texts and labels other than 0 and 1
-    aren't used; no rows give even odds.
+    aren't used; no rows give even odds. Tasks turn the texts into n-grams, so the driver
+    holds the telling n-grams of the sample and no texts.
     """
     rows = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(text).alias("order"), F.col(text).alias("text")
@@ -210,13 +213,34 @@ def fit_toxicity(
     hashes = rows.select("key", "order").join(marks, "key").groupBy("label", "order").agg(F.count("*").alias("n"))
     hashes = stored(hashes, "labelled-hashes")
     clean, toxic = (hashes.where(F.col("label") == v).orderBy("order").limit(sample).drop("n") for v in (0, 1))
-    found = rows.join(F.broadcast(clean.union(toxic)), "order").select("label", "order", "text").distinct().toArrow()
-    found = found.sort_by([(name, "ascending") for name in ("label", "order", "text")])
-    texts, labels = found["text"].to_pylist(), found["label"].to_numpy().astype(np.int64)
+    found = rows.join(F.broadcast(clean.union(toxic)), "order").select("label", "order", "text").distinct()
+    found = stored(found.withColumn("tie", F.md5("text")), "labelled-texts")
+    telling = _telling_grams(found)
+    schema = pa.schema(
+        [("label", pa.int32()), ("order", pa.int64()), ("tie", pa.string()), ("grams", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]
+    )
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in groups(batch.column("text"), 1 << 20):
+                part = batch.slice(start, stop - start)
+                grams, shares, counts = text_grams(part.column("text"))
+                stays = np.isin(grams, telling)
+                text_of = np.repeat(np.arange(len(counts)), counts)[stays]
+                ends = np.append(0, np.cumsum(np.bincount(text_of, minlength=len(counts)))).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(v[stays])) for v in (grams, shares)]
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in schema.names[:3]], *lists], schema=schema)
+
+    texts = found.mapInArrow(features, from_arrow_schema(schema)).toArrow()
+    texts = texts.take(pc.sort_indices(texts.select(["label", "order", "tie"]), [(c, "ascending") for c in ("label", "order", "tie")]))
+    labels = texts["label"].to_numpy().astype(np.int64)
+    grams, shares = (texts[c].combine_chunks().flatten().to_numpy() for c in ("grams", "shares"))
+    counts = pc.list_value_length(texts["grams"]).to_numpy().astype(np.int64)
     # All rows tell how common either label is, the sample has as many as it can of both.
     among_all = dict(hashes.groupBy("label").agg(F.sum("n")).collect())
     all_odds = (among_all.get(1, 0) + 1) / (among_all.get(0, 0) + 1)
-    return train(texts, labels, float(np.log(all_odds * ((labels == 0).sum() + 1) / (labels.sum() + 1))))
+    shift = float(np.log(all_odds * ((labels == 0).sum() + 1) / (labels.sum() + 1)))
+    return train(grams, shares, counts, labels, shift)
 
 
 def score_toxicity(
@@ -227,8 +251,8 @@ def score_toxicity(
     ``keep`` names the columns that stay, all by default. Null and empty texts get a score too.
     """
     kept = without(keep or docs.columns, ["score"])
-    own = docs.select(*kept, F.col(text).alias("_text"))
-    schema = pa.schema([*to_arrow_schema(own.drop("_text").schema), ("score", pa.float64())])
+    own = docs.select(*kept, F.col(text).alias(unused(kept, "text")))
+    schema = pa.schema([*to_arrow_schema(docs.select(*kept).schema), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

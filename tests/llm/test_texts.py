@@ -13,7 +13,7 @@ from paymart.llm.page_samples import PageMaker
 from paymart.llm.page_text import train_page_model
 from paymart.llm.page_tree import parse
 from paymart.llm.sharding import assign_shards
-from paymart.llm.toxicity import fit_toxicity, train
+from paymart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, text_grams
 
 
 def words(rng, n):
@@ -67,7 +67,7 @@ def test_near_copies_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(got.values()))
 
 
-def test_toxicity_finds_unseen_spellings():
+def test_toxicity_finds_unseen_spellings(spark):
     rng = random.Random(5)
     texts, labels = [], []
     for i in range(1200):
@@ -76,7 +76,9 @@ def test_toxicity_finds_unseen_spellings():
             own[rng.randrange(80)] = own[rng.randrange(80)] = "zzkrump" + "".join(rng.choices("abcde", k=3))
         texts.append(" ".join(own))
         labels.append(int(i % 4 == 0))
-    model = train(texts[:900], np.array(labels[:900]))
+    rows = list(zip(range(900), texts, labels))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
     found = model.scores(pa.array(texts[900:])) >= 0.5
     assert (found == np.array(labels[900:])).mean() > 0.97
     assert np.isfinite(model.scores(pa.array(["", None, "!"]))).all()
@@ -84,14 +86,30 @@ def test_toxicity_finds_unseen_spellings():
 
 def test_toxicity_sample_has_one_of_each_text(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, shift: seen.append((texts, labels.tolist(), shift)))
+    monkeypatch.setattr(toxicity, "train", lambda *made: seen.append(made))
     rows = [(f"clean text {i % 40}", 0) for i in range(400)] + [("made-up insult", 1)] * 9 + [(None, 1), ("unsure", None)]
     table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
     fit_toxicity(table.drop("toxic"), table.drop("text"), sample=20)
     fit_toxicity(table.drop("toxic"), table.drop("text").where("toxic > 1"))
-    (texts, labels, shift), none = seen
-    assert len(set(texts)) == len(texts) == 21 and labels == [0] * 20 + [1]
-    assert np.isclose(shift, np.log(10 / 401 * 21 / 2)) and none == ([], [], 0)
+    (grams, shares, counts, labels, shift), none = seen
+    assert len(counts) == 21 and labels.tolist() == [0] * 20 + [1] and len(grams) == len(shares) == counts.sum() > 0
+    assert np.isclose(shift, np.log(10 / 401 * 21 / 2)) and [len(x) for x in none[:4]] == [0] * 4 and none[4] == 0
+
+
+def test_text_grams_average_over_words():
+    texts = ["Abc abc xy", "", None, "!", "étude " * 70]
+    grams, shares, counts = text_grams(pa.array(texts))
+    ends = np.append(0, np.cumsum(counts))
+    # Every word's n-grams share out its part of the average; a short text counts as 50 words.
+    totals = [shares[a:b].sum() for a, b in zip(ends, ends[1:])]
+    assert np.allclose(totals, [3 / 50, 0, 0, 0, 1], atol=1e-5)
+    assert all(len(set(grams[a:b])) == b - a for a, b in zip(ends, ends[1:]))
+
+
+def test_scores_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "a", "b", 2.0)], "_text long, text string, text_ string, score double")
+    scored = score_toxicity(rows, ToxicityModel(np.zeros(toxicity.BUCKETS, np.float32), 0.0)).first()
+    assert scored.asDict() == {"_text": 1, "text": "a", "text_": "b", "score": 0.5}
 
 
 def test_page_text_of_unseen_pages():

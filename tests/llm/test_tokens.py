@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from tokenizers import Tokenizer
 
 from paymart.llm.byte_pairs import byte_pairs, decode_bytes, encode_bytes, read_ranks
 from paymart.llm.packing import pack_documents
-from paymart.llm.token_files import compress, expand, read_token_files, write_token_files
+from paymart.llm.token_files import LEAST_COUNT, compress, expand, read_token_files, write_token_files
 from paymart.llm.tokens import chunk_encoder, read_definition
 
 # Made-up texts with what splits oddly: runs of space, contractions, controls, other scripts.
-TEXTS = ["", None, " a  b\n\nc ", "x\x00y z", "<|endoftext|> q", "it's  'll　a b'd", "é ̈a  12 ß", "ΑΣ'S\tq\x1cz", "word " * 3000]
+TEXTS = ["", None, " a  b\n\nc ", "x\x00y z", "<|endoftext|> q", "it's  'll　a b'd", "é ̈a  12 ß", "ΑΣ'S\tq\x1cz", "word " * 3000, "H\u0331 a<|ENDOFTEXT|>", "é, É. œ; Σ! don't.. x,y"]
 
 
 def tokenizer_file(name):
@@ -25,7 +26,6 @@ def tokenizer_file(name):
 
 def expected(name, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids + [end_id], "<u4") for e in tokenizer.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
 
 
@@ -67,6 +67,9 @@ def test_grammar_expands_from_any_place():
         block = compress(ids)
         assert (expand(block) == ids).all()
         assert (expand(block, 300, 777) == ids[300:777]).all()
+        # Of equal neighbours every second pair counts, so twice the least count may remain.
+        pairs = Counter(zip(block["sequence"].tolist(), block["sequence"].tolist()[1:]))
+        assert all(n < (2 * LEAST_COUNT if a == b else LEAST_COUNT) for (a, b), n in pairs.items())
 
 
 def test_byte_pairs_agree_with_tiktoken_and_decode(spark):

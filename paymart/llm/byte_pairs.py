@@ -14,8 +14,10 @@ where it ends in its text.
 from __future__ import annotations
 
 import base64
+import heapq
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -163,6 +165,8 @@ class BytePairs:
         ranks = self.ranks
         if (whole := ranks.get(piece)) is not None:
             return whole.to_bytes(4, "little")
+        if len(piece) > LONG_PIECE:
+            return self._merge_long(piece)
         parts = [piece[i : i + 1] for i in range(len(piece))]
         pairs = [ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
         while pairs and (low := min(pairs)) != _NO_RANK:
@@ -175,6 +179,36 @@ class BytePairs:
                 pairs[i] = ranks.get(parts[i] + parts[i + 1], _NO_RANK)
         return np.array([ranks[p] for p in parts], np.uint32).tobytes()
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same ids for a long pre-token: a heap has the next pair, and links lead to its neighbours.
+
+        ``ends[i]`` is where the part that begins at i ends, and ``before[i]`` where the part
+        before it begins. An entry of the heap counts only if its two parts are still as they were.
+        """
+        ranks, size = self.ranks, len(piece)
+        ends, before = list(range(1, size + 1)), list(range(-1, size))
+        heap = []
+
+        def offer(start: int) -> None:
+            if start >= 0 and (middle := ends[start]) < size:
+                rank = ranks.get(piece[start : ends[middle]])
+                if rank is not None:
+                    heapq.heappush(heap, (rank, start, middle, ends[middle]))
+
+        for start in range(size):
+            offer(start)
+        while heap:
+            _, start, middle, end = heapq.heappop(heap)
+            if ends[start] == middle and ends[middle] == end:
+                ends[start], ends[middle], before[end] = end, -1, start
+                offer(start)
+                offer(before[start])
+        out, start = array("I"), 0
+        while start < size:
+            out.append(ranks[piece[start : ends[start]]])
+            start = ends[start]
+        return out.tobytes()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
         pieces, counts = pre_tokens(texts)
@@ -187,6 +221,8 @@ class BytePairs:
 
 
 _NO_RANK = 1 << 62
+# Bytes of a pre-token from which the scan for the next pair takes longer than a heap.
+LONG_PIECE = 256
 
 
 def read_ranks(path: str) -> bytes:

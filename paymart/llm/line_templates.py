@@ -141,19 +141,21 @@ def drop_repeated_lines(
     lines = stored(line_hashes(docs, key, text, lead, min_words), "line-hashes")
     found = join_spread(lines.select("doc", "pos", "line"), repeated_lines(lines), "line", F.col("doc"))
     # Equal rows of a repeated document are one in the set.
-    dropped = found.where("first != doc").groupBy("doc").agg(F.collect_set("pos").alias("_dropped")).select(
-        F.col("doc.key").alias("_key"), F.col("doc.digest").alias("_digest"), "_dropped"
+    dropped = found.where("first != doc").groupBy("doc").agg(F.collect_set("pos").alias("dropped"))
+    dropped = dropped.select(F.col("doc.key").alias("dropped_key"), F.col("doc.digest").alias("dropped_digest"), "dropped")
+    # The documents' own columns stand in one, so that none is taken for another.
+    rows = docs.select(
+        F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest")
     )
-    rows = docs.select(*kept, F.xxhash64(text).alias("_text_digest"))
-    joined = rows.join(
-        dropped, rows[key].eqNullSafe(dropped["_key"]) & (F.col("_text_digest") == F.col("_digest")), "left"
-    ).withColumn("_lines", F.split(F.col(text), "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    remaining = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(staying, lambda i: F.get("_lines", i)), "\n")
+    same = F.col("key").eqNullSafe(F.col("dropped_key")) & (F.col("digest") == F.col("dropped_digest"))
+    own = F.col("row").getField(text)
+    joined = rows.join(dropped, same, "left").withColumn("lines", F.split(own, "\n"))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    remaining = F.when(F.col("dropped").isNull(), own).otherwise(
+        F.array_join(F.transform(staying, lambda i: F.get("lines", i)), "\n")
     )
     return joined.select(
-        *[remaining.alias(c) if c.lower() == text.lower() else F.col(c) for c in kept],
-        F.coalesce(F.array_size("_lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.array_size("_dropped"), F.lit(0)).alias("n_dropped"),
+        *[(remaining if c.lower() == text.lower() else F.col("row").getField(c)).alias(c) for c in kept],
+        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"),
     )

@@ -34,9 +34,12 @@ def _before(value: str, window) -> Column:
 
 
 def _nodes(spark, shards: int, virtual_nodes: int) -> DataFrame:
-    """Virtual nodes: the ring cell where each stands, and its shard; the first to claim a cell gets it."""
+    """Virtual nodes: the ring cell where each stands, and its shard; the first to claim a cell gets it.
+
+    Nodes are numbered shard by shard, so those of a shard stay where they are when others come.
+    """
     claims = spark.range(shards * virtual_nodes).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / virtual_nodes).cast("int").alias("shard"),
         F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("node"),
         "id",
     )
@@ -113,7 +116,7 @@ def assign_shards(df: DataFrame, key: str, shards: int = 40, virtual_nodes: int
 
     Shard sizes differ by one row at most. Null keys share one place on the ring, as do
     rows with equal keys; what exceeds a shard's bound goes on clockwise. Columns named
-    shard or slot are replaced. An empty table gives no rows. Pass slim rows: they are
+    shard or slot are replaced. The order and files of the rows don't matter. An empty table gives no rows. Pass slim rows: they are
     written once and shuffled.
     """
     if shards < 1 or virtual_nodes < 8 or shards * virtual_nodes > CELLS // 4:
@@ -127,17 +130,21 @@ def assign_shards(df: DataFrame, key: str, shards: int = 40, virtual_nodes: int
     )
     back = F.last("node", True).over(Window.orderBy("cell"))
     owners = cells.select("cell", F.coalesce(back, F.max("node").over(Window.partitionBy())).alias("node"))
-    rows = df.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.xxhash64(F.col(key)).alias("place"))
+    rows = df.select(
+        F.struct(*[F.col(c) for c in kept]).alias("row"),
+        F.xxhash64(F.col(key)).alias("place"),
+        F.xxhash64(*[F.col(c) for c in kept]).alias("mark"),
+    )
     rows = rows.select(
-        "row", "place", F.pmod(F.col("place"), F.lit(CELLS)).alias("cell"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(LANES)).cast("int").alias("lane"),
+        "row", "place", "mark", F.pmod(F.col("place"), F.lit(CELLS)).alias("cell"),
+        F.pmod(F.col("mark"), F.lit(LANES)).cast("int").alias("lane"),
     )
-    rows = stored(rows, "ring")  # the lanes of the first pass hold for the second
+    rows = stored(rows, "ring")
     counts = rows.groupBy("cell", "lane").agg(F.count("*").alias("n")).join(F.broadcast(owners), "cell")
     arc = Window.partitionBy("node").orderBy("cell", "lane")
     blocks = counts.select("cell", "lane", "node", "n", _before("n", arc).alias("offset"))
     pieces = _allotment(blocks, shards, virtual_nodes)
-    within = Window.partitionBy("cell", "lane").orderBy("place")
+    within = Window.partitionBy("cell", "lane").orderBy("place", "mark")
     ranked = (
         rows.withColumn("rank", F.row_number().over(within) - 1)
         .join(blocks.select("cell", "lane", "node", "offset"), ["cell", "lane"])

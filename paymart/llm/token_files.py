@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from paymart.llm.packing import with_end
 from paymart.llm.tables import stored
-from paymart.llm.tokens import binary_rows, chunk_encoder, groups, read_definition
+from paymart.llm.tokens import binary_rows, chunk_encoder, groups, ragged, read_definition
 
 BLOCK_IDS = 1 << 20
 # A pair is replaced while it occurs at least so often: a rule costs two symbols and a length.
@@ -36,13 +36,14 @@ def _cell(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)
 
 
-def replace_pairs(seq: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+def replace_pairs(seq: np.ndarray, first: int, since: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """One round: the sequence with its frequent pairs replaced, and the new rules.
 
     Rule i becomes the symbol ``first + i``. Of overlapping occurrences, every second
-    stays as it is, from the left.
+    stays as it is, from the left. Only pairs with a symbol from ``since`` on are looked at.
     """
-    pairs = seq[:-1].astype(np.uint32) << np.uint32(16) | seq[1:]
+    looked = np.flatnonzero((seq[:-1] >= since) | (seq[1:] >= since))
+    pairs = seq[looked].astype(np.uint32) << np.uint32(16) | seq[looked + 1]
     ordered = np.sort(pairs)
     borders = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
     counts = np.diff(borders)
@@ -59,13 +60,13 @@ def replace_pairs(seq: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     table[_cell(rules)] = np.arange(len(rules))
     place = table[_cell(pairs)]
     found = (place >= 0) & (rules[place] == pairs)
-    at = np.flatnonzero(found)
+    at = looked[found]
     # Neighbouring finds overlap; every second of a run is taken.
     run = np.concatenate([[True], np.diff(at) > 1]) if len(at) else np.zeros(0, bool)
     index = np.arange(len(at))
     taken = at[(index - np.maximum.accumulate(np.where(run, index, 0))) % 2 == 0]
     out = seq.copy()
-    out[taken] = first + place[taken]
+    out[taken] = first + table[_cell(seq[taken].astype(np.uint32) << np.uint32(16) | seq[taken + 1])]
     stay = np.ones(len(seq), bool)
     stay[taken + 1] = False
     return out[stay], rules
@@ -90,12 +91,16 @@ def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
     if len(alphabet) >= MOST_SYMBOLS:
         return {"alphabet": none, "rules": none, "lengths": none, "sequence": ids}
     seq, rules, lengths = seq.astype(np.uint16), [none], np.ones(len(alphabet), np.uint32)
-    before = np.inf
-    while 2 <= len(seq) < before and len(lengths) < MOST_SYMBOLS:
-        before = len(seq)
-        seq, new = replace_pairs(seq, len(lengths))
+    since = 0
+    while len(seq) >= 2 and len(lengths) < MOST_SYMBOLS:
+        before, first = len(seq), len(lengths)
+        seq, new = replace_pairs(seq, first, since)
+        if not len(new) and not since:
+            break
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new >> 16] + lengths[new & 0xFFFF]])
+        # Late rounds only find pairs of new symbols; one over all pairs comes last.
+        since = first if len(new) and before - len(seq) < before // 50 else 0
     rules = np.concatenate(rules)
     return {"alphabet": alphabet, "rules": rules, "lengths": lengths[len(alphabet) :], "sequence": seq}
 
@@ -110,15 +115,19 @@ def expand(block: dict[str, np.ndarray], start: int = 0, stop: int | None = None
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     before = int(ends[low - 1]) if low else 0
-    seq = seq[low:high]
-    while (deep := seq >= base).any():
+    used, seq = np.unique(seq[low:high], return_inverse=True)
+    # Each symbol is expanded once, then copied to its places.
+    flat = used
+    while (deep := flat >= base).any():
         at = np.cumsum(1 + deep) - 1 - deep
-        out = np.empty(len(seq) + int(deep.sum()), np.uint16)
-        out[at] = seq
-        rule = block["rules"][seq[deep] - base]
+        out = np.empty(len(flat) + int(deep.sum()), np.uint16)
+        out[at] = flat
+        rule = block["rules"][flat[deep] - base]
         out[at[deep]], out[at[deep] + 1] = rule >> 16, rule & 0xFFFF
-        seq = out
-    return block["alphabet"][seq[start - before : stop - before]]
+        flat = out
+    own = lengths[used]
+    ids = block["alphabet"][flat][ragged((np.cumsum(own) - own)[seq], own[seq])]
+    return ids[start - before : stop - before]
 
 
 BLOCK = {"alphabet": "<u4", "rules": "<u4", "lengths": "<u4", "sequence": "<u2"}

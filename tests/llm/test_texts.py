@@ -30,6 +30,23 @@ def test_shards_differ_by_one_row_even_with_a_hot_key(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_one_more_shard_moves_few_rows_and_another_layout_none(spark):
+    rows = spark.range(8000).selectExpr("id AS key", "id % 7 AS other")
+    shard = lambda df, n: {r["key"]: r["shard"] for r in assign_shards(df, "key", n).collect()}
+    before, again, grown = shard(rows, 20), shard(rows.repartition(5, "other"), 20), shard(rows, 21)
+    assert before == again
+    # A new shard takes its share; the rest is what overflows a shard's bound.
+    assert sum(before[k] != grown[k] for k in before) < 0.3 * len(before)
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    columns = ["_key", "_dropped", "_digest", "_lines", "lines", "dropped", "key", "row", "digest"]
+    rows = [(i, "only one line of some words", *[c] * len(columns)) for i, c in enumerate("ab")]
+    df = spark.createDataFrame(rows, ["doc_id", "text", *columns])
+    got = sorted(drop_repeated_lines(df).drop("n_lines").collect())
+    assert [tuple(r) for r in got] == [(*rows[0], 0), (1, "", *rows[1][2:], 1)]
+
+
 def test_lines_of_earlier_documents_go_with_their_variable_fields(spark):
     docs = [(1, "own line number one here\nprinted on day 12 at noon sharp"), (2, "printed on day 7 at noon sharp\na line that only two has"), (3, None), (4, ""), (4, ""), (None, "x\nx")]
     got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()

@@ -88,3 +88,13 @@ def test_byte_pairs_agree_with_tiktoken_and_decode(spark):
         assert hashlib.sha256(row["decoded"]).digest() == hashlib.sha256(data).digest()
         assert (row["ends"] or [0])[-1] == len(data)
     assert encode_bytes(docs(spark, []), ranks).count() == 0
+
+
+def test_long_pre_tokens_merge_as_tiktoken_does():
+    tiktoken = pytest.importorskip("tiktoken")
+    coder = byte_pairs(read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=coder.ranks, special_tokens={})
+    rng = np.random.default_rng(2)
+    for letters, size in (("abcdefghijklmnopqrstuvwxyz", 200_000), ("ab", 3000), ("a", 1001), ("é𝒳z", 900)):
+        word = "".join(rng.choice(list(letters), size))
+        assert np.frombuffer(coder.merge(word.encode()), np.uint32).tolist() == library.encode_ordinary(word)

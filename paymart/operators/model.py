@@ -284,16 +284,6 @@ def latest_recipients(rows_in_order: DataFrame, order: Sequence[str]) -> DataFra
     return _recipient_project(first_per_key(rows, ["_rkey"], order, descending=True))
 
 
-def upsert_dimension(stored: DataFrame, refresh: DataFrame, key: str) -> DataFrame:
-    """Rows of ``refresh`` replace stored rows with the same key; new keys are added.
-
-    ``refresh`` must hold one row per key. The stored side is shuffled once on the
-    key for the anti join; AQE broadcasts the refresh when it is small.
-    """
-    kept = stored.join(refresh.select(key), key, "left_anti")
-    return kept.unionByName(refresh.select(*stored.columns))
-
-
 def recipient_specialties(staging: DataFrame, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per filled specialty field of each recipient's describing row.
 

@@ -11,7 +11,8 @@ Spark rows have no order, so every operator here takes the order as columns
   ``first_n_per_group`` keeps the first n rows of each group. Both cut the order
   into blocks (the order columns with the last one divided by ``block_rows``),
   count rows per block, turn the counts into offsets with a running sum over the
-  small block table, and rank rows only within one block. A block holds at most
+  small block table, and rank rows only within one block; the first n rows are then
+  those up to a position, found by a filter. A block holds at most
   ``block_rows`` rows of the order, so no task sees more than that, whatever
   the skew of the data.
 """
@@ -19,6 +20,8 @@ Spark rows have no order, so every operator here takes the order as columns
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,38 +94,56 @@ def sequence_numbers(
     )
 
 
+def _before(order: Sequence[str], position: Sequence, or_at: bool) -> Column:
+    """True for rows before ``position`` in ``order``, or at it with ``or_at``: plain comparisons, so scans can skip files."""
+    *rest, last = [(F.col(c), F.lit(value)) for c, value in zip(order, position)]
+    found = last[0] <= last[1] if or_at else last[0] < last[1]
+    for column, value in reversed(rest):
+        found = (column < value) | ((column == value) & found)
+    return found
+
+
 def first_n_per_group(
     df: DataFrame,
     group: str,
     order: Sequence[str],
-    n: int | Column,
+    n: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """The first ``n`` rows of each ``group`` value in ascending ``order``.
-
-    Whole blocks below the quota pass with no ranking at all; only the one block of
-    each group that straddles the quota is ranked, so the shuffle for ranking is
-    bounded by one block per group. The last order column must be numeric.
+    """The first ``n`` rows of each ``group`` value in ascending ``order``, for few groups.
+
+    Two jobs over the group and order columns find the position of each group's last kept
+    row: counts give the block that holds it, and only that block is ranked. The result is
+    then a filter on positions, which needs no shuffle and lets a scan skip what comes later.
+    The driver holds one position per group. The last order column must be numeric and no
+    order column null. Rows without a group are left out; of rows that tie at the last
+    position, any may be kept.
     """
-    limit = n if isinstance(n, Column) else F.lit(n)
-    blocked, block_cols = _blocked(df, order, block_rows)
-    keys = [group, *block_cols]
-    counts = blocked.groupBy(*keys).agg(F.count("*").alias("_blk_rows"))
-    running = Window.partitionBy(group).orderBy(*block_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *keys,
-        "_blk_rows",
-        F.coalesce(F.sum("_blk_rows").over(running), F.lit(0)).alias("_blk_before"),
-    ).where(F.col("_blk_before") < limit)
-    joined = blocked.join(offsets, keys)
-    whole = joined.where(F.col("_blk_before") + F.col("_blk_rows") <= limit)
-    within = Window.partitionBy(*keys).orderBy(*_cols(order))
-    boundary = (
-        joined.where(F.col("_blk_before") + F.col("_blk_rows") > limit)
-        .withColumn("_blk_rank", F.row_number().over(within))
-        .where(F.col("_blk_before") + F.col("_blk_rank") <= limit)
-        .drop("_blk_rank")
+    blocked, block_cols = _blocked(df.select(group, *order), order, block_rows)
+    counts = blocked.groupBy(group, *block_cols).agg(F.count("*").alias("_rows"))
+    running = Window.partitionBy(group).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
+    edge = F.max(F.struct(*block_cols, "_before", "_rows")).alias("_edge")
+    edges = offsets.where(F.col("_before") < n).groupBy(group).agg(edge).select(group, "_edge.*")
+    ordered = Window.partitionBy(group).orderBy(*order)
+    cuts = (
+        blocked.join(F.broadcast(edges), [group, *block_cols])
+        .select(
+            group, *order, "_before", "_rows",
+            F.row_number().over(ordered).alias("_row"),
+            (F.rank().over(ordered) - 1 + F.col("_before")).alias("_earlier"),
+            (F.count("*").over(ordered) + F.col("_before")).alias("_with_ties"),
+        )
+        .where(F.col("_row") == F.least(F.lit(n) - F.col("_before"), F.col("_rows")))
+        .collect()
     )
-    return whole.unionByName(boundary).drop(*block_cols, "_blk_rows", "_blk_before")
+    if not cuts:
+        return df.where(F.lit(False))
+    places = {cut[group]: [cut[c] for c in order] for cut in cuts}
+    split = {cut[group]: n - cut["_earlier"] for cut in cuts if cut["_with_ties"] > n}
+    kept = [(F.col(group) == g) & _before(order, place, g not in split) for g, place in places.items()]
+    first = df.where(_before(order, max(places.values()), True)).where(reduce(or_, kept))
+    for g, copies in split.items():
+        at = reduce(and_, [F.col(c) == value for c, value in zip(order, places[g])])
+        first = first.unionByName(df.where((F.col(group) == g) & at).limit(copies))
+    return first

@@ -30,7 +30,6 @@ from paymart.operators.model import (
     recipient_key,
     recipient_specialties,
     rejected,
-    upsert_dimension,
 )
 from paymart.operators.slicing import slice_counts as slice_counts_op
 from paymart.operators.slicing import slice_request_counts as request_counts_op
@@ -268,9 +267,8 @@ def _latest_upsert(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     wh.write(kind, latest(_refresh_staging(spark, data_dir, "payment_feed"), FEED_STAGING_ORDER), first)
     wh.publish([kind], first)
     refresh = latest(_refresh_staging(spark, data_dir, "payment_feed_delta"), FEED_STAGING_ORDER)
-    second = new_version()
-    wh.write(kind, upsert_dimension(wh.read(kind), refresh, key), second)
-    wh.publish([kind], second)
+    refresh = wh.write("refresh", refresh, new_version())
+    wh.merge({kind: refresh}, refresh.select(key))
     return wh.read(kind)
 
 

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from paymart.operators.model import build_model
 from paymart.operators.staging import STAGING_COLUMNS, stage_rows, staging_dedup
-from paymart.plans.payments import FEED_STAGING_ORDER, MODEL_TABLES
+from paymart.plans.payments import FEED_STAGING_ORDER
 from paymart.plans.warehouse import Warehouse, new_version
 
 
-def changed_rows(refresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The refresh's first row per record id, of those not declared unchanged, if it differs from the stored row."""
+def offered_rows(refresh: DataFrame) -> DataFrame:
+    """The refresh's first usable row per record id, of those not declared unchanged."""
     declared = stage_rows(refresh).where(~F.col("change_type").eqNullSafe(F.lit("UNCHANGED")))
-    values = F.struct(*STAGING_COLUMNS)
-    new = staging_dedup(declared, FEED_STAGING_ORDER).withColumn("_new", values)
-    old = stored.select(F.col("record_id").alias("_id"), values.alias("_old"))
-    same = (F.col("record_id") == F.col("_id")) & F.col("_new").eqNullSafe(F.col("_old"))
-    return new.join(old, same, "left_anti").drop("_new")
+    return staging_dedup(declared, FEED_STAGING_ORDER)
+
+
+def without_known(new: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``new`` that ``stored`` doesn't have with equal ``columns``, the first one being a key.
+
+    Stored rows are first cut to the new keys: a small ``new`` is broadcast for that, and the
+    stored table isn't shuffled.
+    """
+    key = columns[0]
+    touched = stored.select(*columns).join(new.select(key), key, "left_semi")
+    old = touched.select(F.col(key).alias("_id"), F.struct(*columns).alias("_old"))
+    same = (F.col(key) == F.col("_id")) & F.struct(*columns).eqNullSafe(F.col("_old"))
+    return new.join(old, same, "left_anti")
 
 
 def apply_refresh(wh: Warehouse, refresh: DataFrame) -> None:
@@ -26,23 +35,19 @@ def apply_refresh(wh: Warehouse, refresh: DataFrame) -> None:
 
     A changed record replaces its staged row, payment, rejection and product rows whole, and
     leaves the payments if the fact no longer admits it. Payers and recipients that are new
-    are added; known ones keep their rows. Everything else is copied as it is, and all tables
-    are published together. Applying the same refresh again changes nothing.
+    are added; known ones keep their rows. Only rows of changed records are written, and all
+    tables change together. Applying the same refresh again changes nothing.
     """
     version = new_version()
-    staging = wh.read("staging")
-    changes = wh.write("refresh_changes", changed_rows(refresh, staging), version)
-    ids = changes.select("record_id")
+    offered = wh.write("refresh_offered", offered_rows(refresh), version)
+    columns = ["record_id", *[c for c in STAGING_COLUMNS if c != "record_id"]]
+    changes = wh.write("refresh_changes", without_known(offered, wh.read("staging"), columns), version)
     model = build_model(changes, FEED_STAGING_ORDER).tables()
     last_id = wh.read("payment_product").agg(F.coalesce(F.max("payment_product_id"), F.lit(0))).first()[0]
     model["payment_product"] = model["payment_product"].withColumn(
         "payment_product_id", F.col("payment_product_id") + last_id
     )
-    for name, new in {"staging": changes, **model}.items():
-        stored = staging if name == "staging" else wh.read(name)
-        if name in ("manufacturer", "recipient"):
-            new = new.join(stored.select(f"{name}_id"), f"{name}_id", "left_anti")
-        else:
-            stored = stored.join(ids, "record_id", "left_anti")
-        wh.write(name, stored.unionByName(new.select(*stored.columns)), version)
-    wh.publish(["staging", *MODEL_TABLES], version)
+    dimensions = ("manufacturer", "recipient")
+    for name in dimensions:
+        model[name] = without_known(model[name], wh.read(name), [f"{name}_id"])
+    wh.merge({"staging": changes, **model}, changes.select("record_id"), only_added=dimensions)

@@ -7,6 +7,10 @@ several tables is one append, so they change together, and a run that stops
 before publishing leaves the current tables untouched. A rerun writes to new
 directories from the same inputs and so publishes the same tables.
 
+A part may also replace earlier rows: it names a small table of keys, and rows of earlier
+parts that have one of them are left out on reading. A later load of ten records so writes
+ten records, whatever the size of the table.
+
 Reading a table back from its files also cuts the lineage of the plan that wrote
 it, so later stages start from the stored table instead of recomputing it.
 """
@@ -15,10 +19,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -29,6 +33,8 @@ PUBLISHED_SCHEMA = StructType(
         StructField("part", LongType(), False),
         StructField("folder", StringType(), False),
         StructField("published_at", TimestampType(), False),
+        StructField("replaced", StringType(), True),
+        StructField("replaced_key", StringType(), True),
     ]
 )
 
@@ -100,8 +106,37 @@ class Warehouse:
 
     def publish(self, tables: Iterable[str], version: str, part: int = 0) -> None:
         """Make what this object wrote as ``part`` of ``version`` current for every table at once."""
+        self._publish([(t, version, part, None, None) for t in tables])
+
+    def merge(self, rows: Mapping[str, DataFrame], replaced: DataFrame, only_added: Collection[str] = ()) -> None:
+        """Add ``rows`` to current tables in place of the rows whose key is in ``replaced``.
+
+        ``replaced`` has one column, named as the key column of the tables. Only the new rows
+        and these keys are written; ``read`` leaves the replaced rows out. Tables in
+        ``only_added`` keep all their rows. All tables change together.
+        """
+        current = {table: self._current(table) for table in rows}
+        part = 1 + max(p["part"] for parts in current.values() for p in parts)
+        version, key = new_version(), replaced.columns[0]
+        self.write("replaced_keys", replaced, version, part)
+        keys = self._written["replaced_keys", version, part]
+        published = []
+        for table, new in rows.items():
+            version = current[table][-1]["version"]
+            self.write(table, new.to(self.read(table).schema), version, part)
+            published.append((table, version, part, *((None, None) if table in only_added else (keys, key))))
+        self._publish(published)
+
+    def compact(self, tables: Sequence[str]) -> None:
+        """Write current tables whole as a new version, so that reading them has nothing to leave out."""
+        version = new_version()
+        for table in tables:
+            self.write(table, self.read(table), version)
+        self.publish(tables, version)
+
+    def _publish(self, parts: Iterable[tuple[str, str, int, str | None, str | None]]) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, version, part, self._written[t, version, part], now) for t in tables]
+        rows = [(t, v, part, self._written[t, v, part], now, *replaced) for t, v, part, *replaced in parts]
         self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.published_path
         )
@@ -110,29 +145,38 @@ class Warehouse:
     def _published(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.published_path, PUBLISHED_SCHEMA)
 
-    def _current(self, table: str) -> list[tuple[str, int, str]]:
-        """Version, part and folder of each part of the current version (empty if unpublished)."""
+    def _current(self, table: str) -> list[Row]:
+        """The published parts of the current version, oldest first (empty if unpublished)."""
         published = self._published()
         if published is None:
             return []
         rows = published.where(F.col("table_name") == table).orderBy("published_at", "part").collect()
-        return [(r["version"], r["part"], r["folder"]) for r in rows if r["version"] == rows[-1]["version"]]
-
-    def current_parts(self, table: str) -> list[str]:
-        """Paths of the current version's parts of ``table`` (empty if unpublished)."""
-        return [f"{self.root}/{folder}" for _, _, folder in self._current(table)]
+        return [r for r in rows if r["version"] == rows[-1]["version"]]
 
     def current_version(self, table: str) -> tuple[str, int] | None:
         """The current version of ``table`` and its last part."""
         parts = self._current(table)
-        return parts[-1][:2] if parts else None
+        return (parts[-1]["version"], parts[-1]["part"]) if parts else None
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of ``table``, or None if it was never published."""
-        parts = self.current_parts(table)
+        parts = self._current(table)
         if not parts:
             return None
-        return self.spark.read.parquet(*parts)
+        rows = self.spark.read.parquet(*[f"{self.root}/{p['folder']}" for p in parts])
+        replacing = [p for p in parts if p["replaced"]]
+        if not replacing:
+            return rows
+        key = replacing[0]["replaced_key"]
+        keys = self.spark.read.parquet(*[f"{self.root}/{p['replaced']}" for p in replacing])
+        last = keys.select(F.col(key).alias("_key"), _part_read().alias("_at")).groupBy("_key").agg(F.max("_at").alias("_at"))
+        gone = (F.col(key) == F.col("_key")) & (F.col("_part") < F.col("_at"))
+        return rows.select("*", _part_read().alias("_part")).join(last, gone, "left_anti").drop("_part")
+
+
+def _part_read() -> Column:
+    """The number of the part that a row is read from."""
+    return F.regexp_extract("_metadata.file_path", ".*/part=([0-9]+)-", 1).cast("long")
 
 
 def new_version() -> str:

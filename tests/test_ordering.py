@@ -33,6 +33,14 @@ def test_first_n_per_group_matches_brute_force(spark):
         assert got == sorted(expected), n
 
 
+def test_first_n_per_group_cuts_ties_and_shuffles_no_rows(spark):
+    data = [("a", "f", 1, 0), *[("a", "f", 2, i) for i in range(1, 6)], ("b", "f", 2, 6), (None, "f", 1, 7)]
+    got = first_n_per_group(frame(spark, data), "g", ["file", "line"], 3).collect()
+    assert sorted((r["g"], r["line"]) for r in got) == [("a", 1), ("a", 2), ("a", 2), ("b", 2)]
+    whole = first_n_per_group(spark.createDataFrame(data, "g string, file string, line long, id long"), "g", ["file", "line"], 9)
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_per_key_takes_whole_first_row(spark):
     data = [("k", "f", 3, 1), ("k", "f", 1, 2), ("k", "e", 9, 3), ("j", "f", 5, 4), (None, "f", 1, 5)]
     out = first_per_key(frame(spark, data), ["g"], ["file", "line"]).collect()

@@ -34,6 +34,8 @@ def test_a_refresh_changes_only_what_it_declares(spark, scratch):
         wh.write(name, table, version)
     wh.publish(["staging", *MODEL_TABLES], version)
     apply_refresh(wh, after)
+    written = spark.read.parquet(f"{scratch}/payment/v={version}/part=1-*")
+    assert sorted(r["record_id"] for r in written.collect()) == ["2", "6", "8"]  # 6 declares a change
     first = {name: sorted(map(str, wh.read(name).collect())) for name in MODEL_TABLES}
     amounts = {r["record_id"]: r["payment_amount"] for r in wh.read("payment").collect()}
     assert amounts == {"2": 25.5, "4": 10.0, "5": 10.0, "6": 10.0, "8": 4.0}

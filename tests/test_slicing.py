@@ -6,12 +6,12 @@ from paymart.operators.slicing import (
     slice_request_counts,
     state_quota,
 )
-from tests.feed_rows import feed, row
+from tests.feed_rows import feed, paid
 
 
 def states_feed(spark):
     states = ["TX", "NY", "TX", "CA", "tx", " TX", "NY", "TX"]
-    return feed(spark, [row(i + 2, {"record_id": str(i), "recipient_state": s}) for i, s in enumerate(states)])
+    return feed(spark, [paid(i + 2, record_id=str(i), recipient_state=s) for i, s in enumerate(states)])
 
 
 def test_state_filter_upper_cases_but_does_not_strip(spark):

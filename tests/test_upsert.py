@@ -1,5 +1,6 @@
-from paymart.operators.model import latest_manufacturers, latest_recipients, upsert_dimension
+from paymart.operators.model import latest_manufacturers, latest_recipients
 from paymart.plans.payments import FEED_STAGING_ORDER, stage_whole_feed
+from paymart.plans.warehouse import Warehouse, new_version
 from tests.feed_rows import feed, paid, to_clinician
 
 
@@ -7,7 +8,7 @@ def latest(spark, rows):
     return latest_recipients(stage_whole_feed(feed(spark, rows)), FEED_STAGING_ORDER)
 
 
-def test_refresh_replaces_whole_rows_and_adds_new_keys(spark):
+def test_refresh_replaces_whole_rows_and_adds_new_keys(spark, scratch):
     stored = latest(spark, [
         to_clinician(2, recipient_city="Old", covered_recipient_specialty_1="Dentist"),
         to_clinician(3, recipient_city="Later"),
@@ -19,9 +20,17 @@ def test_refresh_replaces_whole_rows_and_adds_new_keys(spark):
         return {r["recipient_id"]: (r["recipient_city"], r["primary_specialty"]) for r in df.collect()}
 
     assert rows(stored) == {"CR-7": ("Later", None), "TH-1": ("Kept", None)}
-    assert rows(upsert_dimension(stored, refresh, "recipient_id")) == {
-        "CR-7": (None, "Surgeon"), "CR-8": (None, None), "TH-1": ("Kept", None)
-    }
+    wh, version = Warehouse(spark, scratch), new_version()
+    wh.write("recipient", stored, version)
+    wh.publish(["recipient"], version)
+    wh.merge({"recipient": refresh}, refresh.select("recipient_id"))
+    expected = {"CR-7": (None, "Surgeon"), "CR-8": (None, None), "TH-1": ("Kept", None)}
+    assert rows(wh.read("recipient")) == expected and wh.read("recipient").count() == 3
+    wh.merge({"recipient": refresh.where("recipient_id = 'CR-8'")}, refresh.select("recipient_id"))
+    del expected["CR-7"]
+    assert rows(wh.read("recipient")) == expected
+    wh.compact(["recipient"])
+    assert rows(wh.read("recipient")) == expected
 
 
 def test_latest_manufacturer_takes_last_row_whole(spark):

@@ -13,6 +13,7 @@ children. Single vectors are compared by cosine in double precision, so the link
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from paymart.llm.components import components
 from paymart.llm.tables import join_spread, stored
 from paymart.llm.tokens import ragged
-from paymart.llm.vectors import common_length, matrix, usable
+from paymart.llm.vectors import lengths, matrix, usable
 
 BLOCK_ROWS = 8192
 # Radii below the root. In many dimensions wider nodes lie within reach of nearly all others.
@@ -225,24 +226,8 @@ def _blocks(vectors: DataFrame, length: int) -> DataFrame:
     return stored(built.withColumn("key", F.xxhash64("id")).join(numbers, "key").drop("key"), "numbered-blocks")
 
 
-def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
-    """Links between vectors: ``key``, n_links (others linked directly), component_id and kept.
-
-    Two vectors are linked at a cosine of ``cosine`` or more. ``component_id`` is the smallest
-    key that links reach, a vector's own if it has none; ``kept`` marks that vector. Vectors
-    that are null, zero, of an odd length or hold null or non-finite components have no links.
-    """
-    length = common_length(df, vector)
-    fits = usable(F.col(vector)) & (F.size(vector) == length)
-    rows = df.select(F.col(key).alias("vec"), F.when(fits, F.col(vector)).alias("vector"))
-    # -0.0 and 0.0 are one value to a group, as in a cosine.
-    distinct = stored(
-        rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec").alias("id"), F.count("*").alias("copies")),
-        "distinct-vectors",
-    )
-    alone = [F.lit(0).cast("long"), F.col("vec"), F.lit(True)]
-    if distinct.isEmpty():
-        return rows.select(F.col("vec").alias(key), alone[0].alias("n_links"), alone[1].alias("component_id"), alone[2].alias("kept"))
+def _classes(distinct: DataFrame, length: int, cosine: float) -> DataFrame:
+    """Links and component of each distinct vector, all of one length: vector, id, n_links, component."""
     blocks = _blocks(distinct.select("id", "copies", "vector"), length)
     heads = blocks.select("block", "centre", "radius")
     partner = heads.select(*[F.col(c).alias(f"other_{c}") for c in heads.columns])
@@ -282,10 +267,32 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     found = stored(tasks.mapInArrow(compare, "id long, n long, root long"), "vector-links")
     counts = found.groupBy("id").agg((F.sum("n") - 1).alias("n_links"))  # a vector finds itself too
     parts = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    classes = distinct.select("vector", "id").join(counts, "id", "left").join(
+    return distinct.select("vector", "id").join(counts, "id", "left").join(
         parts.withColumnRenamed("node", "id"), "id", "left"
     )
-    classes = classes.select(F.xxhash64("vector").alias("hash"), "vector", "n_links", F.coalesce("component", "id").alias("component_id"))
+
+
+def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
+    """Links between vectors: ``key``, n_links (others linked directly), component_id and kept.
+
+    Two vectors of one length are linked at a cosine of ``cosine`` or more. ``component_id`` is
+    the smallest key that links reach, a vector's own if it has none; ``kept`` marks that vector.
+    Equal vectors link with each other. Vectors that are null, zero or hold null or non-finite
+    components have no links. An empty table gives an empty result.
+    """
+    rows = df.select(F.col(key).alias("vec"), F.when(usable(F.col(vector)), F.col(vector)).alias("vector"))
+    # -0.0 and 0.0 are one value to a group, as in a cosine.
+    distinct = stored(
+        rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec").alias("id"), F.count("*").alias("copies")),
+        "distinct-vectors",
+    )
+    found = [_classes(distinct.where(F.size("vector") == length), length, cosine) for length in lengths(distinct, "vector")]
+    if not found:
+        alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec").alias("component_id"), F.lit(True).alias("kept")]
+        return rows.select(F.col("vec").alias(key), *alone)
+    classes = reduce(DataFrame.unionByName, found).select(
+        F.xxhash64("vector").alias("hash"), "vector", "n_links", F.coalesce("component", "id").alias("component_id")
+    )
     keyed = rows.withColumn("hash", F.xxhash64("vector")).withColumnRenamed("vector", "own")
     joined = join_spread(keyed, classes, "hash", F.col("vec")).where("own IS NULL OR vector IS NULL OR own = vector")
     component = F.coalesce("component_id", "vec")

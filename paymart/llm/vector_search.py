@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.tables import stored
-from paymart.llm.vectors import common_length, matrix, usable
+from paymart.llm.vectors import lengths, matrix, usable
 
 SAMPLE_ROWS = 16_384
 LEAF_ROWS = 2048
@@ -115,15 +116,24 @@ def nearest_vectors(
 ) -> DataFrame:
     """The k rows of ``df`` with the largest inner product for each query but itself.
 
-    Returns query_id, rank (from 1), vec_id and score. Vectors that are null, zero, of an odd
-    length or hold null or non-finite components take no part on either side.
+    Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. A query is
+    compared with vectors of its own length. Vectors that are null, zero or hold null or
+    non-finite components take no part on either side. Without vectors the result is empty.
     """
-    length = common_length(df, vector)
-    pick = lambda t: t.where(usable(F.col(vector)) & (F.size(vector) == length)).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    pick = lambda t: t.where(usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     rows, asked = pick(df), pick(queries)
-    n = rows.count()
-    if not n:
+    found = [
+        _nearest_of_length(*[t.where(F.size("vector") == length) for t in (rows, asked)], length, k, recall)
+        for length in lengths(rows, "vector")
+    ]
+    if not found:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_length(rows: DataFrame, asked: DataFrame, length: int, k: int, recall: float) -> DataFrame:
+    """``nearest_vectors`` for vectors (id, vector) that all have one length."""
+    n = rows.count()
     sample = matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"], length)
     tree = KMeansTree(sample, -(-n // LEAF_ROWS))
     most = tree.calibrate(sample, k, recall)

@@ -14,11 +14,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def common_length(df: DataFrame, vector: str) -> int:
-    """The commonest length of the usable vectors, 0 if there are none; others can't be compared."""
-    sizes = df.where(usable(F.col(vector))).groupBy(F.size(vector).alias("size")).count()
-    top = sizes.orderBy(F.desc("count"), "size").first()
-    return top["size"] if top else 0
+def lengths(df: DataFrame, vector: str) -> list[int]:
+    """The lengths of the usable vectors. Vectors can be compared with those of their own length."""
+    return sorted(r[0] for r in df.where(usable(F.col(vector))).select(F.size(vector)).distinct().collect())
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

@@ -39,3 +39,13 @@ def test_neighbours_are_found_and_ordered(spark):
         own = sorted((r["rank"], r["vec_id"]) for r in rows if r["query_id"] == query)
         hits += len({v for _, v in own} & set(np.argsort(-worth)[:10].tolist()))
     assert hits >= 0.9 * 200
+
+
+def test_vectors_of_a_rarer_length_are_compared_too(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(9, [3.0]), (10, [2.0]), (11, [-1.0]), (12, [2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df).collect()}
+    assert [links[i] for i in range(9, 13)] == [(2, 9), (2, 9), (0, 11), (2, 9)]
+    near = nearest_vectors(df, df.where("vec_id IN (9, 2)"), k=2).collect()
+    got = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in near)
+    assert got == [(2, 1, 5, 11.0), (2, 2, 4, 9.0), (9, 1, 10, 6.0), (9, 2, 12, 6.0)]

@@ -59,17 +59,23 @@ class PageMaker:
             body = f"<label>{self.words(1, 4)}</label><input><button>{self.words(1, 2)}</button>"
         elif name == "sidebar":
             body = f"<h3>{self.words(1, 4)}</h3>" + (self.links(2, 8) if pick.random() < 0.6 else f"<p>{self.words(5, 40)}</p>")
+        elif name == "header" and pick.random() < 0.5:
+            body = f'<{(tag := pick.choice(["h1", "h1", "h2", "p"]))}>{self.words(1, 5)}</{tag}>' + (self.links(2, 8) if pick.random() < 0.3 else "")
         else:
             body = pick.choice([self.words(2, 30), f"<p>{self.words(2, 40)}</p>", f"&copy; {self.words(2, 12)}"])
         # A part without a telling tag has at least a telling name.
         return self.element(PARTS[name], body, 0.6 if PARTS[name][0].split()[0] not in ("div", "section") else 1.0)
 
-    def article(self) -> tuple[str, list[str]]:
+    def article(self, enclosed: bool) -> tuple[str, list[str]]:
+        """An article's markup and lines. One with an element of its own may have its headline in a header."""
         pick, out, lines = self.random, [], []
         for i in range(pick.choice([1, 2, pick.randint(1, 14)])):
             text = self.words(1, 12) if pick.random() < 0.25 else self.words(8, 120)
             tag = "h1" if not i and pick.random() < 0.7 else pick.choice(["p"] * 8 + ["h2", "li", "blockquote", "div"])
-            out.append(f"<ul><li>{text}</li></ul>" if tag == "li" else f"<{tag}>{text}</{tag}>")
+            block = f"<ul><li>{text}</li></ul>" if tag == "li" else f"<{tag}>{text}</{tag}>"
+            if tag == "h1" and enclosed and pick.random() < 0.4:
+                block = self.element(("header header header div", "header headline heading title entry post"), block, 0.4)
+            out.append(block)
             lines.append(text)
             if pick.random() < 0.06:
                 out.append(self.part(pick.choice(["advert", "share", "form", "sidebar"])))
@@ -77,9 +83,10 @@ class PageMaker:
 
     def page(self) -> tuple[str, list[str]]:
         pick = self.random
-        body, lines = self.article()
         # Some pages have no element around their text.
-        main = self.element(MAIN, body, 0.8) if pick.random() < 0.85 else body
+        enclosed = pick.random() < 0.85
+        body, lines = self.article(enclosed)
+        main = self.element(MAIN, body, 0.8) if enclosed else body
         if pick.random() < 0.3:
             main = self.element(("div section main", "container wrapper layout"), main, 0.5)
         share = pick.choice([0, 0.4, 0.7])

@@ -137,6 +137,15 @@ def test_page_text_of_unseen_pages():
     assert model.texts(["", "a &lt; b"]) == ["", "a < b"]
 
 
+def test_the_headline_in_an_articles_own_header_is_kept():
+    story = "".join(f"<p>{' '.join(words(random.Random(i), 50))}.</p>" for i in range(3))
+    site = '<header><h1>Site name</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav>'
+    page = f"<body>{site}<article><header><h1>Big news</h1></header>{story}</article><footer>Imprint</footer></body>"
+    alone = f"<article><header><h1>Big news</h1></header>{story}</article>"
+    text = "Big news " + " ".join(" ".join(words(random.Random(i), 50)) + "." for i in range(3))
+    assert train_page_model().texts([page, alone]) == [text, text]
+
+
 def test_hidden_elements_hide_only_their_own_contents():
     lines = lambda html: [line for _, line in parse(html).lines]
     unclosed = "<div><select></div><article><p>one <svg/>two</p><object data=/a/><p>three</p><canvas><p>four</p></article>"

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from paymart.sources.columns import FIELDS
 
@@ -37,56 +38,93 @@ def column_mapping(feed: DataFrame) -> DataFrame:
     return feed.select(*order, *mapped)
 
 
+# A line ends within quotes: whole fields, then a quoted one that isn't closed. A quote only
+# opens a field at its start, and two quotes within quotes stand for one.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
 
-def read_feed_csv(
-    spark: SparkSession, path: str, multiline: bool = True, headers: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read landed CSV files into the feed shape, every column as text.
 
-    Headers are lower-cased. ``headers`` gives the feed column for headers that a
-    publication words differently; it is compared without case. Columns of a file that are
-    named like the two order columns give way to them. Quoted fields may hold commas, doubled quotes and line
-    breaks; short rows are padded with NULL and long rows cut. Each row gets
-    ``source_file`` (the file it came from) and ``feed_line`` (its record number
-    in that file, the header being record 1).
+def _with_states(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``_after_closed`` and ``_after_open``: whether quotes are open after a row, by how they were before the first.
 
-    With ``multiline`` a file is read by one task, which keeps quoted line breaks
-    intact; switch it off for files known to hold none, so that large files split.
+    Each row has ``_closed`` and ``_open``: whether quotes are open after it if they were closed or
+    open before it. A row where both agree settles the state; others keep or turn it.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    frame = reader.csv(path)
-    names = {old.lower(): new for old, new in (headers or {}).items()}
-    frame = frame.toDF(*[names.get(c.lower(), c.lower()) for c in frame.columns])
-    data_columns = [c for c in frame.columns if c not in FEED_ORDER]
-    with_pos = frame.select(
-        *data_columns,
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    turns = F.count_if(F.col("_closed") & ~F.col("_open")).over(running) % 2 == 1
+    settles = F.when(F.col("_closed") == F.col("_open"), F.col("_closed") != F.col("_turned"))
+    known = rows.withColumn("_turned", turns).withColumn("_settled", F.last(settles, ignorenulls=True).over(running))
+    after = lambda first: F.coalesce("_settled", F.lit(first)) != F.col("_turned")
+    return known.select("*", after(False).alias("_after_closed"), after(True).alias("_after_open")).drop("_turned", "_settled")
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text: source_file, feed_line (from 1) and record.
+
+    Quoted fields may hold line breaks, yet a file is read in splits by many tasks. Each line
+    tells how it changes the state of the quotes; running over a split, and then over the splits
+    of a file, this tells which lines begin a record. Only records of several lines are put
+    together by a shuffle of their own. Empty lines between records don't count.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_row_id"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.regexp_replace("value", "\\A\ufeff", "")).otherwise(F.col("value")).alias("_text"),
     )
-    # Rows of one file split are numbered contiguously by monotonically_increasing_id
-    # within their partition. The first id of every (file, split) pair is found by a
-    # small aggregate, and a running count over the few splits of a file turns the
-    # local position into a record number. Only one row per split is shuffled.
-    splits = with_pos.groupBy(SOURCE_FILE, "_block_start").agg(
-        F.min("_row_id").alias("_first_id"), F.count("*").alias("_rows")
+    quoted = F.col("_text").contains('"')
+    lines = lines.withColumn("_closed", quoted & F.col("_text").rlike(ENDS_OPEN)).withColumn(
+        "_open", ~quoted | F.concat(F.lit('"'), "_text").rlike(ENDS_OPEN)
     )
-    before = Window.partitionBy(SOURCE_FILE).orderBy("_block_start").rowsBetween(
-        Window.unboundedPreceding, -1
+    split = [SOURCE_FILE, "_split"]
+    order = Window.partitionBy(*split).orderBy("_place")
+    lines = _with_states(lines, order).withColumn("_blank", F.col("_text").isin("", "\r"))
+    for state, first in (("closed", False), ("open", True)):
+        before = F.lag(f"_after_{state}", 1, first).over(order)
+        lines = lines.withColumn(f"_begins_{state}", ~before & ~F.col("_blank")).withColumn(f"_within_{state}", before)
+
+    # One row for each split: its effect on the quotes, and how many records begin in it.
+    begins = [F.count_if(f"_begins_{state}").alias(f"_records_{state}") for state in ("closed", "open")]
+    last = F.max_by(F.struct("_after_closed", "_after_open"), "_place").alias("_last")
+    splits = lines.groupBy(*split).agg(last, *begins).select(
+        *split, "_records_closed", "_records_open", F.col("_last._after_closed").alias("_closed"), F.col("_last._after_open").alias("_open")
     )
-    splits = splits.withColumn(
-        "_rows_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))
-    ).drop("_rows")
-    numbered = with_pos.join(splits, [SOURCE_FILE, "_block_start"]).withColumn(
-        FEED_LINE, F.col("_row_id") - F.col("_first_id") + F.col("_rows_before") + 2
+    by_file = Window.partitionBy(SOURCE_FILE).orderBy("_split")
+    entered = F.lag("_after_closed", 1, False).over(by_file)
+    splits = _with_states(splits, by_file).withColumn("_entered_open", entered)
+    records = F.when(F.col("_entered_open"), F.col("_records_open")).otherwise(F.col("_records_closed"))
+    earlier = F.sum("_records").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_records", records).select(*split, "_entered_open", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+
+    own = lambda name: F.when(F.col("_entered_open"), F.col(f"{name}_open")).otherwise(F.col(f"{name}_closed"))
+    placed = lines.join(splits, split).select(
+        *split, "_place", "_text", "_blank", own("_within").alias("_within"), own("_after").alias("_after"),
+        (F.col("_earlier") + F.count_if(own("_begins")).over(order.rowsBetween(Window.unboundedPreceding, 0))).alias(FEED_LINE),
+    ).where(F.col("_within") | ~F.col("_blank"))
+    whole = placed.where(~F.col("_within") & ~F.col("_after")).select(SOURCE_FILE, FEED_LINE, F.col("_text").alias("record"))
+    parts = F.sort_array(F.collect_list(F.struct("_split", "_place", "_text")))
+    joined = placed.where(F.col("_within") | F.col("_after")).groupBy(SOURCE_FILE, FEED_LINE).agg(
+        F.array_join(F.transform(parts, lambda line: line["_text"]), "\n").alias("record")
     )
-    return numbered.select(SOURCE_FILE, FEED_LINE, *data_columns)
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", "\r\\z", ""))
+
+
+def read_feed_csv(spark: SparkSession, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Read landed CSV files into the feed shape, every column as text.
+
+    Headers are lower-cased. ``headers`` gives the feed column for headers that a
+    publication words differently; it is compared without case. Columns of a file that are
+    named like the two order columns give way to them. Quoted fields may hold commas, doubled
+    quotes and line breaks, which stay as they are; short rows are padded with NULL and long rows cut. Each row gets
+    ``source_file`` (the file it came from) and ``feed_line`` (its record number
+    in that file, the header being record 1). Large files are read by several tasks.
+    """
+    options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+    found = spark.read.options(header=True, inferSchema=False, encoding="UTF-8", **options).csv(path).columns
+    names = {old.lower(): new for old, new in (headers or {}).items()}
+    columns = [names.get(c.lower(), c.lower()) for c in found]
+    schema = ", ".join(f"c{i} string" for i in range(len(columns)))
+    records = csv_records(spark, path).where(F.col(FEED_LINE) > 1)
+    parsed = records.select(SOURCE_FILE, FEED_LINE, F.from_csv("record", schema, options).alias("_row"))
+    kept = [F.col(f"_row.c{i}").alias(c) for i, c in enumerate(columns) if c not in FEED_ORDER]
+    return parsed.select(SOURCE_FILE, FEED_LINE, *kept)

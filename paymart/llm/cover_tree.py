@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.components import components
@@ -112,20 +112,25 @@ def _child_pairs(a: CoverTree, b: CoverTree, level: int, i: np.ndarray, j: np.nd
 def _wide_pairs(a: CoverTree, b: CoverTree, level: int, x: np.ndarray, y: np.ndarray):
     """Every node of x with every node of y, by matrix products; pairs surely out of reach are left out.
 
-    Single vectors, mostly the bulk, have no radius, so their products alone decide.
+    Single vectors, mostly the bulk, have no radius, so their products alone decide. Products in
+    single precision, less their largest error, sort out most pairs; the rest is computed exactly.
     """
     limit = np.sqrt(2 - 2 * a.cosine)
+    error = (a.unit.shape[1] + 4) * 2.0**-23
     for own in (x[a.radii[level][x] == 0], x[a.radii[level][x] > 0]):
         for other in (y[b.radii[level][y] == 0], y[b.radii[level][y] > 0]):
             if not len(own) or not len(other):
                 continue
             reach = limit + MARGIN + a.radii[level][own].max() + b.radii[level][other].max()
             least = min(a.cosine, 1 - reach**2 / 2)
-            columns = b.unit[b.starts[level][other]].T
+            columns = b.unit[b.starts[level][other]].astype(np.float32).T
             for low in range(0, len(own), 512):
-                dot = a.unit[a.starts[level][own[low : low + 512]]] @ columns
-                row, column = np.nonzero(dot >= least)
-                yield own[low + row], other[column], dot[row, column]
+                near = a.unit[a.starts[level][own[low : low + 512]]].astype(np.float32) @ columns >= least - error
+                found = np.flatnonzero(near)
+                for part in np.split(found, range(WIDE, len(found), WIDE)):
+                    i, j = own[low + part // len(other)], other[part % len(other)]
+                    dot = np.einsum("ij,ij->i", a.unit[a.starts[level][i]], b.unit[b.starts[level][j]])
+                    yield i[dot >= least], j[dot >= least], dot[dot >= least]
 
 
 def linked_ranges(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -183,14 +188,17 @@ def compare_blocks(a: CoverTree, b: CoverTree, copies: np.ndarray, cosine: float
     return np.cumsum(found)[:-1], roots(len(copies), np.concatenate([none, *left]), np.concatenate([none, *right]))
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _blocks(vectors: DataFrame, length: int) -> DataFrame:
-    """One row per block: its number, centre and radius, and ids, copies and vectors as bytes."""
+    """One row per block: pivot and part name it; its centre and radius, and ids, copies and vectors as bytes."""
     n = vectors.count()
     wanted = -(-n // BLOCK_ROWS)
     # A pivot for each block, up to 1,024, from a hash order of the vectors.
     found = vectors.orderBy(F.xxhash64("id")).limit(min(wanted, 1024)).toArrow()
-    pivots = matrix(found["vector"], length)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = _units(matrix(found["vector"], length))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,71 +213,83 @@ def _blocks(vectors: DataFrame, length: int) -> DataFrame:
     dealt = dealt.join(F.broadcast(parts), "pivot").withColumn(  # at most 1,024 pivots
         "part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     )
+    stored_as = _stored_as(vectors)
 
     def build(rows: pa.Table) -> pa.Table:
-        unit = matrix(rows["vector"], length)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        own = matrix(rows["vector"], length)
+        unit = _units(own)
         centre = unit.mean(axis=0)
         radius = float(np.sqrt(((unit - centre) ** 2).sum(axis=1)).max())
         order, tree = CoverTree.build(unit)
         made = {k: [rows[k].to_numpy()[order].astype(np.int64).tobytes()] for k in ("id", "copies")}
-        made |= {"units": [tree.unit.tobytes()], "starts": [[s.tolist() for s in tree.starts]]}
-        return pa.table({"centre": [centre], "radius": [radius], **made})
-
-    built = dealt.groupBy("pivot", "part").applyInArrow(
-        build, "centre array<double>, radius double, id binary, copies binary, units binary, starts array<array<bigint>>"
+        made |= {"vectors": [own[order].astype(stored_as).tobytes()], "starts": [[s.tolist() for s in tree.starts]]}
+        name = {k: rows[k].slice(0, 1) for k in ("pivot", "part")}
+        return pa.table({**name, "centre": [centre], "radius": [radius], **made})
+
+    built = dealt.repartition(min(wanted + len(pivots), 4096), "pivot", "part").groupBy("pivot", "part").applyInArrow(
+        build,
+        "pivot int, part int, centre array<double>, radius double, "
+        "id binary, copies binary, vectors binary, starts array<array<bigint>>",
     )
-    built = stored(built, "vector-blocks")
-    # One row of a few numbers for each block: small enough to number in one task.
-    keys = built.select("id", F.xxhash64("id").alias("key")).select("key")
-    numbers = keys.withColumn("block", F.row_number().over(Window.orderBy("key")) - 1)
-    return stored(built.withColumn("key", F.xxhash64("id")).join(numbers, "key").drop("key"), "numbered-blocks")
+    return stored(built, "vector-blocks")
 
 
-def _classes(distinct: DataFrame, length: int, cosine: float) -> DataFrame:
-    """Links and component of each distinct vector, all of one length: vector, id, n_links, component."""
-    blocks = _blocks(distinct.select("id", "copies", "vector"), length)
-    heads = blocks.select("block", "centre", "radius")
-    partner = heads.select(*[F.col(c).alias(f"other_{c}") for c in heads.columns])
-    last = blocks.count() - 1
+def _stored_as(vectors: DataFrame) -> str:
+    """The type that holds the components of ``vector`` without loss."""
+    return "<f4" if dict(vectors.dtypes)["vector"] == "array<float>" else "<f8"
+
+
+def block_pairs(blocks: DataFrame, cosine: float) -> DataFrame:
+    """Every pair of blocks that may have links, each block with itself too; the second one's columns begin with other_.
+
+    Tasks read the stored blocks of both sides where they lie. A shuffle would write every
+    block once for each partner, which grows with the square of the vectors.
+    """
+    other = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
     apart = F.sqrt(F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
     limit = float(np.sqrt(2 - 2 * cosine)) + MARGIN
-    pairs = (
-        heads.withColumn("other_block", F.explode(F.sequence("block", F.lit(last))))
-        .join(partner, "other_block")
-        .where(apart - F.col("radius") - F.col("other_radius") <= limit)
-        .select("block", "other_block")
-    )
-    body = blocks.select("block", "id", "copies", "units", "starts")
-    other = body.select(*[F.col(c).alias(f"other_{c}") for c in body.columns])
-    tasks = pairs.join(body, "block").join(other, "other_block")
-    tasks = tasks.repartition(min(last * (last + 1) // 2 + last + 1, 4096), F.xxhash64("block", "other_block"))
+    once = F.struct("pivot", "part") <= F.struct("other_pivot", "other_part")
+    near = apart - F.col("radius") - F.col("other_radius") <= limit
+    return blocks.join(other.hint("shuffle_replicate_nl"), once & near)
+
+
+def _classes(distinct: DataFrame, length: int, cosine: float) -> DataFrame:
+    """Links and component of each distinct vector, all of one length: digest, id, n_links, component."""
+    vectors = distinct.select("id", "copies", "vector")
+    pairs, stored_as = block_pairs(_blocks(vectors, length), cosine), _stored_as(vectors)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 sides = []
                 for side in ("", "other_"):
-                    unit = np.frombuffer(row[f"{side}units"]).reshape(-1, length)
+                    own = np.frombuffer(row[f"{side}vectors"], stored_as).astype(np.float64)
                     starts = [np.array(level) for level in row[f"{side}starts"]]
-                    sides.append(CoverTree(unit, starts))
+                    sides.append(CoverTree(_units(own.reshape(-1, length)), starts))
                 a, b = sides
                 ids, copies = (np.frombuffer(row[k] + row[f"other_{k}"], np.int64) for k in ("id", "copies"))
-                same = row["block"] == row["other_block"]
                 found, root = compare_blocks(a, b, copies, cosine)
-                if same:  # both halves are the same vectors
+                if (row["pivot"], row["part"]) == (row["other_pivot"], row["other_part"]):
+                    # Both halves are the same vectors, and each finds itself.
+                    found[: len(a.unit)] -= copies[: len(a.unit)]
                     found[len(a.unit) :] = 0
-                linked = np.flatnonzero((found > 0) | (root != np.arange(len(root))))
+                linked = np.flatnonzero(found > 0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[linked]), pa.array(found[linked]), pa.array(ids[root[linked]])], names=["id", "n", "root"]
                 )
 
-    found = stored(tasks.mapInArrow(compare, "id long, n long, root long"), "vector-links")
-    counts = found.groupBy("id").agg((F.sum("n") - 1).alias("n_links"))  # a vector finds itself too
+    found = stored(pairs.mapInArrow(compare, "id long, n long, root long"), "vector-links")
+    others = found.groupBy("id").agg(F.sum("n").alias("others"))
     parts = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    return distinct.select("vector", "id").join(counts, "id", "left").join(
+    return distinct.select("digest", "id", "copies").join(others, "id", "left").join(
         parts.withColumnRenamed("node", "id"), "id", "left"
-    )
+    ).select("digest", "id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component")
+
+
+def _digest(vector: Column) -> Column:
+    """A digest that only equal vectors share; -0.0 and 0.0 are one value, as in a cosine."""
+    return F.md5(F.transform(vector, lambda x: F.when(x != 0, x)).cast("string").cast("binary"))
 
 
 def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -282,19 +302,17 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     """
     rows = df.select(F.col(key).alias("vec"), F.when(usable(F.col(vector)), F.col(vector)).alias("vector"))
     # -0.0 and 0.0 are one value to a group, as in a cosine.
-    distinct = stored(
-        rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec").alias("id"), F.count("*").alias("copies")),
-        "distinct-vectors",
-    )
+    groups = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(groups.withColumn("digest", _digest(F.col("vector"))), "distinct-vectors")
     found = [_classes(distinct.where(F.size("vector") == length), length, cosine) for length in lengths(distinct, "vector")]
     if not found:
         alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec").alias("component_id"), F.lit(True).alias("kept")]
         return rows.select(F.col("vec").alias(key), *alone)
     classes = reduce(DataFrame.unionByName, found).select(
-        F.xxhash64("vector").alias("hash"), "vector", "n_links", F.coalesce("component", "id").alias("component_id")
+        "digest", "n_links", F.coalesce("component", "id").alias("component_id")
     )
-    keyed = rows.withColumn("hash", F.xxhash64("vector")).withColumnRenamed("vector", "own")
-    joined = join_spread(keyed, classes, "hash", F.col("vec")).where("own IS NULL OR vector IS NULL OR own = vector")
+    keyed = rows.select("vec", _digest(F.col("vector")).alias("digest"))
+    joined = join_spread(keyed, classes, "digest", F.col("vec"))
     component = F.coalesce("component_id", "vec")
     return joined.select(
         F.col("vec").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

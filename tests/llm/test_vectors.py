@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from paymart.llm.cover_tree import near_vectors
+from paymart.llm.cover_tree import block_pairs, near_vectors
 from paymart.llm.vector_search import nearest_vectors
 
 
@@ -49,3 +49,13 @@ def test_vectors_of_a_rarer_length_are_compared_too(spark):
     near = nearest_vectors(df, df.where("vec_id IN (9, 2)"), k=2).collect()
     got = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in near)
     assert got == [(2, 1, 5, 11.0), (2, 2, 4, 9.0), (9, 1, 10, 6.0), (9, 2, 12, 6.0)]
+
+
+def test_blocks_meet_without_a_shuffle(spark, scratch):
+    rows = [(i, 0, [float(i), 0.0], 0.5, bytes(8)) for i in range(4)]
+    spark.createDataFrame(rows, "pivot int, part int, centre array<double>, radius double, vectors binary").write.parquet(f"{scratch}/blocks")
+    pairs = block_pairs(spark.read.parquet(f"{scratch}/blocks"), 0.95)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    found = sorted((r["pivot"], r["other_pivot"]) for r in pairs.collect())
+    assert found == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (2, 3), (3, 3)]

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 # Rows of the order per block: a window over one block must fit one task.
 DEFAULT_BLOCK_ROWS = 1 << 20
+# Hashes of repeated keys that are held at once, at eight bytes each.
+MOST_REPEATED = 1 << 22
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -52,6 +54,26 @@ def first_per_key(
     ).drop("_first_rank")
 
 
+def split_repeated(
+    df: DataFrame, key: Column, most_repeated: int = MOST_REPEATED
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows whose ``key`` no other row has, and the rest: only the rest needs a first-wins step.
+
+    A job over the key alone finds the hashes that occur more than once; then both parts are
+    plain filters of ``df``, so wide rows are neither sorted nor shuffled. A part is None if it
+    has no rows. With more than ``most_repeated`` such hashes, all rows are in the rest.
+    """
+    digest = F.xxhash64(key)
+    hashes = df.select(digest.alias("_hash")).groupBy("_hash").agg(F.count("*").alias("_rows"))
+    found = hashes.where(F.col("_rows") > 1).select("_hash").limit(most_repeated + 1).toArrow()
+    if not found.num_rows:
+        return df, None
+    if found.num_rows > most_repeated:
+        return None, df
+    repeated = F.broadcast(df.sparkSession.createDataFrame(found))
+    return tuple(df.join(repeated, digest == F.col("_hash"), how) for how in ("left_anti", "left_semi"))
+
+
 def _blocked(
     df: DataFrame, order: Sequence[str], block_rows: int, prefix: str = "_blk"
 ) -> tuple[DataFrame, list[str]]:

@@ -2,12 +2,14 @@
 
 Cleaning, typing and flagging are a few layered projections over the feed (no
 shuffle); the first-wins deduplication on ``record_id`` is one shuffle on that key
-with a map-side limit of one row per key.
+with a map-side limit of one row per key. ``stage_feed`` leaves out of it the rows
+whose record id occurs once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from paymart.functions.parse import (
     truncate_to_long,
 )
 from paymart.functions.text import clean
-from paymart.operators.ordering import first_per_key
+from paymart.operators.ordering import first_per_key, split_repeated
 from paymart.sources.columns import DATE, FIELDS, INTEGER, NAMING_A_PRODUCT, SLOTS, TEXT, Field, names_of
 from paymart.sources.feed import FEED_ORDER, raw
 
@@ -144,8 +146,17 @@ def stage_feed(
     loaded_at: Column | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Staging for one load of a feed: ``stage_rows`` then ``staging_dedup`` in feed order."""
-    return staging_dedup(stage_rows(feed, batch, loaded_at, keep), FEED_ORDER)
+    """Staging for one load of a feed: its usable rows, the first of each ``record_id`` in feed order.
+
+    Staged rows are wide. Only those whose record id occurs again are sorted to find the first.
+    """
+    alone, several = split_repeated(feed, record_id(feed))
+    parts = []
+    if alone is not None:
+        parts.append(stage_rows(alone, batch, loaded_at, keep))
+    if several is not None:
+        parts.append(staging_dedup(stage_rows(several, batch, loaded_at, keep), FEED_ORDER))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def required_fields(feed: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 from paymart.operators import analytics, quality
 from paymart.operators.model import PaymentModel, build_model
 from paymart.operators.slicing import state_quota, wanted_states
-from paymart.operators.staging import load_counts, stage_rows, staging_dedup
+from paymart.operators.staging import load_counts, stage_feed, stage_rows, staging_dedup
 from paymart.plans.export import export_csv, read_csv_export
 from paymart.plans.warehouse import Warehouse, new_version
 from paymart.sources.feed import FEED_ORDER
@@ -103,7 +103,7 @@ AUDIT_SCHEMA = StructType(
 
 def stage_whole_feed(feed: DataFrame, loaded_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Staging of one load of a whole feed: usable rows, first per record id."""
-    return staging_dedup(stage_rows(feed, batch=1, loaded_at=loaded_at, keep=keep), FEED_STAGING_ORDER)
+    return stage_feed(feed, loaded_at=loaded_at, keep=keep)
 
 
 def feed_model(feed: DataFrame) -> PaymentModel:

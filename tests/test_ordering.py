@@ -1,6 +1,8 @@
 import random
 
-from paymart.operators.ordering import first_n_per_group, first_per_key, sequence_numbers
+from pyspark.sql import functions as F
+
+from paymart.operators.ordering import first_n_per_group, first_per_key, sequence_numbers, split_repeated
 
 
 def rows(n, seed=7):
@@ -51,3 +53,13 @@ def test_first_per_key_plans_a_map_side_limit(spark):
     df = first_per_key(frame(spark, rows(50)), ["g"], ["file", "line"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_only_rows_with_repeated_keys_need_ranking(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", 4), (None, 5)], "k string, n int")
+    alone, several = split_repeated(df, F.col("k"))
+    assert sorted(r["n"] for r in alone.collect()) == [2, 4, 5]
+    assert sorted(r["n"] for r in several.collect()) == [1, 3]
+    assert split_repeated(df.where("n > 1"), F.col("k"))[1] is None
+    alone, several = split_repeated(df.unionByName(df), F.col("k"), most_repeated=2)
+    assert alone is None and several.count() == 10

@@ -352,7 +352,7 @@ def append_staging(
     if existing is not None:
         batch = (existing.agg(F.max("_batch")).first()[0] or 0) + 1
     counts = load_counts(feed).first()
-    staged = staging_dedup(stage_rows(feed, batch=batch, loaded_at=loaded_at), FEED_STAGING_ORDER)
+    staged = stage_feed(feed, batch, loaded_at)
     if existing is not None:
         staged = staged.join(existing.select("record_id"), "record_id", "left_anti")
     version, part = (current[0], current[1] + 1) if current else (new_version(), 0)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.text import clean
 from paymart.operators.model import build_model
-from paymart.operators.staging import STAGING_COLUMNS, stage_rows, staging_dedup
+from paymart.operators.staging import STAGING_COLUMNS, stage_feed
 from paymart.plans.payments import FEED_STAGING_ORDER
 from paymart.plans.warehouse import Warehouse, new_version
+from paymart.sources.feed import raw
 
 
 def offered_rows(refresh: DataFrame) -> DataFrame:
     """The refresh's first usable row per record id, of those not declared unchanged."""
-    declared = stage_rows(refresh).where(~F.col("change_type").eqNullSafe(F.lit("UNCHANGED")))
-    return staging_dedup(declared, FEED_STAGING_ORDER)
+    return stage_feed(refresh.where(~clean(raw(refresh, "change_type")).eqNullSafe(F.lit("UNCHANGED"))))
 
 
 def without_known(new: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:

@@ -32,8 +32,14 @@ def col_or_lit(c: str | Column) -> Column:
 
 
 def clean(c: str | Column) -> Column:
-    """Strip white space from both ends; a blank value becomes NULL."""
-    return F.nullif(F.btrim(col_or_lit(c), F.lit(WHITESPACE)), F.lit(""))
+    """Strip white space from both ends; a blank value becomes NULL.
+
+    Looking for 29 characters is slow, so a value that begins and ends with a visible ASCII
+    character, as nearly all do, is taken as it is.
+    """
+    value = col_or_lit(c)
+    ends = [(end >= F.lit("!")) & (end < F.lit("\x7f")) for end in (value, F.substring(value, -1, 1))]
+    return F.when(ends[0] & ends[1], value).otherwise(F.nullif(F.btrim(value, F.lit(WHITESPACE)), F.lit("")))
 
 
 

@@ -19,6 +19,9 @@ def one(spark, expr, value):
         ("\tx\n", "x"),
         (" y ", "y"),
         ("　z ", "z"),
+        ("x\u3000", "x"),
+        ("!\x7f", "!\x7f"),
+        ("é", "é"),
         ("   ", None),
         ("", None),
         (None, None),

@@ -12,7 +12,7 @@ def clean_feed(spark):
     return feed(spark, [
         to_clinician(2, recipient_state="TX"),
         to_clinician(3, recipient_state="NY"),
-        to_clinician(4, recipient_state="CA"),
+        to_clinician(4, recipient_state="CA", record_id="1000000003"),
     ])
 
 

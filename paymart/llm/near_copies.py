@@ -33,6 +33,8 @@ SHINGLE = 5
 BANDS, ROWS = 10, 3
 SKETCH = (2, 1 << 16)
 BLOCK_TEXTS = 1024
+# Bytes of text handled at once: their words and shingles take up to a hundred times as much.
+GROUP_BYTES = 1 << 19
 U64 = np.uint64
 ODD = U64(0x9E3779B97F4A7C15)
 # An odd factor for each of a shingle's words, so that their order counts.
@@ -64,31 +66,32 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat((data[at] + U64(1)) * powers[place], np.cumsum(lengths) - lengths)), counts
 
 
-def word_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
-    """A count-min sketch of the words' document frequencies over all texts, and the number of texts."""
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of the first column the words of each sketch cell occur; cell -1 counts the texts."""
     rows, width = SKETCH
+    found, texts = np.zeros(rows * width, np.int64), 0
+    for batch in batches:
+        for start, stop in groups(batch.column(0), GROUP_BYTES):
+            words, counts = word_hashes(batch.column(0).slice(start, stop - start))
+            texts += len(counts)
+            doc = np.repeat(np.arange(len(counts), dtype=U64), counts)
+            for row in range(rows):
+                cell = words >> U64(16 * row) & U64(width - 1)
+                pairs = np.sort(doc << U64(16) | cell)
+                first = np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)]
+                once = (pairs[first] & U64(width - 1)).astype(np.int64)
+                found[row * width : (row + 1) * width] += np.bincount(once, minlength=width)
+    used = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.append(used, -1)), pa.array(np.append(found[used], texts))], names=["cell", "n"]
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(rows * width, np.int64), 0
-        for batch in batches:
-            for start, stop in groups(batch.column(0)):
-                words, counts = word_hashes(batch.column(0).slice(start, stop - start))
-                texts += len(counts)
-                doc = np.repeat(np.arange(len(counts), dtype=U64), counts)
-                for row in range(rows):
-                    cell = words >> U64(16 * row) & U64(width - 1)
-                    pairs = np.sort(doc << U64(16) | cell)
-                    first = np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)]
-                    once = (pairs[first] & U64(width - 1)).astype(np.int64)
-                    found[row * width : (row + 1) * width] += np.bincount(once, minlength=width)
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(used, -1)), pa.array(np.append(found[used], texts))], names=["cell", "n"]
-        )
-
-    totals = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+
+def word_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
+    """A count-min sketch of the words' document frequencies over all texts, and the number of texts."""
+    totals = docs.select(text).mapInArrow(count_words, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     found = totals.toArrow()  # at most as many rows as the sketch has cells
-    sketch, cell = np.zeros(rows * width + 1, np.int64), found["cell"].to_numpy()
+    sketch, cell = np.zeros(SKETCH[0] * SKETCH[1] + 1, np.int64), found["cell"].to_numpy()
     sketch[cell] = found["n"].to_numpy()  # cell -1, the last, has the number of texts
     return sketch[:-1].reshape(SKETCH), int(sketch[-1])
 
@@ -172,7 +175,7 @@ def text_bands(docs: DataFrame, shingles: Shingles, key: str, text: str) -> Data
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in groups(batch.column("text"), 1 << 20):
+            for start, stop in groups(batch.column("text"), GROUP_BYTES):
                 rows = batch.slice(start, stop - start)
                 found, times, weight, per_text = shingles.of(rows.column("text"))
                 bands = np.zeros((len(per_text), BANDS), np.int64)
@@ -269,7 +272,7 @@ def text_links(docs: DataFrame, candidates: DataFrame, shingles: Shingles, key:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in groups(batch.column("text"), 1 << 20):
+            for start, stop in groups(batch.column("text"), GROUP_BYTES):
                 rows = batch.slice(start, stop - start)
                 found, times, weight, per_text = shingles.of(rows.column("text"))
                 number = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)

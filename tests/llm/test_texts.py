@@ -2,13 +2,14 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from paymart.llm import toxicity
 from paymart.llm.line_templates import drop_repeated_lines
-from paymart.llm.near_copies import keep_one_of_each_class, near_copy_classes
+from paymart.llm.near_copies import count_words, keep_one_of_each_class, near_copy_classes
 from paymart.llm.page_samples import PageMaker
 from paymart.llm.page_text import train_page_model
 from paymart.llm.page_tree import parse
@@ -152,3 +153,13 @@ def test_hidden_elements_hide_only_their_own_contents():
     assert lines(unclosed + "<p>five<title>six") == ["one two", "three", "four", "fivesix"]
     assert lines("<p>a<svg><svg><text>no</text></svg>no</svg> b<select><option>no</select><script>'<p>no'</script>") == ["a b"]
     assert lines("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds") == ["so x=2 holds"]
+
+
+def test_counting_words_takes_little_memory_beside_the_texts():
+    texts = pa.array([" ".join(words(random.Random(i), 500)) for i in range(1500)])
+    tracemalloc.start()
+    (found,) = count_words(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("n")[-1].as_py() == 1500
+    assert peak < 50 << 20

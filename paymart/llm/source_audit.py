@@ -6,8 +6,8 @@ the words that a source uses more than its language.
 
 Word counts come from one pass over the texts, in the way large inverted indexes are built:
 
-1. A task counts words per language and source in memory. When its table is full, it writes
-   the table as a run sorted by term and starts anew.
+1. A task numbers the words and counts the numbers per language and source with numpy. When
+   its table is full, it writes the table as a run sorted by term and starts anew.
 2. Terms are dealt to shards by hash. Each shard merges its sorted runs, so the counts of a
    term meet in one place and rare terms leave at once.
 3. Distances start from the value that two sources have if neither uses a word. The shard
@@ -19,19 +19,21 @@ exact and doesn't depend on the order of addition.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paymart.llm.tables import stored
+from paymart.llm.tokens import groups
 
-# Terms in the tables of a task before they are written as a run, and bytes of a text read at once.
-RUN_TERMS = 500_000
+# Counts in the table of a task before they are written as a run, and bytes of a text read at once.
+RUN_TERMS = 2_000_000
 PIECE_BYTES = 4 << 20
 # A term counts if so many documents of its language have it.
 LEAST_DOCUMENTS = 30
@@ -63,40 +65,85 @@ def words(text: str) -> Iterator[list[bytes]]:
     yield data[start:].split()
 
 
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The distinct keys of all parts, ascending, and the sums of what stands beside them."""
+    keys, *values = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
+
+
+def _text_terms(texts: list[str], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each text has each of its terms, by a key of the text's place and the term's number.
+
+    ``numbers`` grows by the terms that it lacks.
+    """
+    parts, held, places, sizes = [], [], [], []
+
+    def count() -> None:
+        coded = pa.array(held, pa.binary()).dictionary_encode()
+        own = np.array([numbers.setdefault(t, len(numbers)) for t in coded.dictionary.to_numpy(zero_copy_only=False)], np.int64)
+        keys = np.repeat(np.array(places, np.int64) << 32, sizes)
+        keys = np.sort(keys | own[coded.indices.to_numpy()]) if len(held) else keys
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        parts.append((keys[first], np.diff(np.append(first, len(keys)))))
+        for own in (held, places, sizes):
+            own.clear()
+
+    for place, text in enumerate(texts):
+        for piece in words(text):
+            if held and len(held) + len(piece) > PIECE_BYTES // 4:
+                count()
+            held += piece
+            places.append(place)
+            sizes.append(len(piece))
+    count()
+    return parts[0] if len(parts) == 1 else _added_up(parts)
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of terms with their count and documents for each language and source, sorted by term.
 
     The empty term stands for a language and source as such: not all documents have words.
     """
-    counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
-    documents: dict[tuple[str, str], Counter] = defaultdict(Counter)
+    numbers, places = {b"": 0}, {}
+    parts, held = [], 0
 
     def run() -> Iterator[pa.RecordBatch]:
-        rows = sorted((lang, term, source) for (lang, source), own in documents.items() for term in own)
-        for start in range(0, len(rows), 50_000):
-            part = rows[start : start + 50_000]
-            langs, terms, sources = zip(*part)
-            n = [counts[lang, source][term] for lang, term, source in part]
-            docs = [documents[lang, source][term] for lang, term, source in part]
-            terms = pa.array(terms, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(langs), terms, pa.array(sources), pa.array(n), pa.array(docs)], schema=_RUNS)
-        counts.clear()
-        documents.clear()
-
-    held = 0
+        keys, n, docs = parts[0]
+        terms = pa.array(list(numbers), pa.binary())
+        langs, sources = (pa.array(own, pa.string()) for own in zip(*places))
+        group, term = keys >> 32, keys & 0xFFFFFFFF
+        rank = np.empty(len(terms), np.int64)
+        rank[pc.sort_indices(terms).to_numpy()] = np.arange(len(terms))
+        lang_rank = pc.rank(langs, tiebreaker="dense").to_numpy().astype(np.int64)
+        order = np.argsort(lang_rank[group] << 32 | rank[term])
+        terms = terms.cast(pa.string())
+        for start in range(0, len(order), 50_000):
+            part = order[start : start + 50_000]
+            own, its_term = pa.array(group[part]), pa.array(term[part])
+            columns = [langs.take(own), terms.take(its_term), sources.take(own), pa.array(n[part]), pa.array(docs[part])]
+            yield pa.RecordBatch.from_arrays(columns, schema=_RUNS)
+
     for batch in batches:
-        for lang, source, text in zip(*[c.to_pylist() for c in batch.columns]):
-            count, document = counts[lang, source], documents[lang, source]
-            seen, before = {b""}, len(document)
-            for piece in words(text):
-                count.update(piece)
-                seen.update(piece)
-            document.update(seen)
-            held += len(document) - before
+        for start, stop in groups(batch.column("text"), PIECE_BYTES):
+            rows = batch.slice(start, stop - start)
+            langs, sources, texts = (rows.column(c).to_pylist() for c in ("lang", "source", "text"))
+            group = np.array([places.setdefault(g, len(places)) for g in zip(langs, sources)], np.int64) << 32
+            keys, n = _text_terms(texts, numbers)
+            once = np.ones(len(keys), np.int64)
+            parts += [(group[keys >> 32] | keys & 0xFFFFFFFF, n, once), (group, np.zeros_like(group), np.ones_like(group))]
+            held += len(keys) + len(group)
             if held >= RUN_TERMS:
+                parts = [_added_up(parts)]
+                held = len(parts[0][0])
+            if held >= RUN_TERMS // 2 and len(parts) == 1:
                 yield from run()
-                held = 0
-    if documents:
+                numbers, places = {b"": 0}, {}
+                parts, held = [], 0
+    if parts:
+        parts = [_added_up(parts)]
         yield from run()
 
 

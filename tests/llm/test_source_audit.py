@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from paymart.llm import source_audit as module
 from paymart.llm.source_audit import source_divergence, words
 
@@ -68,5 +70,14 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     assert [w for piece in words(text) for w in piece] == re.sub("[^a-z]", " ", text).encode().split()
 
 
+def test_a_text_read_in_pieces_is_one_document_of_its_terms(monkeypatch):
+    monkeypatch.setattr(module, "PIECE_BYTES", 16)
+    texts = ["aa bb " * 20 + "cc", "bb"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 2, "source": ["s"] * 2, "text": texts})
+    rows = [tuple(r.values()) for part in module._index(iter([batch, batch])) for r in part.to_pylist()]
+    wanted = [("", 0, 4), ("aa", 40, 2), ("bb", 42, 4), ("cc", 2, 2)]
+    assert rows == [("en", term, "s", n, docs) for term, n, docs in wanted]
+
+
 def test_no_documents_give_no_rows(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0

@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 
 # Texts are encoded in groups of about this many bytes, so memory doesn't follow the batch size.
 GROUP_BYTES = 4 << 20
-# Distinct chunks kept between batches; a full cache starts again empty.
-CACHED_CHUNKS = 500_000
-CACHED_PIECES = 800_000
+# Distinct chunks kept between batches; a full cache starts again with those in use.
+CACHED_CHUNKS = 800_000
 # White space of any kind, also the control characters that some libraries count as such.
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+# Letters that are letters in every version of Unicode.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-Ωα-ωЀ-ҁ"
 
 
 def groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
@@ -59,34 +61,41 @@ class PieceCache:
         self.starts = np.zeros(1 << 14, np.int64)
         self.used = 0
 
-    def _add(self, pieces: list) -> None:
-        found = self.encode(pieces)
-        new = np.frombuffer(b"".join(found), np.uint32)
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        need, first = self.used + len(new), len(self.slots)
+    def _add(self, pieces: list, ids: np.ndarray, lengths: np.ndarray) -> None:
+        need, first = self.used + len(ids), len(self.slots)
         if need > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros(max(need, len(self.flat)), np.uint32)])
         if first + len(pieces) + 1 > len(self.starts):
             more = max(len(pieces) + 1, len(self.starts))
             self.starts = np.concatenate([self.starts, np.zeros(more, np.int64)])
-        self.flat[self.used : need] = new
+        self.flat[self.used : need] = ids
         self.starts[first + 1 : first + 1 + len(pieces)] = self.used + np.cumsum(lengths)
         self.slots.update(zip(pieces, range(first, first + len(pieces))))
         self.used = need
 
+    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self.starts[slots]
+        lengths = self.starts[slots + 1] - starts
+        return self.flat[ragged(starts, lengths)], lengths
+
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``pieces`` in order, and how many each piece has."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.slots) + len(distinct) > max(self.cached, len(distinct)):
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        known, unknown = slots >= 0, np.flatnonzero(slots < 0)
+        if len(self.slots) + len(unknown) > self.cached:
+            used = self._gather(slots[known])
             self.clear()
-        if new := [p for p in distinct if p not in self.slots]:
-            self._add(new)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        where = slots[coded.indices.to_numpy()] if len(pieces) else np.zeros(0, np.int64)
-        starts = self.starts[where]
-        lengths = self.starts[where + 1] - starts
-        return self.flat[ragged(starts, lengths)], lengths
+            self._add(distinct[known].tolist(), *used)
+            slots[known] = np.arange(len(self.slots))
+        if len(unknown):
+            slots[unknown] = len(self.slots) + np.arange(len(unknown))
+            new = distinct[unknown].tolist()
+            found = self.encode(new)
+            lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self._add(new, np.frombuffer(b"".join(found), np.uint32), lengths)
+        return self._gather(slots[coded.indices.to_numpy()] if len(pieces) else np.zeros(0, np.int64))
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -124,7 +133,6 @@ class ChunkEncoder:
             rf"'s|'t|'re|'ve|'m|'ll|'d|{lead}[A-Za-z]+|{lead}[0-9]{digits}|{lead}[^\sA-Za-z0-9]+{runs}",
             re.ASCII,
         ).findall
-        self.pieces: dict[str, bytes] = {}
         self.cache = PieceCache(self._packed)
 
     def whole(self, texts: list[str]) -> list[list[int]]:
@@ -134,31 +142,23 @@ class ChunkEncoder:
     def _split(self, chunk: str) -> list[str]:
         """The pieces of a chunk, in the letters of the byte-level vocabulary."""
         if chunk.isascii():
-            if chunk.isalpha():
-                return [chunk.lower() if self.lowers else chunk]
-            found = self.ascii_split(chunk.lower() if self.lowers else chunk)
-            return [p if p.isalpha() else p.translate(self.alphabet) for p in found]
-        if self.lowers:
-            chunk = self.tokenizer.normalizer.normalize_str(chunk)
+            chunk = chunk.lower() if self.lowers else chunk
+            word = chunk[1:] if chunk[:1] == " " else chunk
+            if word.isalpha():
+                return [chunk if word is chunk else self.alphabet[0x20] + chunk[1:]]
+            return [p if p.isalpha() else p.translate(self.alphabet) for p in self.ascii_split(chunk)]
         word = chunk[1:] if chunk[:1] == " " else chunk
-        if word.isalpha() and max(word) < "\u0250":
+        if word.isalpha() and max(word) < "\u0250" and "İ" not in word:
+            # Such letters are in their normal form already.
+            chunk = chunk.lower() if self.lowers else chunk
             return [chunk.encode().decode("latin-1").translate(self.alphabet)]
+        if self.lowers:
+            chunk = self.tokenizer.normalizer.normalize_str(chunk)
         return [p for p, _ in self.splitter.pre_tokenize_str(chunk)]
 
     def _packed(self, chunks: list[str]) -> list[bytes]:
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        known, out = self.pieces, []
-        for chunk in chunks:
-            ids = b""
-            for piece in self._split(chunk):
-                own = known.get(piece)
-                if own is None:
-                    own = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-                    known[piece] = own
-                ids += own
-            out.append(ids)
-        return out
+        split, tokenize = self._split, self.model.tokenize
+        return [array("I", [t.id for piece in split(chunk) for t in tokenize(piece)]).tobytes() for chunk in chunks]
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Texts cut at white space wherever no token can cross the cut, and the rows left whole."""
@@ -172,7 +172,9 @@ class ChunkEncoder:
             return pc.split_pattern(texts, " "), np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         # Runs of white space are tokens of their own: such texts are encoded whole.
         runs = pc.match_substring_regex(texts, f"{SPACE}{SPACE}|{SPACE}$|\\x00|(?i:{self.special})")
-        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n")
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n\x00")
+        # Fewer distinct chunks: a sign after a letter is a piece of its own.
+        marked = pc.replace_substring_regex(marked, f"([{LETTERS}])([.,;:!?])", "\\1\x00\\2")
         rows = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
         return pc.split_pattern(pc.if_else(runs, "", marked), "\x00"), rows
 

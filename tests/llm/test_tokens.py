@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from paymart.llm.byte_pairs import byte_pairs, decode_bytes, encode_bytes, read_ranks
 from paymart.llm.packing import pack_documents
 from paymart.llm.token_files import LEAST_COUNT, compress, expand, read_token_files, write_token_files
-from paymart.llm.tokens import chunk_encoder, read_definition
+from paymart.llm.tokens import PieceCache, chunk_encoder, read_definition
 
 # Made-up texts with what splits oddly: runs of space, contractions, controls, other scripts.
 TEXTS = ["", None, " a  b\n\nc ", "x\x00y z", "<|endoftext|> q", "it's  'll　a b'd", "é ̈a  12 ß", "ΑΣ'S\tq\x1cz", "word " * 3000, "H\u0331 a<|ENDOFTEXT|>", "é, É. œ; Σ! don't.. x,y"]
@@ -41,6 +41,20 @@ def test_chunks_give_the_ids_of_whole_texts(name):
         assert got.tolist() == want[:-1].tolist()
 
 
+def test_a_full_cache_keeps_the_pieces_in_use():
+    encoded = []
+
+    def encode(pieces):
+        encoded.extend(pieces)
+        return [np.array([ord(c) for c in p], np.uint32).tobytes() for p in pieces]
+
+    cache = PieceCache(encode, cached=4)
+    for pieces in (["ab", "c", "", "d"], ["c", "ab", "e", "c"], ["ab", "f", "c", "e"]):
+        ids, lengths = cache.ids(pa.array(pieces))
+        assert "".join(map(chr, ids)) == "".join(pieces) and lengths.tolist() == list(map(len, pieces))
+    assert encoded == ["ab", "c", "", "d", "e", "f"]
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rows = pack_documents(docs(spark), tokenizer_file("byte_bpe_50k.json"), keep=["doc_id", "ids"]).collect()
     rows.sort(key=lambda r: (r["sequence_id"], r["offset"]))

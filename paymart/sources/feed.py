@@ -8,8 +8,13 @@ missing read as NULL, and unknown columns are carried only into the raw payload.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -58,52 +63,100 @@ def _with_states(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return known.select("*", after(False).alias("_after_closed"), after(True).alias("_after_open")).drop("_turned", "_settled")
 
 
+_SPLITS = "source_file string, _split long, _closed boolean, _open boolean, _records_closed long, _records_open long"
+_LINES = "source_file string, feed_line long, _split long, _place long, _text string, _shared boolean"
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The lines that one task reads, in order, split by split and in pieces no longer than a batch."""
+
+    def pieces():
+        for batch in batches:
+            files, starts = batch[SOURCE_FILE], batch["_split"]
+            ends = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+            cuts = [0, *(np.flatnonzero(ends) + 1).tolist(), batch.num_rows]
+            for first, end in zip(cuts, cuts[1:]):
+                if first < end:
+                    yield (files[first].as_py(), starts[first].as_py()), batch.slice(first, end - first)
+
+    for _, own in groupby(pieces(), key=itemgetter(0)):
+        yield (piece for _, piece in own)
+
+
+def _quotes(piece: pa.RecordBatch, first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each line begins and ends within quotes, and whether a record begins with it.
+
+    ``first`` tells whether quotes are open before the first line; for the rest see ``_with_states``.
+    """
+    closed, opened, blank = (piece[c].to_numpy(zero_copy_only=False) for c in ("_closed", "_open", "_blank"))
+    turned = np.logical_xor.accumulate(closed & ~opened)
+    settled = np.maximum.accumulate(np.where(closed == opened, np.arange(len(closed)), -1))
+    after = np.where(settled < 0, first, (closed ^ turned)[settled]) ^ turned
+    within = np.concatenate([[first], after[:-1]])
+    return within, after, ~within & ~blank
+
+
+def _split_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each split: its effect on the quotes, and how many records begin in it."""
+    for pieces in _by_split(batches):
+        states, records = [False, True], [0, 0]
+        for piece in pieces:
+            for i, state in enumerate(states):
+                _, after, begins = _quotes(piece, state)
+                states[i], records[i] = bool(after[-1]), records[i] + int(begins.sum())
+        row = [piece[SOURCE_FILE][0].as_py(), piece["_split"][0].as_py(), *states, *records]
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], [c.split()[0] for c in _SPLITS.split(", ")])
+
+
+def _numbered_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of records, with the record's number and whether it has several lines."""
+    for pieces in _by_split(batches):
+        state = None
+        for piece in pieces:
+            if state is None:
+                state, records, place = piece["_entered_open"][0].as_py(), piece["_earlier"][0].as_py(), 0
+            within, after, begins = _quotes(piece, state)
+            numbers, places = records + np.cumsum(begins), place + np.arange(len(begins))
+            columns = [piece[SOURCE_FILE], pa.array(numbers), piece["_split"], pa.array(places), piece["_text"], pa.array(within | after)]
+            lines = pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _LINES.split(", ")])
+            yield lines.filter(pa.array(within | begins))
+            state, records, place = bool(after[-1]), int(numbers[-1]), place + len(begins)
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files as text: source_file, feed_line (from 1) and record.
 
     Quoted fields may hold line breaks, yet a file is read in splits by many tasks. Each line
-    tells how it changes the state of the quotes; running over a split, and then over the splits
-    of a file, this tells which lines begin a record. Only records of several lines are put
-    together by a shuffle of their own. Empty lines between records don't count.
+    tells how it changes the state of the quotes. A first reading follows the quotes through every
+    split; running over the splits of a file, this tells how each of them begins, so that a second
+    reading can number its records. Texts stay where they are read: only records of several lines
+    are put together by a shuffle. Empty lines between records don't count.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    texts = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
         F.when(F.col("_metadata.file_block_start") == 0, F.regexp_replace("value", "\\A\ufeff", "")).otherwise(F.col("value")).alias("_text"),
     )
     quoted = F.col("_text").contains('"')
-    lines = lines.withColumn("_closed", quoted & F.col("_text").rlike(ENDS_OPEN)).withColumn(
-        "_open", ~quoted | F.concat(F.lit('"'), "_text").rlike(ENDS_OPEN)
+    lines = texts.select(
+        "*",
+        (quoted & F.col("_text").rlike(ENDS_OPEN)).alias("_closed"),
+        (~quoted | F.concat(F.lit('"'), "_text").rlike(ENDS_OPEN)).alias("_open"),
+        F.col("_text").isin("", "\r").alias("_blank"),
     )
     split = [SOURCE_FILE, "_split"]
-    order = Window.partitionBy(*split).orderBy("_place")
-    lines = _with_states(lines, order).withColumn("_blank", F.col("_text").isin("", "\r"))
-    for state, first in (("closed", False), ("open", True)):
-        before = F.lag(f"_after_{state}", 1, first).over(order)
-        lines = lines.withColumn(f"_begins_{state}", ~before & ~F.col("_blank")).withColumn(f"_within_{state}", before)
-
-    # One row for each split: its effect on the quotes, and how many records begin in it.
-    begins = [F.count_if(f"_begins_{state}").alias(f"_records_{state}") for state in ("closed", "open")]
-    last = F.max_by(F.struct("_after_closed", "_after_open"), "_place").alias("_last")
-    splits = lines.groupBy(*split).agg(last, *begins).select(
-        *split, "_records_closed", "_records_open", F.col("_last._after_closed").alias("_closed"), F.col("_last._after_open").alias("_open")
-    )
     by_file = Window.partitionBy(SOURCE_FILE).orderBy("_split")
-    entered = F.lag("_after_closed", 1, False).over(by_file)
-    splits = _with_states(splits, by_file).withColumn("_entered_open", entered)
+    splits = _with_states(lines.drop("_text").mapInArrow(_split_effects, _SPLITS), by_file)
+    splits = splits.withColumn("_entered_open", F.lag("_after_closed", 1, False).over(by_file))
     records = F.when(F.col("_entered_open"), F.col("_records_open")).otherwise(F.col("_records_closed"))
     earlier = F.sum("_records").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_records", records).select(*split, "_entered_open", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
 
-    own = lambda name: F.when(F.col("_entered_open"), F.col(f"{name}_open")).otherwise(F.col(f"{name}_closed"))
-    placed = lines.join(splits, split).select(
-        *split, "_place", "_text", "_blank", own("_within").alias("_within"), own("_after").alias("_after"),
-        (F.col("_earlier") + F.count_if(own("_begins")).over(order.rowsBetween(Window.unboundedPreceding, 0))).alias(FEED_LINE),
-    ).where(F.col("_within") | ~F.col("_blank"))
-    whole = placed.where(~F.col("_within") & ~F.col("_after")).select(SOURCE_FILE, FEED_LINE, F.col("_text").alias("record"))
+    # One row for each split is small; a broadcast leaves the lines in the order they are read.
+    placed = lines.join(F.broadcast(splits), split).mapInArrow(_numbered_lines, _LINES)
+    whole = placed.where(~F.col("_shared")).select(SOURCE_FILE, FEED_LINE, F.col("_text").alias("record"))
     parts = F.sort_array(F.collect_list(F.struct("_split", "_place", "_text")))
-    joined = placed.where(F.col("_within") | F.col("_after")).groupBy(SOURCE_FILE, FEED_LINE).agg(
+    joined = placed.where("_shared").groupBy(SOURCE_FILE, FEED_LINE).agg(
         F.array_join(F.transform(parts, lambda line: line["_text"]), "\n").alias("record")
     )
     return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", "\r\\z", ""))

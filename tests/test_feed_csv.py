@@ -1,10 +1,11 @@
 """Landed CSV files read in splits. All contents are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
-from paymart.sources.feed import read_feed_csv
+from paymart.sources.feed import csv_records, read_feed_csv
 
 FIELDS = ["", "x", '""', '"a,b"', '"say ""so"""', '"two\nlines"', '"\r\n\n"', '5" pipe', '"shut" late', '"""\n"""', "Zoë", '"\n,\n"', " "]
 
@@ -35,3 +36,11 @@ def test_split_files_give_the_records_of_whole_ones(spark, scratch, tiny_splits,
     plain = lambda value: value and value.replace("\r\n", "\n")
     assert [(n, plain(a), plain(b)) for n, a, b in got] == [(n, plain(r[0]), plain(r[1])) for n, r in enumerate(whole, 2)]
     assert any(a == "\r\n\n" for _, a, _ in got)
+
+
+def test_records_are_numbered_without_moving_their_texts(spark, scratch, capsys):
+    with open(f"{scratch}/feed.csv", "w", encoding="utf-8") as file:
+        file.write('record_id,note\n1,plain\n2,"two\nlines"\n')
+    csv_records(spark, f"{scratch}/feed.csv").explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if "_text" in columns]

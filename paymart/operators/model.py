@@ -122,8 +122,9 @@ def recipient_rows(staging: DataFrame) -> DataFrame:
     return staging.select("*", recipient_key().alias("_rkey")).where(F.col("_rkey").isNotNull())
 
 
-def _recipient_project(rows: DataFrame) -> DataFrame:
+def _recipient_project(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(
+        *keep,
         F.col("_rkey").alias("recipient_id"),
         F.coalesce(F.col("covered_recipient_type"), F.lit(UNKNOWN_RECIPIENT_TYPE)).alias(
             "recipient_type"
@@ -142,8 +143,12 @@ def _recipient_project(rows: DataFrame) -> DataFrame:
 
 
 def recipient_dim(staging: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per recipient key, described by the first staged row that carries it."""
-    return _recipient_project(first_per_key(recipient_rows(staging), ["_rkey"], order))
+    """One row per recipient key, described by the first staged row that carries it.
+
+    Rows get the dimension's columns before they are sorted, as these take less room.
+    """
+    rows = _recipient_project(recipient_rows(staging), keep=order)
+    return first_per_key(rows, ["recipient_id"], order).drop(*order)
 
 
 def constraint_flags(staging: DataFrame) -> DataFrame:

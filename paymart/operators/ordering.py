@@ -26,8 +26,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of the order per block: a window over one block must fit one task.
-DEFAULT_BLOCK_ROWS = 1 << 20
+# Rows of the order per block. A task sorts whole blocks, so small ones keep its memory small and
+# spread a single large file over many tasks; the block table still has few rows.
+DEFAULT_BLOCK_ROWS = 1 << 14
 # Hashes of repeated keys that are held at once, at eight bytes each.
 MOST_REPEATED = 1 << 22
 

@@ -63,3 +63,15 @@ def test_only_rows_with_repeated_keys_need_ranking(spark):
     assert split_repeated(df.where("n > 1"), F.col("k"))[1] is None
     alone, several = split_repeated(df.unionByName(df), F.col("k"), most_repeated=2)
     assert alone is None and several.count() == 10
+
+
+def test_one_long_file_is_numbered_by_several_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join the small partitions of a test
+    try:
+        rows = spark.range(100_000).select(F.lit("a").alias("file"), F.col("id").alias("line"))
+        out = sequence_numbers(rows, ["file", "line"], "seq").withColumn("task", F.spark_partition_id())
+        tasks = out.groupBy("task").agg(F.count_if(F.col("seq") == F.col("line") + 1).alias("right")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(tasks) > 1 and sum(t["right"] for t in tasks) == 100_000
